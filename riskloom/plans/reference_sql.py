@@ -167,3 +167,168 @@ SELECT q.borrower_type, q.feature, n, q1, median, q3,
   count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1))::BIGINT AS outlier_count
 FROM long_v JOIN q USING (borrower_type, feature)
 GROUP BY q.borrower_type, q.feature, n, q1, median, q3"""
+
+_TIER = ("CASE WHEN {p} < 0.2 THEN 'Low Risk' WHEN {p} < 0.6 THEN 'Medium Risk' ELSE 'High Risk' END")
+
+
+def tier_sql(expr: str) -> str:
+    return _TIER.format(p=expr)
+
+
+def _status_sql(col: str) -> str:
+    return _canon(col, ["Approved", "Declined"])
+
+
+DIMENSIONS_CTE = f"""
+P AS (
+  SELECT borrower_id, borrower_type, age, location, employment_type,
+    CASE WHEN employment_type = 'Gig Worker' THEN 1 ELSE 0 END AS is_gig_worker FROM clean
+),
+TD AS (
+  SELECT borrower_id, credit_score, traditional_payment_history_pct AS payment_history_pct, credit_inquiries FROM clean
+),
+R AS (
+  SELECT borrower_id, assessment_date, risk_probability, {tier_sql("risk_probability")} AS risk_category, model_version
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY borrower_id ORDER BY scored_at DESC, risk_probability DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM risk_scores)
+  ) WHERE rn = 1
+),
+L AS (
+  SELECT borrower_id, is_default, months_to_default, final_payment_status
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY borrower_id ORDER BY reported_at DESC, is_default DESC, months_to_default ASC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM loan_outcomes)
+  ) WHERE rn = 1
+),
+APPS AS (
+  SELECT * REPLACE ({_status_sql("loan_status")} AS loan_status) FROM (SELECT DISTINCT * FROM applications)
+),
+A AS (
+  SELECT application_id, borrower_id, application_date, requested_loan_amount, approved_loan_amount, loan_status
+  FROM APPS
+)
+"""
+
+ALTERNATIVE_CTE = """
+AD AS (
+  SELECT borrower_id, utility_on_time_pct, rent_avg_days_late, mobile_disconnects::DOUBLE AS mobile_disconnects,
+    avg_bank_balance, overdraft_events::DOUBLE AS overdraft_events, job_tenure_months
+  FROM features
+)
+"""
+
+_BASE = (CHECKED_BORROWERS_CTE, DIMENSIONS_CTE)
+_BASE_F = (CHECKED_BORROWERS_CTE, FEATURES_CTE, DIMENSIONS_CTE, ALTERNATIVE_CTE)
+
+BUILD_BORROWER_PROFILES = _with(*_BASE) + "\nSELECT * FROM P"
+BUILD_ALTERNATIVE_DATA = _with(*_BASE_F) + "\nSELECT * FROM AD"
+BUILD_TRADITIONAL_DATA = _with(*_BASE) + "\nSELECT * FROM TD"
+BUILD_RISK_ASSESSMENT = _with(*_BASE) + "\nSELECT * FROM R"
+BUILD_LOAN_PERFORMANCE = _with(*_BASE) + "\nSELECT * FROM L"
+BUILD_LOAN_APPLICATIONS = _with(*_BASE) + "\nSELECT * FROM A"
+
+LOAD_WAREHOUSE = _with(*_BASE_F) + """
+SELECT 'dim_borrower_profiles' AS table_name, count(*)::BIGINT AS row_count FROM P
+UNION ALL SELECT 'dim_alternative_data', count(*)::BIGINT FROM AD
+UNION ALL SELECT 'dim_traditional_data', count(*)::BIGINT FROM TD
+UNION ALL SELECT 'dim_risk_assessment', count(*)::BIGINT FROM R
+UNION ALL SELECT 'dim_loan_performance', count(*)::BIGINT FROM L
+UNION ALL SELECT 'fact_loan_applications', count(*)::BIGINT FROM A"""
+
+RISK_TIER_DISTRIBUTION = _with(*_BASE) + """
+SELECT risk_category, borrower_type, count(*)::BIGINT AS borrower_count
+FROM R JOIN P USING (borrower_id) GROUP BY 1, 2"""
+
+APPROVAL_RATE_BY_TYPE = _with(*_BASE) + f"""
+SELECT borrower_type, count(*)::BIGINT AS total_applications,
+  count(*) FILTER (WHERE loan_status = 'Approved')::BIGINT AS approved_applications,
+  {round_sql("100.0 * count(*) FILTER (WHERE loan_status = 'Approved') / count(*)")} AS approval_rate_pct
+FROM A JOIN P USING (borrower_id) GROUP BY 1"""
+
+DEFAULT_RATE_BY_RISK = _with(*_BASE) + f"""
+SELECT risk_category, count(*)::BIGINT AS total_loans, sum(is_default)::BIGINT AS defaulted_loans,
+  {round_sql("100.0 * sum(is_default) / count(*)")} AS default_rate_pct
+FROM L JOIN R USING (borrower_id) JOIN P USING (borrower_id) JOIN A USING (borrower_id)
+WHERE loan_status = 'Approved' GROUP BY 1 ORDER BY default_rate_pct"""
+
+THIN_FILE_SIGNALS_BY_OUTCOME = _with(*_BASE_F) + f"""
+SELECT is_default, count(*)::BIGINT AS borrower_count,
+  {round_sql("avg(utility_on_time_pct)")} AS avg_utility_on_time_pct,
+  {round_sql("avg(rent_avg_days_late)")} AS avg_rent_days_late,
+  {round_sql("avg(avg_bank_balance)")} AS avg_bank_balance,
+  {round_sql("avg(overdraft_events)")} AS avg_overdraft_events
+FROM L JOIN P USING (borrower_id) JOIN AD USING (borrower_id)
+WHERE borrower_type = 'Thin File' GROUP BY 1"""
+
+APPROVED_AMOUNT_BY_TYPE = _with(*_BASE) + f"""
+SELECT borrower_type, count(*)::BIGINT AS num_approved_loans,
+  {round_sql("avg(approved_loan_amount)")} AS avg_loan_amount,
+  {round_sql("min(approved_loan_amount)")} AS min_loan_amount,
+  {round_sql("max(approved_loan_amount)")} AS max_loan_amount
+FROM A JOIN P USING (borrower_id) WHERE loan_status = 'Approved' GROUP BY 1"""
+
+DEFAULT_RATE_BY_LOAN_BUCKET = _with(*_BASE) + f"""
+SELECT CASE WHEN approved_loan_amount < 5000 THEN 'Under 5k' WHEN approved_loan_amount < 15000 THEN '5k - 15k'
+    WHEN approved_loan_amount < 30000 THEN '15k - 30k' ELSE '30k+' END AS loan_bucket,
+  count(*)::BIGINT AS total_loans, sum(is_default)::BIGINT AS defaulted_loans,
+  {round_sql("100.0 * sum(is_default) / count(*)")} AS default_rate_pct
+FROM A JOIN L USING (borrower_id) WHERE loan_status = 'Approved' GROUP BY 1"""
+
+MEDIUM_RISK_EXPANSION = _with(*_BASE) + f"""
+SELECT 'Medium Risk Expansion' AS scenario,
+  count(*) FILTER (WHERE risk_category = 'Medium Risk')::BIGINT AS new_approvals_possible,
+  {round_sql("100.0 * count(*) FILTER (WHERE risk_category = 'Medium Risk') / NULLIF(count(*), 0)")}
+    AS pct_volume_increase
+FROM R JOIN P USING (borrower_id) WHERE borrower_type = 'Thin File'"""
+
+RISKIEST_COHORTS = _with(*_BASE) + f"""
+SELECT row_number() OVER (ORDER BY avg_risk_probability DESC NULLS LAST, employment_type ASC NULLS FIRST,
+    location ASC NULLS FIRST, age_group ASC NULLS FIRST)::INTEGER AS rank, *
+FROM (
+  SELECT employment_type, location,
+    CASE WHEN age < 25 THEN 'Under 25' WHEN age BETWEEN 25 AND 40 THEN '25 - 40' ELSE 'Over 40' END AS age_group,
+    {round_sql("avg(risk_probability)", 4)} AS avg_risk_probability
+  FROM P JOIN R USING (borrower_id) GROUP BY 1, 2, 3
+)
+ORDER BY rank LIMIT 10"""
+
+_EARLY_ROWS = """
+SELECT borrower_id, application_id, borrower_type, risk_category, approved_loan_amount, months_to_default,
+  employment_type, location, age, loan_status
+FROM L JOIN P USING (borrower_id) JOIN R USING (borrower_id) JOIN A USING (borrower_id)
+WHERE is_default = 1 AND months_to_default <= 6"""
+
+EARLY_DEFAULTS = _with(*_BASE) + f"""
+SELECT row_number() OVER (ORDER BY months_to_default, borrower_id, application_id)::INTEGER AS rank,
+  borrower_id, application_id, borrower_type, risk_category, approved_loan_amount, months_to_default
+FROM ({_EARLY_ROWS}) ORDER BY rank LIMIT 10"""
+
+VINTAGE_DEFAULT_CURVE = _with(*_BASE) + """
+SELECT vintage, mob::INTEGER AS month_on_book, count(*)::BIGINT AS loans,
+  count(*) FILTER (WHERE is_default = 1 AND months_to_default <= mob)::BIGINT AS cumulative_defaults,
+  100.0 * count(*) FILTER (WHERE is_default = 1 AND months_to_default <= mob) / count(*) AS cumulative_default_rate_pct
+FROM (SELECT date_trunc('month', application_date)::DATE AS vintage, is_default, months_to_default
+      FROM A JOIN L USING (borrower_id) WHERE loan_status = 'Approved'),
+  range(1, 36) t(mob)
+GROUP BY 1, 2"""
+
+MONTHLY_APPLICATION_TRENDS = _with(*_BASE) + """
+SELECT date_trunc('month', application_date)::DATE AS month, channel, count(*)::BIGINT AS applications,
+  count(*) FILTER (WHERE loan_status = 'Approved')::BIGINT AS approved,
+  count(*) FILTER (WHERE loan_status = 'Declined')::BIGINT AS declined,
+  count(*) FILTER (WHERE loan_status IS NULL)::BIGINT AS unknown_status,
+  100.0 * count(*) FILTER (WHERE loan_status = 'Approved') / count(*) AS approval_rate_pct,
+  sum(requested_loan_amount) AS requested_total,
+  sum(approved_loan_amount) FILTER (WHERE loan_status = 'Approved') AS approved_total
+FROM APPS GROUP BY 1, 2"""
+
+APPLICATIONS_PER_BORROWER = _with(*_BASE) + """
+SELECT borrower_id, count(*)::BIGINT AS applications,
+  count(*) FILTER (WHERE loan_status = 'Approved')::BIGINT AS approved,
+  min(application_date) AS first_application_date, max(application_date) AS last_application_date,
+  coalesce(sum(approved_loan_amount) FILTER (WHERE loan_status = 'Approved'), 0)::DOUBLE AS approved_total,
+  100.0 * count(*) / (SELECT count(*) FROM APPS) AS share_of_all_pct
+FROM APPS GROUP BY 1"""
