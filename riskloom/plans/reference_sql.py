@@ -332,3 +332,154 @@ SELECT borrower_id, count(*)::BIGINT AS applications,
   coalesce(sum(approved_loan_amount) FILTER (WHERE loan_status = 'Approved'), 0)::DOUBLE AS approved_total,
   100.0 * count(*) / (SELECT count(*) FROM APPS) AS share_of_all_pct
 FROM APPS GROUP BY 1"""
+
+PAIRS_CTE = """
+pairs AS (
+  SELECT borrower_id, borrower_type, risk_probability AS score, is_default AS label, risk_category
+  FROM R JOIN L USING (borrower_id) JOIN P USING (borrower_id) WHERE risk_probability IS NOT NULL
+),
+score_counts AS (
+  SELECT borrower_type, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+  FROM pairs GROUP BY 1, 2
+)
+"""
+_PAIRS = (CHECKED_BORROWERS_CTE, DIMENSIONS_CTE, PAIRS_CTE)
+
+SCORE_ROC_AUC = _with(*_PAIRS) + """
+SELECT borrower_type, sum(pos)::BIGINT AS positives, sum(neg)::BIGINT AS negatives,
+  CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN
+    sum(pos * (coalesce(neg_below, 0) + 0.5 * neg)) / (sum(pos)::DOUBLE * sum(neg)::DOUBLE) END AS auc
+FROM (
+  SELECT *, sum(neg) OVER (PARTITION BY borrower_type ORDER BY score
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS neg_below
+  FROM score_counts
+) GROUP BY 1"""
+
+SCORE_ROC_CURVE = _with(*_PAIRS) + """,
+pts AS (
+  SELECT borrower_type, score AS threshold,
+    sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+    sum(pos) OVER (PARTITION BY borrower_type) AS P, sum(neg) OVER (PARTITION BY borrower_type) AS N
+  FROM score_counts
+  WINDOW w AS (PARTITION BY borrower_type ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+nb AS (
+  SELECT *, lag(tp) OVER o AS tp_prev, lead(tp) OVER o AS tp_next, lag(fp) OVER o AS fp_prev, lead(fp) OVER o AS fp_next
+  FROM pts WINDOW o AS (PARTITION BY borrower_type ORDER BY threshold DESC)
+)
+SELECT borrower_type, threshold, fp / NULLIF(N, 0)::DOUBLE AS fpr, tp / NULLIF(P, 0)::DOUBLE AS tpr FROM nb
+WHERE NOT (tp_prev IS NOT NULL AND tp_next IS NOT NULL
+           AND tp_next - tp = tp - tp_prev AND fp_next - fp = fp - fp_prev)
+UNION ALL
+SELECT borrower_type, NULL, CASE WHEN sum(neg) > 0 THEN 0.0 END, CASE WHEN sum(pos) > 0 THEN 0.0 END
+FROM score_counts GROUP BY 1"""
+
+_CELLS = """
+cells AS (
+  SELECT borrower_type,
+    count(*) FILTER (WHERE label = 1 AND score > 0.5) AS tp, count(*) FILTER (WHERE label <> 1 AND score > 0.5) AS fp,
+    count(*) FILTER (WHERE label = 1 AND score <= 0.5) AS fn, count(*) FILTER (WHERE label <> 1 AND score <= 0.5) AS tn
+  FROM pairs GROUP BY 1
+)
+"""
+
+CONFUSION_MATRIX = _with(*_PAIRS, _CELLS) + """
+SELECT borrower_type, a::INTEGER AS actual, p::INTEGER AS predicted,
+  (CASE WHEN a = 1 AND p = 1 THEN tp WHEN a = 0 AND p = 1 THEN fp WHEN a = 1 THEN fn ELSE tn END)::BIGINT AS row_count
+FROM cells, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(a, p)"""
+
+
+def _zdiv(a: str, b: str) -> str:
+    return f"coalesce(({a})::DOUBLE / NULLIF({b}, 0), 0.0)"
+
+
+_PR = f"""
+pr AS (
+  SELECT borrower_type, tp + fp + fn + tn AS total, tp + fn AS s1, tn + fp AS s0,
+    {_zdiv("tp", "tp + fp")} AS p1, {_zdiv("tp", "tp + fn")} AS r1,
+    {_zdiv("tn", "tn + fn")} AS p0, {_zdiv("tn", "tn + fp")} AS r0,
+    {_zdiv("tp + tn", "tp + fp + fn + tn")} AS acc
+  FROM cells
+),
+prf AS (
+  SELECT *, {_zdiv("2 * p1 * r1", "p1 + r1")} AS f1, {_zdiv("2 * p0 * r0", "p0 + r0")} AS f0 FROM pr
+)
+"""
+
+CLASSIFICATION_REPORT = _with(*_PAIRS, _CELLS, _PR) + f"""
+SELECT borrower_type, '0' AS entry, p0 AS precision, r0 AS recall, f0 AS f1, s0::BIGINT AS support FROM prf
+UNION ALL SELECT borrower_type, '1', p1, r1, f1, s1::BIGINT FROM prf
+UNION ALL SELECT borrower_type, 'accuracy', acc, acc, acc, total::BIGINT FROM prf
+UNION ALL SELECT borrower_type, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total::BIGINT FROM prf
+UNION ALL SELECT borrower_type, 'weighted avg', {_zdiv("p0 * s0 + p1 * s1", "total")},
+  {_zdiv("r0 * s0 + r1 * s1", "total")}, {_zdiv("f0 * s0 + f1 * s1", "total")}, total::BIGINT FROM prf"""
+
+CALIBRATION_BY_BIN = _with(*_PAIRS) + """
+SELECT borrower_type, least(floor(score * 10), 9)::INTEGER AS bin, count(*)::BIGINT AS pair_count,
+  avg(score) AS mean_probability, avg(label::DOUBLE) AS observed_default_rate
+FROM pairs GROUP BY 1, 2"""
+
+APPROVAL_CUTOFF_SWEEP = _with(*_PAIRS) + """
+SELECT score AS cutoff, cnt::BIGINT AS approved_count, dft::BIGINT AS approved_defaults,
+  100.0 * dft / cnt AS approved_default_rate_pct, 100.0 * cnt / total AS volume_share_pct
+FROM (
+  SELECT score, sum(n) OVER w AS cnt, sum(d) OVER w AS dft, sum(n) OVER () AS total
+  FROM (SELECT score, count(*) AS n, sum(label) AS d FROM pairs WHERE borrower_type = 'Thin File' GROUP BY 1)
+  WINDOW w AS (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)"""
+
+MEDIUM_RISK_EXPANSION_IMPACT = _with(*_PAIRS) + """,
+t AS (
+  SELECT count(*) FILTER (WHERE risk_category = 'Low Risk') AS n_low,
+    sum(label) FILTER (WHERE risk_category = 'Low Risk') AS d_low,
+    count(*) FILTER (WHERE risk_category IN ('Low Risk', 'Medium Risk')) AS n_lm,
+    sum(label) FILTER (WHERE risk_category IN ('Low Risk', 'Medium Risk')) AS d_lm
+  FROM pairs WHERE borrower_type = 'Thin File'
+)
+SELECT 'Low only' AS scenario, n_low::BIGINT AS approved_count, 100.0 * d_low / NULLIF(n_low, 0) AS default_rate_pct,
+  CASE WHEN n_low > 0 THEN 0.0 END AS volume_change_pct FROM t
+UNION ALL
+SELECT 'Low and Medium', n_lm::BIGINT, 100.0 * d_lm / NULLIF(n_lm, 0),
+  CASE WHEN n_low > 0 THEN 100.0 * (n_lm / n_low::DOUBLE - 1) END FROM t"""
+
+_LATEST_BY_VERSION = """
+lv AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY borrower_id, model_version
+      ORDER BY scored_at DESC, risk_probability DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM risk_scores) WHERE model_version IN ('v1.0', 'v1.1')
+  ) WHERE rn = 1
+)
+"""
+
+TIER_MIGRATION = _with(_LATEST_BY_VERSION) + f"""
+SELECT {tier_sql("a.risk_probability")} AS tier_v1_0, {tier_sql("b.risk_probability")} AS tier_v1_1,
+  count(*)::BIGINT AS borrower_count, avg(b.risk_probability - a.risk_probability) AS mean_probability_change
+FROM lv a JOIN lv b ON a.borrower_id = b.borrower_id AND a.model_version = 'v1.0' AND b.model_version = 'v1.1'
+GROUP BY 1, 2"""
+
+SCORE_VOLUME_BY_MONTH = """
+SELECT date_trunc('month', assessment_date)::DATE AS month, model_version, count(*)::BIGINT AS score_count,
+  count(*) FILTER (WHERE risk_probability IS NULL)::BIGINT AS null_probability_count,
+  avg(risk_probability) AS mean_probability, count(DISTINCT borrower_id)::BIGINT AS distinct_borrowers
+FROM (SELECT DISTINCT * FROM risk_scores) GROUP BY 1, 2"""
+
+BORROWER_SCORE_HISTORY = f"""
+SELECT borrower_id, scored_at, model_version, risk_probability, risk_category,
+  row_number() OVER w::INTEGER AS score_seq, lag(risk_probability) OVER w AS previous_probability,
+  lag(risk_category) OVER w AS previous_category,
+  coalesce(lag(risk_category) OVER w IS NOT NULL AND lag(risk_category) OVER w <> risk_category, false) AS tier_changed
+FROM (SELECT *, {tier_sql("risk_probability")} AS risk_category FROM (SELECT DISTINCT * FROM risk_scores))
+WINDOW w AS (PARTITION BY borrower_id ORDER BY scored_at)"""
+
+
+def uniform_sql(key: str, seed: int, stream: str) -> str:
+    """The keyed uniform draw of ``riskloom.functions.draws.uniform`` in DuckDB."""
+    return (f"((('0x' || substr(md5('{seed}:{stream}:' || {key}), 1, 8))::BIGINT)::DOUBLE + 0.5) / 4294967296.0")
+
+
+APPROVAL_POLICY_SIMULATION = _with(*_BASE) + f"""
+SELECT risk_category, count(*)::BIGINT AS borrower_count,
+  count(*) FILTER (WHERE {uniform_sql("borrower_id", 42, "approval")} <
+    CASE risk_category WHEN 'Low Risk' THEN 1.0 WHEN 'Medium Risk' THEN 0.7 ELSE 0.2 END)::BIGINT AS approved_count
+FROM R GROUP BY 1"""
