@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,31 +64,37 @@ def derive(df: DataFrame) -> DataFrame:
 
 
 def fit_features(clean: DataFrame) -> FeatureFit:
-    """Fit the rent median and the bounds of the nine scaled columns over ``clean`` rows."""
-    median, _ = exact_median(clean, "rent_avg_days_late")
-    derived = derive(clean)
-    aggs = []
-    for name in SCALED_COLUMNS:
-        col = F.col(name).cast("double")
-        aggs += [F.min(col).alias(f"min__{name}"), F.max(col).alias(f"max__{name}")]
-    row = derived.agg(*aggs).collect()[0]
+    """Fit the rent median and the bounds of the nine scaled columns over ``clean`` rows.
+
+    The nine derived columns are materialised once; one aggregate gives every bound and the
+    median's refinement passes then read only the rent column.
+    """
+    derived = derive(clean).select(*[F.col(n).cast("double").alias(n) for n in SCALED_COLUMNS])
+    derived = derived.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        aggs = []
+        for name in SCALED_COLUMNS:
+            aggs += [F.min(name).alias(f"min__{name}"), F.max(name).alias(f"max__{name}")]
+        row = derived.agg(*aggs).collect()[0]
+        median, _ = exact_median(derived, "rent_avg_days_late")
+    finally:
+        derived.unpersist()
     minimum = {name: row[f"min__{name}"] for name in SCALED_COLUMNS}
     maximum = {name: row[f"max__{name}"] for name in SCALED_COLUMNS}
-    if median is not None:
-        # Imputed rows carry the median, which can only matter when no rent was observed at all.
-        minimum["rent_avg_days_late"] = min(v for v in (minimum["rent_avg_days_late"], median) if v is not None)
-        maximum["rent_avg_days_late"] = max(v for v in (maximum["rent_avg_days_late"], median) if v is not None)
     return FeatureFit(median, minimum, maximum)
 
 
 def scale(df: DataFrame, fit: FeatureFit) -> DataFrame:
     """Replace each scaled column by (x - min) / range, range being max - min or 1 when that is 0."""
-    out = df
-    for name in SCALED_COLUMNS:
-        lo, rng = fit.minimum.get(name), fit.range_used(name)
-        scaled = (F.col(name).cast("double") - F.lit(lo).cast("double")) / F.lit(rng).cast("double")
-        out = out.withColumn(name, scaled)
-    return out
+    cols = []
+    for name in df.columns:
+        if name in SCALED_COLUMNS:
+            lo, rng = fit.minimum.get(name), fit.range_used(name)
+            scaled = (F.col(name).cast("double") - F.lit(lo).cast("double")) / F.lit(rng).cast("double")
+            cols.append(scaled.alias(name))
+        else:
+            cols.append(F.col(name))
+    return df.select(*cols)
 
 
 def payment_reliability(df: DataFrame) -> DataFrame:

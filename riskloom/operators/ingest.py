@@ -26,14 +26,21 @@ def current_records(borrowers: DataFrame) -> DataFrame:
 
 
 def normalise(records: DataFrame) -> DataFrame:
-    """Canonical category text and NaN turned into NULL in every double column."""
-    out = records
-    out = out.withColumn("location", text.canonical(F.col("location"), text.LOCATIONS))
-    out = out.withColumn("employment_type", text.canonical(F.col("employment_type"), text.EMPLOYMENT_TYPES))
-    out = out.withColumn("borrower_type", text.canonical(F.col("borrower_type"), text.BORROWER_TYPES))
-    for name in DOUBLE_COLUMNS:
-        out = out.withColumn(name, nan_to_null(F.col(name)))
-    return out
+    """Canonical category text and NaN turned into NULL in every double column (one projection)."""
+    canon = {
+        "location": text.LOCATIONS,
+        "employment_type": text.EMPLOYMENT_TYPES,
+        "borrower_type": text.BORROWER_TYPES,
+    }
+    cols = []
+    for name in records.columns:
+        if name in canon:
+            cols.append(text.canonical(F.col(name), canon[name]).alias(name))
+        elif name in DOUBLE_COLUMNS:
+            cols.append(nan_to_null(F.col(name)).alias(name))
+        else:
+            cols.append(F.col(name))
+    return records.select(*cols)
 
 
 def rejection_reason(df: DataFrame) -> Column:

@@ -25,119 +25,106 @@ def _group_key(groups: list[str]):
     return [F.col(g) for g in groups]
 
 
-def order_statistics(values: DataFrame, groups: list[str], value: str, ranks: DataFrame) -> DataFrame:
-    """Exact value at each 0-based rank ``k`` of ``ranks`` (columns: groups + ``k``).
-
-    ``values`` holds non-NULL ``value`` rows per group. Returns groups + ``k`` + ``value``.
+def order_statistics(data: DataFrame, groups: list[str], targets: list[tuple], bounds: dict[tuple, tuple]) -> dict:
+    """Exact values at 0-based ranks: ``targets`` are (group key tuple, k); ``bounds`` maps a group
+    key to its (min, max). ``data`` holds the group columns and a non-NULL double ``_v`` and should
+    be persisted by the caller. Returns {(key, k): value}.
     """
-    spark = values.sparkSession
-    data = values.select(*groups, F.col(value).cast("double").alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bounds = data.groupBy(*groups).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-        targets = (
-            ranks.join(bounds, groups, "inner")
-            .withColumn("below", F.lit(0).cast("long"))
-            .withColumn("tid", F.monotonically_increasing_id())
+    spark = data.sparkSession
+    resolved: dict = {}
+    open_rows = []
+    for tid, (key, k) in enumerate(sorted(set(targets), key=repr)):
+        lo, hi = bounds[key]
+        if lo == hi:
+            resolved[(key, k)] = lo
+        else:
+            open_rows.append((tid, key, k, lo, hi, 0))
+    group_types = {f.name: f.dataType for f in data.schema.fields if f.name in groups}
+    schema = T.StructType(
+        [T.StructField(g, group_types[g], True) for g in groups]
+        + [T.StructField("tid", T.LongType()), T.StructField("k", T.LongType()), T.StructField("lo", T.DoubleType()),
+           T.StructField("hi", T.DoubleType()), T.StructField("below", T.LongType())]
+    )
+    passes = 0
+    while open_rows:
+        passes += 1
+        if passes > MAX_PASSES:
+            raise RuntimeError("order statistics did not converge")
+        open_df = spark.createDataFrame(
+            [tuple(key) + (tid, k, lo, hi, below) for tid, key, k, lo, hi, below in open_rows], schema
         )
-        state = targets.collect()
-        schema = T.StructType(
-            [f for f in targets.schema.fields if f.name in groups]
-            + [T.StructField(n, t, True) for n, t in
-               [("k", T.LongType()), ("lo", T.DoubleType()), ("hi", T.DoubleType()),
-                ("below", T.LongType()), ("tid", T.LongType())]]
+        width = F.col("hi") - F.col("lo")
+        bucket = F.least(
+            F.floor((F.col("_v") - F.col("lo")) / width * F.lit(BUCKETS)).cast("long"),
+            F.lit(BUCKETS - 1).cast("long"),
         )
-        resolved = {}
-        open_rows = []
-        for row in state:
-            if row["lo"] == row["hi"]:
-                resolved[row["tid"]] = (row, row["lo"])
-            else:
-                open_rows.append(row)
-        passes = 0
-        while open_rows:
-            passes += 1
-            if passes > MAX_PASSES:
-                raise RuntimeError("order statistics did not converge")
-            open_df = spark.createDataFrame(
-                [tuple(r[f.name] for f in schema.fields) for r in open_rows], schema
-            )
-            width = F.col("hi") - F.col("lo")
-            bucket = F.least(
-                F.floor((F.col("_v") - F.col("lo")) / width * F.lit(BUCKETS)).cast("long"),
-                F.lit(BUCKETS - 1).cast("long"),
-            )
-            hist = (
-                data.join(F.broadcast(open_df), groups, "inner")
-                .filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-                .groupBy("tid", "k", "below", bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax"))
-            )
-            w = Window.partitionBy("tid").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-            chosen = (
-                hist.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)) + F.col("below"))
-                .filter((F.col("before") <= F.col("k")) & (F.col("k") < F.col("before") + F.col("cnt")))
-                .select("tid", "before", "bmin", "bmax")
-                .collect()
-            )
-            by_tid = {r["tid"]: r for r in chosen}
-            next_rows = []
-            for row in open_rows:
-                hit = by_tid.get(row["tid"])
-                if hit is None:
-                    raise RuntimeError("rank outside the group's values")
-                if hit["bmin"] == hit["bmax"]:
-                    resolved[row["tid"]] = (row, hit["bmin"])
-                else:
-                    values_ = row.asDict()
-                    values_.update(lo=hit["bmin"], hi=hit["bmax"], below=hit["before"])
-                    next_rows.append(T.Row(**values_))
-            open_rows = next_rows
-        out_schema = T.StructType(
-            [f for f in schema.fields if f.name in groups]
-            + [T.StructField("k", T.LongType(), True), T.StructField("value", T.DoubleType(), True)]
+        # The open targets are at most (groups x ranks) rows, built here on the driver.
+        hist = (
+            data.join(F.broadcast(open_df), groups, "inner")
+            .filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+            .groupBy("tid", "k", "below", bucket.alias("b"))
+            .agg(F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax"))
         )
-        rows = [tuple(r[g] for g in groups) + (r["k"], v) for r, v in resolved.values()]
-        return spark.createDataFrame(rows, out_schema)
-    finally:
-        data.unpersist()
+        w = Window.partitionBy("tid").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+        chosen = (
+            hist.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)) + F.col("below"))
+            .filter((F.col("before") <= F.col("k")) & (F.col("k") < F.col("before") + F.col("cnt")))
+            .select("tid", "before", "bmin", "bmax")
+            .collect()
+        )
+        by_tid = {r["tid"]: r for r in chosen}
+        next_rows = []
+        for tid, key, k, lo, hi, below in open_rows:
+            hit = by_tid.get(tid)
+            if hit is None:
+                raise RuntimeError("rank outside the group's values")
+            if hit["bmin"] == hit["bmax"]:
+                resolved[(key, k)] = hit["bmin"]
+            else:
+                next_rows.append((tid, key, k, hit["bmin"], hit["bmax"], hit["before"]))
+        open_rows = next_rows
+    return resolved
 
 
-def interpolated_quantiles(values: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def interpolated_quantiles(
+    values: DataFrame, groups: list[str], value: str, probs: dict[str, float], extra_aggs: list | None = None
+) -> DataFrame:
     """Linearly interpolated quantiles (position p*(n-1), from 0) of non-NULL ``value`` per group.
 
-    Returns groups, ``n`` and one column per entry of ``probs`` (name -> p); groups without values
-    are absent.
+    Returns groups, ``n`` and one column per entry of ``probs`` (name -> p), one row per group with
+    values (the result has one row per group, so it is meant for a bounded number of groups).
     """
-    present = values.filter(F.col(value).isNotNull())
-    counts = present.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    count_rows = counts.collect()
     spark = values.sparkSession
-    rank_rows, positions = [], []
-    for row in count_rows:
-        n = row["n"]
-        key = tuple(row[g] for g in groups)
-        for name, p in probs.items():
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            positions.append(key + (name, float(pos), int(lo), int(hi)))
-            rank_rows.extend({key + (lo,), key + (hi,)})
-    group_fields = [f for f in counts.schema.fields if f.name in groups]
-    rank_schema = T.StructType(group_fields + [T.StructField("k", T.LongType(), True)])
-    ranks = spark.createDataFrame(sorted(set(rank_rows), key=repr), rank_schema)
-    stats = {tuple(r[g] for g in groups) + (r["k"],): r["value"]
-             for r in order_statistics(present, groups, value, ranks).collect()} if rank_rows else {}
-    out = {}
-    for key_name_pos in positions:
-        *key, name, pos, lo, hi = key_name_pos
-        key = tuple(key)
-        v_lo, v_hi = stats[key + (lo,)], stats[key + (hi,)]
+    data = values.filter(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = data.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
+        ).collect()
+        bounds = {tuple(r[g] for g in groups): (r["lo"], r["hi"]) for r in stats}
+        targets, positions = [], []
+        for r in stats:
+            key = tuple(r[g] for g in groups)
+            for name, p in probs.items():
+                pos = p * (r["n"] - 1)
+                lo, hi = math.floor(pos), math.ceil(pos)
+                positions.append((key, name, pos, lo, hi))
+                targets += [(key, lo), (key, hi)]
+        found = order_statistics(data, groups, targets, bounds)
+    finally:
+        data.unpersist()
+    out: dict = {}
+    for key, name, pos, lo, hi in positions:
+        v_lo, v_hi = found[(key, lo)], found[(key, hi)]
         out.setdefault(key, {})[name] = v_lo + (pos - lo) * (v_hi - v_lo)
+    group_fields = [f for f in values.schema.fields if f.name in groups]
     out_schema = T.StructType(
-        group_fields + [T.StructField("n", T.LongType(), True)]
+        [T.StructField(f.name, f.dataType, True) for f in group_fields]
+        + [T.StructField("n", T.LongType(), True)]
         + [T.StructField(name, T.DoubleType(), True) for name in probs]
     )
-    rows = [tuple(r[g] for g in groups) + (r["n"],) + tuple(out[tuple(r[g] for g in groups)][name] for name in probs)
-            for r in count_rows]
+    rows = [key + (r["n"],) + tuple(out[key][name] for name in probs)
+            for r in stats for key in [tuple(r[g] for g in groups)]]
     return spark.createDataFrame(rows, out_schema)
 
 
