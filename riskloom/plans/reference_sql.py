@@ -483,3 +483,122 @@ SELECT risk_category, count(*)::BIGINT AS borrower_count,
   count(*) FILTER (WHERE {uniform_sql("borrower_id", 42, "approval")} <
     CASE risk_category WHEN 'Low Risk' THEN 1.0 WHEN 'Medium Risk' THEN 0.7 ELSE 0.2 END)::BIGINT AS approved_count
 FROM R GROUP BY 1"""
+
+OPTIONS_CTE = """
+opts AS (
+  SELECT
+    (SELECT list(DISTINCT borrower_type) FROM P WHERE borrower_type IS NOT NULL) AS o_borrower_type,
+    (SELECT list(DISTINCT employment_type) FROM P WHERE employment_type IS NOT NULL) AS o_employment_type,
+    (SELECT list(DISTINCT location) FROM P WHERE location IS NOT NULL) AS o_location,
+    (SELECT list(DISTINCT loan_status) FROM A WHERE loan_status IS NOT NULL) AS o_loan_status,
+    ['Low Risk', 'Medium Risk', 'High Risk'] AS o_risk_category
+),
+sel AS (SELECT * FROM filter_selections, opts)
+"""
+
+
+def _field_ok(list_col: str, opts_col: str, value: str) -> str:
+    return (f"(len({list_col}) = 0 OR list_has_all({list_col}, {opts_col}) "
+            f"OR coalesce(list_contains({list_col}, {value}), false))")
+
+
+SELECTION_PREDICATE = " AND ".join([
+    _field_ok("s.borrower_types", "s.o_borrower_type", "r.borrower_type"),
+    _field_ok("s.risk_categories", "s.o_risk_category", "r.risk_category"),
+    _field_ok("s.employment_types", "s.o_employment_type", "r.employment_type"),
+    _field_ok("s.locations", "s.o_location", "r.location"),
+    _field_ok("s.loan_statuses", "s.o_loan_status", "r.loan_status"),
+    "coalesce(r.age BETWEEN s.age_min AND s.age_max, false)",
+])
+_DASH = (CHECKED_BORROWERS_CTE, DIMENSIONS_CTE, OPTIONS_CTE)
+
+FILTER_OPTIONS = _with(*_DASH) + """
+SELECT field, row_number() OVER (PARTITION BY field ORDER BY value)::INTEGER AS position, value FROM (
+  SELECT DISTINCT 'borrower_type' AS field, borrower_type AS value FROM P WHERE borrower_type IS NOT NULL
+  UNION SELECT DISTINCT 'employment_type', employment_type FROM P WHERE employment_type IS NOT NULL
+  UNION SELECT DISTINCT 'location', location FROM P WHERE location IS NOT NULL
+  UNION SELECT DISTINCT 'loan_status', loan_status FROM A WHERE loan_status IS NOT NULL
+)
+UNION ALL SELECT 'risk_category', 1, 'Low Risk'
+UNION ALL SELECT 'risk_category', 2, 'Medium Risk'
+UNION ALL SELECT 'risk_category', 3, 'High Risk'"""
+
+AGE_BOUNDS = _with(*_BASE) + "\nSELECT min(age) AS lo, max(age) AS hi FROM P"
+
+PORTFOLIO_KPIS = _with(*_DASH) + f""",
+rw AS (
+  SELECT * FROM P LEFT JOIN A USING (borrower_id) LEFT JOIN L USING (borrower_id) LEFT JOIN R USING (borrower_id)
+),
+m AS (SELECT s.selection_id, r.* FROM sel s JOIN rw r ON {SELECTION_PREDICATE})
+SELECT f.selection_id, count(DISTINCT m.borrower_id)::BIGINT AS total_borrowers,
+  sum(CASE WHEN m.borrower_type = 'Thin File' THEN 1 ELSE 0 END)::BIGINT AS thin_file_count,
+  sum(CASE WHEN m.borrower_type = 'Traditional' THEN 1 ELSE 0 END)::BIGINT AS traditional_count,
+  100.0 * sum(CASE WHEN m.loan_status = 'Approved' THEN 1 ELSE 0 END) / NULLIF(count(m.application_id), 0) AS approval_rate,
+  100.0 * sum(m.is_default) / NULLIF(sum(CASE WHEN m.loan_status = 'Approved' THEN 1 ELSE 0 END), 0) AS default_rate,
+  100.0 * sum(CASE WHEN m.loan_status = 'Approved' THEN m.is_default END)
+    / NULLIF(sum(CASE WHEN m.loan_status = 'Approved' THEN 1 ELSE 0 END), 0) AS approved_default_rate,
+  avg(m.risk_probability) AS avg_risk_score, avg(m.approved_loan_amount) AS avg_approved_amount,
+  avg(CASE WHEN m.loan_status = 'Approved' THEN m.approved_loan_amount END) AS avg_funded_amount
+FROM filter_selections f LEFT JOIN m ON f.selection_id = m.selection_id
+GROUP BY f.selection_id"""
+
+BORROWER_DISTRIBUTION = _with(*_DASH) + f""",
+rw AS (SELECT * FROM P LEFT JOIN A USING (borrower_id) LEFT JOIN R USING (borrower_id))
+SELECT s.selection_id, r.borrower_type, count(DISTINCT r.borrower_id)::BIGINT AS borrower_count
+FROM sel s JOIN rw r ON {SELECTION_PREDICATE} GROUP BY 1, 2"""
+
+_APPROVED_ROWS = """
+rw AS (
+  SELECT * FROM L JOIN P USING (borrower_id) JOIN A USING (borrower_id) JOIN R USING (borrower_id)
+  WHERE loan_status = 'Approved'
+)
+"""
+
+DEFAULT_RATE_BY_TYPE_FILTERED = _with(*_DASH, _APPROVED_ROWS) + f"""
+SELECT s.selection_id, r.borrower_type, 100.0 * sum(r.is_default) / count(*) AS default_rate
+FROM sel s JOIN rw r ON {SELECTION_PREDICATE} GROUP BY 1, 2"""
+
+DEFAULT_RATE_BY_RISK_AND_TYPE = _with(*_DASH, _APPROVED_ROWS) + f"""
+SELECT s.selection_id, r.risk_category, r.borrower_type, 100.0 * sum(r.is_default) / count(*) AS default_rate
+FROM sel s JOIN rw r ON {SELECTION_PREDICATE} GROUP BY 1, 2, 3"""
+
+DEFAULT_RATE_MATRIX = _with(*_DASH, _APPROVED_ROWS) + f""",
+d AS (
+  SELECT s.selection_id, r.risk_category, r.borrower_type, 100.0 * sum(r.is_default) / count(*) AS default_rate
+  FROM sel s JOIN rw r ON {SELECTION_PREDICATE} GROUP BY 1, 2, 3
+)
+SELECT g.selection_id, t.tier AS risk_category,
+  max(d.default_rate) FILTER (WHERE d.borrower_type = 'Thin File') AS thin_file,
+  max(d.default_rate) FILTER (WHERE d.borrower_type = 'Traditional') AS traditional
+FROM (SELECT DISTINCT selection_id FROM d) g
+  CROSS JOIN (VALUES ('Low Risk'), ('Medium Risk'), ('High Risk')) t(tier)
+  LEFT JOIN d ON d.selection_id = g.selection_id AND d.risk_category = t.tier
+GROUP BY 1, 2"""
+
+APPROVAL_RATE_BY_EMPLOYMENT = _with(*_DASH) + f""",
+rw AS (SELECT * FROM P JOIN A USING (borrower_id) LEFT JOIN R USING (borrower_id))
+SELECT s.selection_id, r.employment_type,
+  100.0 * sum(CASE WHEN r.loan_status = 'Approved' THEN 1 ELSE 0 END) / count(*) AS approval_rate
+FROM sel s JOIN rw r ON {SELECTION_PREDICATE} GROUP BY 1, 2"""
+
+TOP_APPROVED_THIN_FILES = _with(*_DASH) + f""",
+rw AS (
+  SELECT * FROM P JOIN R USING (borrower_id) JOIN A USING (borrower_id)
+  WHERE borrower_type = 'Thin File' AND loan_status = 'Approved'
+)
+SELECT * FROM (
+  SELECT s.selection_id, row_number() OVER (PARTITION BY s.selection_id
+      ORDER BY r.risk_probability ASC NULLS FIRST, r.borrower_id, r.application_id)::INTEGER AS rank,
+    r.borrower_id, r.application_id, r.employment_type, r.location, r.risk_probability, r.risk_category,
+    r.approved_loan_amount
+  FROM sel s JOIN rw r ON {SELECTION_PREDICATE}
+) WHERE rank <= 50"""
+
+EARLY_DEFAULTS_FILTERED = _with(*_DASH) + f""",
+rw AS ({_EARLY_ROWS})
+SELECT * FROM (
+  SELECT s.selection_id, row_number() OVER (PARTITION BY s.selection_id
+      ORDER BY r.months_to_default, r.borrower_id, r.application_id)::INTEGER AS rank,
+    r.borrower_id, r.application_id, r.borrower_type, r.risk_category, r.approved_loan_amount, r.months_to_default
+  FROM sel s JOIN rw r ON {SELECTION_PREDICATE}
+) WHERE rank <= 50"""
