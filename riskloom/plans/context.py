@@ -38,6 +38,11 @@ class Lending:
     def features(self) -> DataFrame:
         return feats.apply_features(self.clean, self.fit)
 
+    @cached_property
+    def stable_features(self) -> DataFrame:
+        """Features written once to the checkpoint folder, for jobs that read them many times."""
+        return self.features.checkpoint(eager=True)
+
     @cached_property
     def profiles(self) -> DataFrame:
         return warehouse.borrower_profiles(self.clean)
