@@ -93,3 +93,20 @@ def compare_feature_means(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics per segment and profiled feature."""
     return segments.feature_box_stats(Lending(spark, base_dir).features)
+
+
+QUARTILE_FEATURES = [*schemas.SCALED_COLUMNS, "age", "payment_reliability_score"]
+
+
+def approx_rent_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median of observed rent lateness with a rank guarantee."""
+    from riskloom.operators import approx
+
+    return approx.approx_median(Lending(spark, base_dir).clean, "rent_avg_days_late")
+
+
+def approx_feature_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles of every engineered feature per segment."""
+    from riskloom.operators import approx
+
+    return approx.approx_quartiles(Lending(spark, base_dir).features, "borrower_type", QUARTILE_FEATURES)

@@ -602,3 +602,26 @@ SELECT * FROM (
     r.borrower_id, r.application_id, r.borrower_type, r.risk_category, r.approved_loan_amount, r.months_to_default
   FROM sel s JOIN rw r ON {SELECTION_PREDICATE}
 ) WHERE rank <= 50"""
+
+STREAM_APPLICATIONS_INGEST = BUILD_LOAN_APPLICATIONS
+STREAM_RISK_SCORE_UPSERTS = BUILD_RISK_ASSESSMENT
+STREAM_OUTCOME_UPSERTS = BUILD_LOAN_PERFORMANCE
+
+STREAM_DAILY_APPLICATION_COUNTS = f"""
+WITH first_arrival AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY application_id ORDER BY ingested_at) AS rn FROM applications
+  ) WHERE rn = 1
+),
+instants AS (
+  SELECT ingested_at, max(submitted_at) OVER (ORDER BY ingested_at
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM (SELECT ingested_at, max(submitted_at) AS submitted_at FROM first_arrival GROUP BY 1)
+),
+judged AS (
+  SELECT f.*, coalesce(f.submitted_at < i.prior_max - INTERVAL 2 DAY, false) AS late
+  FROM first_arrival f JOIN instants i USING (ingested_at)
+)
+SELECT (submitted_at AT TIME ZONE 'UTC')::DATE AS day, {_status_sql("loan_status")} AS loan_status,
+  count(*) FILTER (WHERE NOT late)::BIGINT AS on_time_count, count(*) FILTER (WHERE late)::BIGINT AS late_count
+FROM judged GROUP BY 1, 2"""
