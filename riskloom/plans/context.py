@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,11 @@ from riskloom.sources import store
 from riskloom.sources.tables import RawTables
 
 
+# Feature fits already computed in this process, per Spark application and folder: the fit is a
+# handful of numbers, and refitting means several passes over the borrowers.
+_FITS: dict[tuple[str, str], feats.FeatureFit] = {}
+
+
 class Lending:
     """Stages derived from the raw tables in ``base_dir``; every DataFrame is a lazy plan.
 
@@ -32,7 +38,10 @@ class Lending:
 
     @cached_property
     def fit(self) -> feats.FeatureFit:
-        return feats.fit_features(self.clean)
+        key = (self.spark.sparkContext.applicationId, os.path.abspath(self.base_dir))
+        if key not in _FITS:
+            _FITS[key] = feats.fit_features(self.clean)
+        return _FITS[key]
 
     @cached_property
     def features(self) -> DataFrame:
