@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 256
+RANGES = 64
 
 
 def running_totals(
@@ -20,7 +20,7 @@ def running_totals(
     order: str,
     measures: list[str],
     ranges: int = RANGES,
-    accuracy: int = 10000,
+    accuracy: int = 1000,
 ) -> DataFrame:
     """Add ``<m>_before`` (sum over rows of the group with a smaller ``order``), ``<m>_total`` and
     ``position`` (0-based rank of the row within its group) for each measure ``m``.
