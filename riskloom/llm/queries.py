@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, language, neardups, neighbours, packing, passages, quality, sharding, vectordups
+from riskloom.llm import bpe, language, linedups, neardups, neighbours, packing, passages, quality, sharding, vectordups
 from riskloom.llm.storage import stored
 
 
@@ -99,3 +99,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every passage of 100 bytes or more that occurs earlier in the corpus."""
     found = passages.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return linedups.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
