@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import time
 import uuid
 
@@ -25,19 +27,23 @@ _VERSIONS = "versions"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for durable job data (``spark.checkpoint.dir``)."""
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for durable job data (``spark.checkpoint.dir``).
+
+    A local session without one gets a temporary folder for its lifetime; on a cluster that is an error.
+    """
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    active = spark.sparkContext.getCheckpointDir()
-    if active:
-        return active
-    raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+    return context.getCheckpointDir()
 
 
 def workspace(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A stable folder under the shared folder for jobs run over the tables in ``base_dir``."""
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "riskloom", digest, *parts)
 
 
