@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from riskloom.llm.shingles import chunks
+
 #: Encoded white-space-free pieces that one worker remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: What regular expressions over Unicode text call white space. str.split() also cuts at U+001C to U+001F.
 SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -124,7 +126,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", out: str = "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
-        for batch in batches:
+        for batch in (part for whole in batches for part in chunks(whole, text)):
             ids = [encoder.encode(value or "") for value in batch.column(text).to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
@@ -146,7 +148,7 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids", out: str = "decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(vocabulary)
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             lists = batch.column(ids)
             ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
             words = tokens.take(pc.list_flatten(lists))
