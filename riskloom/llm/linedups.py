@@ -30,7 +30,7 @@ def _bands(lines: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length("data") - SHINGLE + 1, F.lit(1)))
     hashes = data.select("line", "data", F.explode(starts).alias("at")).select("line", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h"))
     turns = [k * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for k in range(1, BANDS * ROWS + 1)]
-    least = hashes.groupBy("line").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(turn))).alias(f"m{k}") for k, turn in enumerate(turns)))
+    least = hashes.groupBy("line").agg(*(F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(turn)), 32).cast("int")).alias(f"m{k}") for k, turn in enumerate(turns)))
     keys = (F.xxhash64(F.lit(b), *(f"m{b * ROWS + k}" for k in range(ROWS))) for b in range(BANDS))
     return least.select("line", F.array(*keys).alias("bands"))
 
@@ -42,6 +42,19 @@ def _shingles(text: str) -> Column:
     return F.array_distinct(every[0])
 
 
+def _perhaps_in(df: DataFrame, wanted: DataFrame, column: str, bits: int = 22) -> DataFrame:
+    """Rows of ``df`` less most of those whose value of a hashed ``column`` isn't in ``wanted``.
+
+    What is broadcast is a bit map of fixed size, so a join still has to decide; it then shuffles
+    little when few values are wanted.
+    """
+    place = F.pmod(F.col(column), F.lit(1 << bits))
+    bit = F.expr("shiftleft(1L, cast(_place & 63 as int))")
+    marks = wanted.select(place.alias("_place")).select(F.shiftright("_place", 6).alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    found = df.withColumn("_place", place).withColumn("_word", F.shiftright("_place", 6)).join(F.broadcast(marks), "_word")
+    return found.where(F.col("_bits").bitwiseAND(bit) != 0).select(df.columns)
+
+
 def similar_lines(lines: DataFrame, least: float) -> DataFrame:
     """(a, b) hashes of different lines with a shingle similarity of ``least`` or more.
 
@@ -49,10 +62,10 @@ def similar_lines(lines: DataFrame, least: float) -> DataFrame:
     gives one candidate per line.
     """
     banded = stored(_bands(lines)).select("line", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("b < last").drop("last")
-    pairs = stored(banded.join(leaders, "band").where("line <> b").select(F.col("line").alias("a"), "b").distinct())
+    leaders = stored(banded.groupBy("band").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("b < last").drop("last"))
+    pairs = stored(_perhaps_in(banded, leaders, "band").join(leaders, "band").where("line <> b").select(F.col("line").alias("a"), "b").distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = lines.select("line", "text").join(wanted, "line").groupBy("line").agg(F.first("text").alias("text"))
+    texts = _perhaps_in(lines.select("line", "text"), wanted, "line").join(wanted, "line").groupBy("line").agg(F.first("text").alias("text"))
     sets = stored(texts.select("line", _shingles("text").alias("s")))
     for side in "ab":
         pairs = pairs.join(sets.withColumnsRenamed({"line": side, "s": f"s_{side}"}), side)
