@@ -66,11 +66,12 @@ def similar_lines(lines: DataFrame, least: float) -> DataFrame:
     pairs = stored(_perhaps_in(banded, leaders, "band").join(leaders, "band").where("line <> b").select(F.col("line").alias("a"), "b").distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = _perhaps_in(lines.select("line", "text"), wanted, "line").join(wanted, "line").groupBy("line").agg(F.first("text").alias("text"))
-    sets = stored(texts.select("line", _shingles("text").alias("s")))
+    texts = stored(texts)
     for side in "ab":
-        pairs = pairs.join(sets.withColumnsRenamed({"line": side, "s": f"s_{side}"}), side)
-    common = F.size(F.array_intersect("s_a", "s_b"))
-    return pairs.where(common >= least * (F.size("s_a") + F.size("s_b") - common)).select("a", "b")
+        pairs = pairs.join(texts.withColumnsRenamed({"line": side, "text": f"text_{side}"}), side)
+    sets = pairs.select("a", "b", _shingles("text_a").alias("s_a"), _shingles("text_b").alias("s_b"))
+    counts = sets.select("a", "b", F.size("s_a").alias("n_a"), F.size("s_b").alias("n_b"), F.size(F.array_intersect("s_a", "s_b")).alias("common"))
+    return counts.where(F.col("common") >= least * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
 def drop_repeated_lines(df: DataFrame, key: str, text: str = "text", least: float = 0.8) -> DataFrame:
