@@ -32,6 +32,8 @@ def running_totals(
         df, groups = df.withColumn("_all", F.lit(0)), ["_all"]
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.groupBy(*groups).agg(F.percentile_approx(order, probs, accuracy).alias("_cuts"))
+    # Approximate cuts can differ from run to run, and both the totals and the rows need the same ones.
+    cuts = df.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
     keyed = df.join(cuts, groups, "inner")
     keyed = keyed.withColumn(
         "_range", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(order)))

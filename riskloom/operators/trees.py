@@ -128,7 +128,7 @@ def feature_importance(tree_nodes: DataFrame, top_n: int = 8) -> DataFrame:
 def utility_shift(features: DataFrame, drop: float = 0.1) -> DataFrame:
     """Scaled utility lowered by ``drop`` (not below 0) and reliability lowered by half the actual drop."""
     util = F.col("utility_on_time_pct")
-    shifted = F.greatest(util - F.lit(drop), F.lit(0.0))
+    shifted = F.when(util.isNotNull(), F.greatest(util - F.lit(drop), F.lit(0.0)))
     return features.withColumn("_drop", util - shifted).withColumn("utility_on_time_pct", shifted).withColumn(
         "payment_reliability_score", F.col("payment_reliability_score") - F.lit(0.5) * F.col("_drop")
     ).drop("_drop")

@@ -1,7 +1,7 @@
 """Streaming jobs run to completion over the arriving tables of one folder.
 
-Each call starts from a fresh checkpoint, processes everything available and returns the
-resulting table; the underlying stream functions resume from an existing checkpoint when given one.
+Each call resumes from the checkpoint that the job keeps for the folder, processes what has arrived
+since and returns the resulting table. Arriving files are new files; a replaced one isn't read again.
 """
 
 from __future__ import annotations
@@ -21,34 +21,25 @@ from riskloom.streaming.sources import read_stream, run_available, table_glob
 
 
 def _run_dir(w: Lending, name: str) -> str:
-    return w.workspace(name, store.new_version_id())
+    return w.workspace(name, "live")
 
 
-def stream_applications_ingest(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Applications ingested as a stream into the fact table, each application_id once."""
-    w = Lending(spark, base_dir)
-    run = _run_dir(w, "stream_applications")
+def _landed(spark: SparkSession, base_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """Land every application that has arrived, each once, and read the landed table."""
+    run = _run_dir(Lending(spark, base_dir), name)
     stream = read_stream(spark, table_glob(base_dir, "applications"), "applications", files_per_batch)
-    run_available(jobs.ingest_applications(stream, os.path.join(run, "fact"), os.path.join(run, "checkpoint")))
-    return spark.read.schema(", ".join(f"{c} {t}" for c, t in _FACT_TYPES)).parquet(os.path.join(run, "fact"))
+    run_available(jobs.land_applications(stream, os.path.join(run, "landed"), os.path.join(run, "checkpoint")))
+    return spark.read.schema(schemas.APPLICATIONS).parquet(os.path.join(run, "landed"))
 
 
-_FACT_TYPES = [("application_id", "string"), ("borrower_id", "string"), ("application_date", "date"),
-               ("requested_loan_amount", "double"), ("approved_loan_amount", "double"), ("loan_status", "string")]
+def stream_applications_ingest(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Applications ingested as a stream into the fact table, each application_id once."""
+    return _landed(spark, base_dir, "stream_applications", files_per_batch).select(*warehouse.APPLICATION_COLUMNS)
 
 
-def stream_daily_application_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_application_counts(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Daily on-time and late application counts per status from a stream."""
-    w = Lending(spark, base_dir)
-    run = _run_dir(w, "stream_daily_counts")
-    stream = read_stream(spark, table_glob(base_dir, "applications"), "applications", 1)
-    stream = stream.withWatermark("ingested_at", "1 day").dropDuplicatesWithinWatermark(["application_id"])
-    run_available(jobs.daily_counts(stream, run, os.path.join(run, "checkpoint")))
-    counts = jobs.read_batches(spark, run, "counts",
-                               "day date, loan_status string, on_time_count long, late_count long")
-    return counts.groupBy("day", "loan_status").agg(
-        F.sum("on_time_count").cast("long").alias("on_time_count"), F.sum("late_count").cast("long").alias("late_count")
-    )
+    return jobs.daily_counts(_landed(spark, base_dir, "stream_daily_counts", files_per_batch))
 
 
 def stream_risk_score_upserts(spark: SparkSession, base_dir: str) -> DataFrame:

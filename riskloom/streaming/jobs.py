@@ -19,19 +19,13 @@ from riskloom.operators.latest import latest_per_key
 from riskloom.sources import store
 from riskloom.streaming.sources import BatchLog, read_stream, run_available
 
-APPLICATION_COLUMNS = warehouse.APPLICATION_COLUMNS
-
-
-def ingest_applications(stream: DataFrame, sink: str, checkpoint: str, redelivery_window: str = "1 day"):
-    """Append each application once to ``sink``; redelivered copies (identical rows, so the same
-    ingested_at) are dropped by streaming state bounded by ``redelivery_window`` of arrival time."""
-    rows = (
-        stream.withWatermark("ingested_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["application_id"])
-        .select(*[c for c in APPLICATION_COLUMNS if c != "loan_status"],
-                text.loan_status(F.col("loan_status")).alias("loan_status"))
-        .select(*APPLICATION_COLUMNS)
-    )
+def land_applications(stream: DataFrame, sink: str, checkpoint: str):
+    """Append each application once to ``sink``, whatever the order in which its copies arrive.
+
+    The ids seen are kept as streaming state without a watermark: files aren't delivered in arrival
+    order, and a watermark would discard the rows of older ones.
+    """
+    rows = stream.dropDuplicates(["application_id"]).withColumn("loan_status", text.loan_status(F.col("loan_status")))
     return (rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())
 
@@ -68,83 +62,26 @@ def outcome_preference(df: DataFrame):
             F.col("months_to_default").isNotNull(), -F.col("months_to_default")]
 
 
-def daily_counts(stream: DataFrame, root: str, checkpoint: str, lateness_days: int = 2):
-    """Count applications per submission day and status; a row is late when its submitted_at is more
-    than ``lateness_days`` before the greatest submitted_at of rows ingested strictly before it.
+def daily_counts(applications: DataFrame, lateness_days: int = 2) -> DataFrame:
+    """On-time and late applications per submission day and status.
 
-    The greatest submitted_at seen so far is carried between batches in a small state table, so the
-    verdict on each row does not depend on where batches are cut. Late rows go to a side table.
+    A row is late when its submitted_at is more than ``lateness_days`` before the greatest submitted_at
+    of all rows ingested strictly before it. That is judged on the landed table, so it depends neither
+    on the order in which files were delivered nor on where batches were cut. The running maximum is
+    taken over days first and then within each day, so no task holds all instants.
     """
-    spark = stream.sparkSession
-    log = BatchLog(spark, root)
-    state_path = os.path.join(root, "state")
+    instants = applications.groupBy("ingested_at").agg(F.max("submitted_at").alias("newest")).withColumn("on_day", F.to_date("ingested_at"))
+    earlier_days = Window.orderBy("on_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_today = Window.partitionBy("on_day").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+    days = instants.groupBy("on_day").agg(F.max("newest").alias("newest")).select("on_day", F.max("newest").over(earlier_days).alias("before_day"))
+    before = instants.withColumn("before_now", F.max("newest").over(earlier_today)).join(days, "on_day")
+    before = before.select("ingested_at", F.greatest("before_day", "before_now").alias("newest_before"))
     limit = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        first = batch.dropDuplicates(["application_id"])
-        if store.current_version(spark, state_path) is not None:
-            st = store.read_current(spark, state_path).collect()[0]
-            last_t, before_max, at_max = st["last_ingested"], st["max_before"], st["max_at_last"]
-        else:
-            last_t = before_max = at_max = None
-        # Greatest submitted_at per arrival instant, then the running maximum over earlier instants.
-        per_instant = first.groupBy("ingested_at").agg(F.max("submitted_at").alias("m"))
-        w = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = per_instant.withColumn("batch_prior", F.max("m").over(w))
-        carried_all = F.greatest(F.lit(before_max), F.lit(at_max)) if last_t is not None else F.lit(None)
-        carried = (F.when(F.col("ingested_at") > F.lit(last_t), carried_all).otherwise(F.lit(before_max))
-                   if last_t is not None else F.lit(None))
-        prior = prior.withColumn("prior_max", F.greatest(F.col("batch_prior"), carried.cast("timestamp")))
-        judged = first.join(prior.select("ingested_at", "prior_max"), "ingested_at").withColumn(
-            "late", F.coalesce(F.col("submitted_at") < F.col("prior_max") - limit, F.lit(False))
-        ).withColumn("loan_status", text.loan_status(F.col("loan_status")))
-        counts = judged.groupBy(utc_date(F.col("submitted_at")).alias("day"), "loan_status").agg(
-            F.count(F.when(~F.col("late"), F.lit(1))).alias("on_time_count"),
-            F.count(F.when(F.col("late"), F.lit(1))).alias("late_count"),
-        )
-        store.write_version(counts, os.path.join(root, "counts", f"batch={batch_id}"))
-        store.write_version(judged.filter("late").drop("prior_max", "late"), os.path.join(root, "late", f"batch={batch_id}"))
-        mx = per_instant.agg(F.max("ingested_at").alias("t")).collect()[0]["t"]
-        if mx is not None:
-            agg = per_instant.agg(
-                F.max(F.when(F.col("ingested_at") < F.lit(mx), F.col("m"))).alias("b"),
-                F.max(F.when(F.col("ingested_at") == F.lit(mx), F.col("m"))).alias("a"),
-            ).collect()[0]
-            if last_t is not None and mx == last_t:
-                new_before, new_at = _max(before_max, agg["b"]), _max(at_max, agg["a"])
-            else:
-                new_before = _max(_max(before_max, at_max), agg["b"])
-                new_at = agg["a"]
-            state = spark.createDataFrame([(mx, new_before, new_at)],
-                                          "last_ingested timestamp, max_before timestamp, max_at_last timestamp")
-            store.write_version(state, state_path)
-        log.record(batch_id)
-
-    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def _max(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(a, b)
-
-
-def read_batches(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """Union of the per-batch outputs ``name`` of every logged batch."""
-    log_path = os.path.join(root, "_batch_log")
-    if store.current_version(spark, log_path) is None:
-        return spark.createDataFrame([], schema)
-    ids = sorted(r["batch_id"] for r in store.read_current(spark, log_path).collect())
-    parts = [store.read_current(spark, os.path.join(root, name, f"batch={i}")) for i in ids]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    late = F.coalesce(F.col("submitted_at") < F.col("newest_before") - limit, F.lit(False))
+    return applications.join(before, "ingested_at").groupBy(utc_date(F.col("submitted_at")).alias("day"), "loan_status").agg(
+        F.count(F.when(~late, F.lit(1))).alias("on_time_count"),
+        F.count(F.when(late, F.lit(1))).alias("late_count"),
+    )
 
 
 def score_records(stream: DataFrame, root: str, checkpoint: str, fit: feats.FeatureFit, ensembles):

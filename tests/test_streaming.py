@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.sources import schemas, store
@@ -43,22 +44,26 @@ def test_ingest_resumes_without_duplicates(spark):
     rows = _apps()
     _land(spark, rows[:20], src, 4)
     sink, ck = os.path.join(root, "fact"), os.path.join(root, "ck")
-    run_available(jobs.ingest_applications(read_stream(spark, src + "/*", "applications", 1), sink, ck))
+    run_available(jobs.land_applications(read_stream(spark, src + "/*", "applications", 1), sink, ck))
     _land(spark, rows[20:], src, 3, first=10)
-    run_available(jobs.ingest_applications(read_stream(spark, src + "/*", "applications", 1), sink, ck))
+    run_available(jobs.land_applications(read_stream(spark, src + "/*", "applications", 1), sink, ck))
     out = spark.read.parquet(sink)
     assert out.count() == out.select("application_id").distinct().count() == 31
     assert out.filter(F.col("loan_status") == "Declined").count() == 10
 
 
-def test_daily_counts_flag_late_rows_once(spark):
+@pytest.mark.parametrize("newest_first", [False, True])
+@pytest.mark.parametrize("parts", [1, 6])
+def test_daily_counts_do_not_depend_on_delivery(spark, parts, newest_first):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = os.path.join(root, "landing")
-    _land(spark, _apps(), src, 6)
-    stream = read_stream(spark, src + "/*", "applications", 1)
-    stream = stream.withWatermark("ingested_at", "1 day").dropDuplicatesWithinWatermark(["application_id"])
-    run_available(jobs.daily_counts(stream, root, os.path.join(root, "ck")))
-    counts = jobs.read_batches(spark, root, "counts", "day date, loan_status string, on_time_count long, late_count long")
+    rows = _apps()
+    for turn in range(2):  # the second half arrives after a stop
+        half = rows[:16] if (turn == 0) != newest_first else rows[16:]
+        _land(spark, half, src, parts, first=10 * turn)
+        stream = read_stream(spark, src + "/*", "applications", 1)
+        run_available(jobs.land_applications(stream, os.path.join(root, "landed"), os.path.join(root, "ck")))
+    counts = jobs.daily_counts(spark.read.schema(schemas.APPLICATIONS).parquet(os.path.join(root, "landed")))
     totals = counts.agg(F.sum("on_time_count"), F.sum("late_count")).collect()[0]
     assert (totals[0], totals[1]) == (30, 1)
 
