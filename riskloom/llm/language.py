@@ -31,7 +31,7 @@ def training_sample(df: DataFrame, language: str, key: str, rows: int) -> DataFr
     """At most ``rows`` documents of each language, by a hash of their key."""
     order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
     ids = df.select(key, language).where(F.col(language).isNotNull()).withColumn("_row", F.row_number().over(order))
-    return df.join(ids.where(F.col("_row") <= rows).select(key), key, "left_semi")
+    return df.join(F.broadcast(ids.where(F.col("_row") <= rows).select(key)), key, "left_semi")
 
 
 def _log_frequencies(counts: pd.DataFrame, languages: tuple[str, ...]) -> dict[str, np.ndarray]:

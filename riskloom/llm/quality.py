@@ -168,14 +168,16 @@ def with_features(df: DataFrame, text: str = "text", out: str = "features") -> D
     return df.mapInArrow(run, schema)
 
 
-def fit_quality(df: DataFrame, label: str, key: str = "doc_id", text: str = "text", rows: int = 20_000) -> AdditiveModel:
-    """Fit on at most ``rows`` rows with a label of 0 or 1, chosen by a hash of their key."""
-    labelled = df.where(F.col(label).isin(0, 1)).select(key, label)
-    chosen = labelled.orderBy(F.xxhash64(key), key).limit(rows).select(key).distinct()
-    sample = df.where(F.col(label).isin(0, 1)).select(key, label, text).join(chosen, key, "left_semi")
-    found = with_features(sample.select(label, text), text).toPandas()
+def fit_quality(df: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text", rows: int = 20_000) -> AdditiveModel:
+    """Fit on at most ``rows`` rows of ``labels`` with a label of 0 or 1, chosen by a hash of their key.
+
+    The chosen labels are few enough to be sent to the texts, which then need no shuffle.
+    """
+    chosen = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("_label")).orderBy(F.xxhash64(key), key, "_label").limit(rows)
+    sample = df.select(key, text).join(F.broadcast(chosen), key).select("_label", text)
+    found = with_features(sample, text).toPandas()
     x = np.array(found["features"].tolist(), float).reshape(-1, len(FEATURES))
-    return fit_additive(x, found[label].to_numpy(float))
+    return fit_additive(x, found["_label"].to_numpy(float))
 
 
 def score_quality(df: DataFrame, model: AdditiveModel, text: str = "text", out: str = "score") -> DataFrame:

@@ -42,7 +42,7 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "quality").where(_fold(5) != 0)
-    model = quality.fit_quality(documents.join(labels, "doc_id"), "quality")
+    model = quality.fit_quality(documents, labels, "quality")
     scored = quality.score_quality(documents, model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -179,7 +179,7 @@ def test_language_and_quality_on_held_out_documents(spark, data_dir):
     model = language.fit_languages(docs.where(~held_out))
     found = language.identify(docs.where(held_out), model).where("lang is not null").select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert found > 0.98
-    good = quality.fit_quality(docs.where(~held_out), "quality")
+    good = quality.fit_quality(docs, docs.where(~held_out), "quality")
     scored = quality.score_quality(docs.where(held_out & F.col("quality").isNotNull()), good).toPandas()
     assert ((scored["score"] >= 0.5) == scored["quality"]).mean() > 0.95
 
@@ -196,6 +196,6 @@ def test_empty_tables(spark, docs, vectors):
         neardups.near_duplicates(none, "doc_id"), passages.remove_repeats(none, "doc_id"), linedups.drop_repeated_lines(none, "doc_id"),
         packing.pack(packing.token_pieces(none, path)), sharding.ring_shards(none, "doc_id"), vectordups.linked_vectors(vectors[1].where("vec_id < 0"), "vec_id", "embedding"),
         neighbours.nearest(vectors[1].where("vec_id < 0"), F.lit(True), "vec_id", "embedding"), language.identify(none, language.fit_languages(none.withColumn("lang", F.lit("xx")))),
-        quality.score_quality(none, quality.fit_quality(none.withColumn("q", F.lit(1)), "q")),
+        quality.score_quality(none, quality.fit_quality(none, none.withColumn("q", F.lit(1)), "q")),
     ):
         assert found.count() == 0
