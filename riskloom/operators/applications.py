@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import text
@@ -16,6 +16,16 @@ def distinct_applications(applications: DataFrame) -> DataFrame:
     )
 
 
+def first_applications(applications: DataFrame, k: int) -> DataFrame:
+    """Per borrower and status the ``k`` first applications by id.
+
+    They hold the k first of a borrower under any choice of statuses, so a top-k report needs no more
+    of them. The limit also applies within map tasks, before rows are shuffled.
+    """
+    order = Window.partitionBy("borrower_id", "loan_status").orderBy("application_id")
+    return applications.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= k).drop("_n")
+
+
 def monthly_application_trends(applications: DataFrame) -> DataFrame:
     """Volume, approvals, declines, unknown statuses and amounts per month and channel."""
     status = F.col("loan_status")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import tiers
 from riskloom.functions.numeric import count_when, pct, round_half_up
+from riskloom.operators.applications import first_applications
 
 APPROVED = "Approved"
 
@@ -148,15 +149,16 @@ def riskiest_cohorts(profiles: DataFrame, risk: DataFrame, n: int = 10) -> DataF
     )
 
 
-def early_default_rows(performance, profiles, risk, applications, months: int = 6) -> DataFrame:
-    """Applications (any status) of borrowers who defaulted within ``months`` months."""
+def early_default_rows(performance, profiles, risk, applications, k: int, months: int = 6) -> DataFrame:
+    """The ``k`` first applications of each status of borrowers who defaulted within ``months`` months."""
     early = performance.filter((F.col("is_default") == 1) & (F.col("months_to_default") <= months)).select(
         "borrower_id", "months_to_default"
     )
     return (
         early.join(profiles, "borrower_id")
         .join(risk.select("borrower_id", "risk_probability", "risk_category"), "borrower_id")
-        .join(applications.select("borrower_id", "application_id", "approved_loan_amount", "loan_status"), "borrower_id")
+        .join(first_applications(applications, k).select("borrower_id", "application_id", "approved_loan_amount", "loan_status"),
+              "borrower_id")
     )
 
 
@@ -168,7 +170,7 @@ EARLY_DEFAULT_ORDER = ["months_to_default", "borrower_id", "application_id"]
 
 def early_defaults(performance, profiles, risk, applications, months: int = 6, n: int = 10) -> DataFrame:
     """The ``n`` earliest defaults within ``months`` months, declined applications included."""
-    rows = early_default_rows(performance, profiles, risk, applications, months)
+    rows = early_default_rows(performance, profiles, risk, applications, n, months)
     top = rows.orderBy(*EARLY_DEFAULT_ORDER).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*EARLY_DEFAULT_ORDER)))
     return ranked.select("rank", *EARLY_DEFAULT_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import lending, portfolio
+from riskloom.operators import portfolio
 from riskloom.plans.context import Lending
 
 
@@ -71,5 +71,5 @@ def top_approved_thin_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def early_defaults_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 50 earliest defaults within six months per saved selection."""
     w = Lending(spark, base_dir)
-    rows = lending.early_default_rows(w.performance, w.profiles, w.risk, w.applications)
-    return portfolio.early_defaults_filtered(rows, w.raw.filter_selections, _options(w))
+    return portfolio.early_defaults_filtered(w.performance, w.profiles, w.risk, w.applications,
+                                             w.raw.filter_selections, _options(w))
