@@ -30,12 +30,12 @@ from riskloom.operators.trees import Ensemble, Node
 # module's functions travel with the task instead of being imported there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each leaf: (feature positions in D, conditions per feature [(threshold, goes_left)], table [2^d, d], base)
-LeafTable = tuple[list[int], list[list[tuple[float, bool]]], np.ndarray, float]
+# Each leaf: (feature positions in D, conditions per feature [(threshold, goes_left, null_left)], table [2^d, d], base)
+LeafTable = tuple[list[int], list[list[tuple[float, bool, bool]]], np.ndarray, float]
 
 
 def _leaves(tree: dict[int, Node]):
-    """(leaf, path) pairs; path items are (feature, threshold, goes_left, cover fraction)."""
+    """(leaf, path) pairs; path items are (feature, threshold, goes_left, null_left, cover fraction)."""
     out, stack = [], [(0, [])]
     while stack:
         node_id, path = stack.pop()
@@ -45,7 +45,7 @@ def _leaves(tree: dict[int, Node]):
             continue
         for child, left in ((node.left, True), (node.right, False)):
             frac = tree[child].cover / node.cover if node.cover else 0.0
-            stack.append((child, path + [(node.feature, node.threshold, left, frac)]))
+            stack.append((child, path + [(node.feature, node.threshold, left, node.null_left, frac)]))
     return out
 
 
@@ -75,13 +75,13 @@ def compile_leaf_tables(trees: Ensemble, features: list[str]) -> list[LeafTable]
     for tree in trees:
         for leaf, path in _leaves(tree):
             order: list[str] = []
-            conds: dict[str, list[tuple[float, bool]]] = {}
+            conds: dict[str, list[tuple[float, bool, bool]]] = {}
             z: dict[str, float] = {}
-            for feature, threshold, left, frac in path:
+            for feature, threshold, left, null_left, frac in path:
                 if feature not in conds:
                     order.append(feature)
                     conds[feature], z[feature] = [], 1.0
-                conds[feature].append((threshold, left))
+                conds[feature].append((threshold, left, null_left))
                 z[feature] *= frac
             value = leaf.value or 0.0
             zs = [z[f] for f in order]
@@ -105,8 +105,8 @@ def attribute(matrix: np.ndarray, tables: list[LeafTable], n_features: int) -> t
             for bit, (pos, splits) in enumerate(zip(positions, conds)):
                 x = matrix[:, pos]
                 ok = np.ones(n, dtype=bool)
-                for threshold, left in splits:
-                    le = x <= threshold
+                for threshold, left, null_left in splits:
+                    le = (x <= threshold) | (null_left & np.isnan(x))
                     ok &= le if left else ~le
                 pattern |= ok.astype(np.int64) << bit
             phi[:, positions] += table[pattern]

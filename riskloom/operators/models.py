@@ -131,6 +131,13 @@ def evaluate(features: DataFrame, split: DataFrame, models: dict[str, PipelineMo
     )
 
 
+def fill_values(model: PipelineModel, segment: str) -> DataFrame:
+    """segment, feature, fill: the medians that the fitted model puts in place of NULL."""
+    medians = model.stages[0].surrogateDF.first().asDict()
+    rows = [(segment, feature, float(value)) for feature, value in medians.items()]
+    return SparkSession.getActiveSession().createDataFrame(rows, "segment string, feature string, fill double")
+
+
 def export_node_table(model: PipelineModel, segment: str, path: str) -> DataFrame:
     """Save the fitted ensemble and read it back as a node table like ``tree_nodes``.
 

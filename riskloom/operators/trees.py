@@ -2,14 +2,14 @@
 
 A node table has one row per node: (segment, tree_id, node_id, feature, threshold, left_child,
 right_child, leaf_value, cover, gain); a row goes left when ``value <= threshold`` and right when
-greater or NULL. The table is bounded by the model size (trees x nodes), never by the data, so it
+greater or NULL, unless the ensemble is given the values that stand for NULL (:func:`fill_missing`). The table is bounded by the model size (trees x nodes), never by the data, so it
 is read to the driver once and compiled into nested CASE expressions: scoring is then a narrow,
 code-generated projection with no join and no Python.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ class Node:
     value: float | None
     cover: float
     gain: float | None
+    null_left: bool = False
 
     @property
     def is_leaf(self) -> bool:
@@ -52,6 +53,17 @@ def load_ensembles(tree_nodes: DataFrame) -> dict[str, Ensemble]:
     return {seg: [trees[t] for t in sorted(trees)] for seg, trees in grouped.items()}
 
 
+def fill_missing(ensembles: dict[str, Ensemble], fills: DataFrame) -> dict[str, Ensemble]:
+    """Send NULL the way that its feature's fill value goes; ``fills``: segment, feature, fill."""
+    known = {(r["segment"], r["feature"]): r["fill"] for r in fills.collect()}
+
+    def directed(segment: str, node: Node) -> Node:
+        fill = known.get((segment, node.feature))
+        return node if node.is_leaf or fill is None else replace(node, null_left=fill <= node.threshold)
+
+    return {seg: [{i: directed(seg, n) for i, n in tree.items()} for tree in trees] for seg, trees in ensembles.items()}
+
+
 def _double(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
@@ -62,6 +74,8 @@ def tree_sql(tree: dict[int, Node], node_id: int = 0) -> str:
     if node.is_leaf:
         return _double(node.value)
     test = f"CAST(`{node.feature}` AS DOUBLE) <= {_double(node.threshold)}"
+    if node.null_left:
+        test = f"COALESCE({test}, TRUE)"
     return f"CASE WHEN {test} THEN {tree_sql(tree, node.left)} ELSE {tree_sql(tree, node.right)} END"
 
 

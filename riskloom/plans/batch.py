@@ -75,7 +75,7 @@ def run_credit_batch(spark: SparkSession, base_dir: str, run_name: str | None =
         store.write_version(spark.createDataFrame([(run,)], "run string"), out("models"))
         log.record("models", 2)
     run = store.read_current(spark, out("models")).collect()[0]["run"]
-    ensembles = trees.load_ensembles(_node_tables(spark, run))
+    ensembles = trees.fill_missing(trees.load_ensembles(_saved(spark, run, "nodes")), _saved(spark, run, "fills"))
 
     if "assessments" not in log.finished():
         scored = trees.score(features, ensembles).drop("margin")
@@ -97,8 +97,9 @@ def run_credit_batch(spark: SparkSession, base_dir: str, run_name: str | None =
     return spark.createDataFrame(rows, "stage string, stage_order int, rows_written long")
 
 
-def _node_tables(spark: SparkSession, run: str) -> DataFrame:
-    parts = [store.read_current(spark, os.path.join(run, segment.replace(" ", "_").lower(), "nodes"))
+def _saved(spark: SparkSession, run: str, table: str) -> DataFrame:
+    """A table that each segment's saved model has, over all segments."""
+    parts = [store.read_current(spark, os.path.join(run, segment.replace(" ", "_").lower(), table))
              for segment in SEGMENTS]
     out = parts[0]
     for p in parts[1:]:

@@ -32,6 +32,7 @@ def train_and_save(w: Lending, trees: int = models.TREES) -> tuple[dict[str, Pip
         model.write().save(os.path.join(run, slug, "pipeline"))
         nodes = models.export_node_table(model, segment, os.path.join(run, slug, "gbt"))
         store.write_version(nodes, os.path.join(run, slug, "nodes"))
+        store.write_version(models.fill_values(model, segment), os.path.join(run, slug, "fills"))
     store.write_version(spark_row(w.spark, run), w.workspace("models_index"))
     return fitted, run
 
