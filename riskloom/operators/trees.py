@@ -150,13 +150,8 @@ def utility_shift(features: DataFrame, drop: float = 0.1) -> DataFrame:
 
 def utility_sensitivity(features: DataFrame, ensembles: dict[str, Ensemble], drop: float = 0.1) -> DataFrame:
     """Per segment: mean probability as is and with utility lowered, mean change, share whose tier worsens."""
-    as_is = score(features, ensembles).select(
-        "borrower_id", "borrower_type", F.col("risk_probability").alias("p0")
-    )
-    shifted = score(utility_shift(features, drop), ensembles).select(
-        "borrower_id", F.col("risk_probability").alias("p1")
-    )
-    both = as_is.join(shifted, "borrower_id")
+    as_is = score(features, ensembles).withColumnRenamed("risk_probability", "p0").drop("margin", "risk_category")
+    both = score(utility_shift(as_is, drop), ensembles).withColumnRenamed("risk_probability", "p1")
     worse = tiers.tier_order(tiers.risk_category(F.col("p1"))) > tiers.tier_order(tiers.risk_category(F.col("p0")))
     return both.groupBy("borrower_type").agg(
         F.count(F.lit(1)).alias("borrower_count"),

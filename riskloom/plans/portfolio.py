@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions import text
 from riskloom.operators import portfolio
 from riskloom.plans.context import Lending
 
 
+def _offered(w: Lending) -> DataFrame:
+    """Filter options; repeated deliveries add no status, so the applications needn't be deduplicated."""
+    statuses = w.raw.applications.select(text.loan_status(F.col("loan_status")).alias("loan_status"))
+    return portfolio.filter_options(w.profiles, statuses)
+
+
 def _options(w: Lending) -> dict[str, list[str]]:
-    return portfolio.option_lists(portfolio.filter_options(w.profiles, w.applications))
+    return portfolio.option_lists(_offered(w))
 
 
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
     """Values each dashboard filter offers."""
-    w = Lending(spark, base_dir)
-    return portfolio.filter_options(w.profiles, w.applications)
+    return _offered(Lending(spark, base_dir))
 
 
 def age_bounds(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,3 +30,16 @@ def test_exported_trees_score_like_the_model_with_missing_values(spark, data_dir
 
     explained = attributions.contributions(rows, ensembles, schemas.SEGMENT_FEATURES).select("borrower_id", "margin").distinct()
     assert all(abs(r["margin"] - scored[r["borrower_id"]][1]) < 1e-9 for r in explained.collect())
+
+
+def test_utility_sensitivity_equals_two_separate_scorings(spark, data_dir):
+    w = Lending(spark, os.path.join(data_dir, "sf0.001"))
+    features, ensembles = w.stable_features, trees.load_ensembles(w.raw.tree_nodes)
+    before, after = (
+        {r[0]: r[1:] for r in trees.score(df, ensembles).select("borrower_id", "borrower_type", "risk_probability").collect()}
+        for df in (features, trees.utility_shift(features))
+    )
+    for row in trees.utility_sensitivity(features, ensembles).collect():
+        changes = [after[b][1] - p for b, (segment, p) in before.items() if segment == row["borrower_type"]]
+        assert row["borrower_count"] == len(changes) > 0
+        assert abs(row["mean_change"] - sum(changes) / len(changes)) < 1e-9
