@@ -113,14 +113,14 @@ def attribute(matrix: np.ndarray, tables: list[LeafTable], n_features: int) -> t
     return phi, base
 
 
-def contributions(
+def borrower_contributions(
     features: DataFrame,
     ensembles: dict[str, Ensemble],
     segment_features: dict[str, list[str]],
     segment_col: str = "borrower_type",
 ) -> DataFrame:
-    """Long table (borrower_id, borrower_type, feature, position, contribution) plus a ``base`` and
-    ``margin`` per row: every borrower gets one row per feature of its segment's list."""
+    """One row per borrower: borrower_id, borrower_type, ``base``, ``margin`` and ``items``, an array of
+    (feature, position, contribution) in the order of the segment's feature list."""
     compiled = {seg: compile_leaf_tables(ensembles.get(seg, []), feats) for seg, feats in segment_features.items()}
     all_features = sorted({f for feats in segment_features.values() for f in feats})
     width = max(len(f) for f in segment_features.values())
@@ -153,12 +153,24 @@ def contributions(
         arr = F.array(*[F.lit(f) for f in feats])
         cond = F.col(segment_col) == F.lit(seg)
         names = F.when(cond, arr) if names is None else names.when(cond, arr)
-    exploded = wide.select(
-        "borrower_id", segment_col, "base",
-        (F.col("base") + F.aggregate(F.slice("phi", 1, F.size(names)), F.lit(0.0), lambda a, b: a + b)).alias("margin"),
-        F.posexplode(F.arrays_zip(names.alias("feature"), F.col("phi").alias("contribution"))),
+    items = F.transform(
+        F.arrays_zip(names.alias("feature"), F.slice("phi", 1, F.size(names)).alias("contribution")),
+        lambda x, i: F.struct(x["feature"].alias("feature"), i.alias("position"), x["contribution"].alias("contribution")),
+    )
+    margin = F.col("base") + F.aggregate("items", F.lit(0.0), lambda total, x: total + x["contribution"])
+    known = wide.filter(F.col(segment_col).isin(list(segment_features)))
+    return known.select("borrower_id", segment_col, "base", items.alias("items")).withColumn("margin", margin)
+
+
+def contributions(
+    features: DataFrame,
+    ensembles: dict[str, Ensemble],
+    segment_features: dict[str, list[str]],
+    segment_col: str = "borrower_type",
+) -> DataFrame:
+    """Long table (borrower_id, borrower_type, feature, position, contribution) plus a ``base`` and
+    ``margin`` per row: every borrower gets one row per feature of its segment's list."""
+    rows = borrower_contributions(features, ensembles, segment_features, segment_col)
+    return rows.select("borrower_id", segment_col, "base", "margin", F.inline("items")).select(
+        "borrower_id", segment_col, "feature", "position", "contribution", "base", "margin"
     )
-    return exploded.select(
-        "borrower_id", segment_col, F.col("col.feature").alias("feature"), F.col("pos").alias("position"),
-        F.col("col.contribution").alias("contribution"), "base", "margin",
-    ).filter(F.col("feature").isNotNull())

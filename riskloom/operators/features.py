@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import ratio
 from riskloom.operators.quantiles import exact_median
-from riskloom.sources import schemas
+from riskloom.sources import schemas, store
 
 SCALED_COLUMNS = schemas.SCALED_COLUMNS
 PAYMENT_WEIGHTS = {"utility_on_time_pct": 0.5, "rent_avg_days_late": 0.3, "mobile_disconnects": 0.2}
@@ -110,10 +110,10 @@ def payment_reliability(df: DataFrame) -> DataFrame:
 FEATURE_COLUMNS = [f.name for f in schemas.FEATURES.fields]
 
 
-def apply_features(clean: DataFrame, fit: FeatureFit) -> DataFrame:
-    """Feature rows (23 columns) from clean borrowers with a given fit."""
+def apply_features(clean: DataFrame, fit: FeatureFit, carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Feature rows (23 columns) from clean borrowers with a given fit, and the columns named in ``carry``."""
     out = payment_reliability(scale(derive(impute_rent(clean, fit.rent_median)), fit))
-    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FEATURES.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FEATURES.fields], *carry)
 
 
 def engineer_features(clean: DataFrame, fit: FeatureFit | None = None) -> tuple[DataFrame, FeatureFit]:
@@ -129,10 +129,12 @@ def scaling_stats(fit: FeatureFit, spark: SparkSession) -> DataFrame:
 
 
 def save_fit(spark: SparkSession, fit: FeatureFit, path: str) -> None:
-    """Persist the fit as a one-row JSON table, replacing an earlier one."""
-    spark.createDataFrame([(fit.to_json(),)], "fit string").coalesce(1).write.mode("overwrite").json(path)
+    """Save the fit as the newest version of the table at ``path``."""
+    store.write_version(spark.createDataFrame([(fit.to_json(),)], "fit string").coalesce(1), path)
 
 
-def load_fit(spark: SparkSession, path: str) -> FeatureFit:
-    """Read a fit saved by :func:`save_fit`."""
-    return FeatureFit.from_json(spark.read.json(path).collect()[0]["fit"])
+def load_fit(spark: SparkSession, path: str) -> FeatureFit | None:
+    """The fit last saved at ``path``, if any."""
+    if store.current_version(spark, path) is None:
+        return None
+    return FeatureFit.from_json(store.read_current(spark, path).collect()[0]["fit"])

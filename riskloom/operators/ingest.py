@@ -80,13 +80,16 @@ def quarantine_summary(borrowers: DataFrame) -> DataFrame:
     )
 
 
+def accepted_records(borrowers: DataFrame) -> DataFrame:
+    """Every distinct borrower record, current or not, that the rules accept."""
+    records = normalise(latest_per_key(borrowers, ["borrower_id", "updated_at"], []))
+    return records.filter(rejection_reason(records).isNull())
+
+
 def merge_extract(current: DataFrame, extract: DataFrame) -> DataFrame:
-    """Fold a later raw extract into clean current records: per borrower the latest updated_at wins.
+    """Fold a raw extract into validated current records: per borrower the latest updated_at wins.
 
-    ``current`` holds clean rows (source columns plus updated_at); ``extract`` raw rows. The merged
-    current record is validated again, so a borrower whose newest record is bad drops out.
+    ``current`` holds rejected records too, so an older extract can't bring a rejected borrower back.
     """
-    history = current.select(*SOURCE_COLUMNS, "updated_at").unionByName(
-        extract.select(*SOURCE_COLUMNS, "updated_at")
-    )
-    return clean_borrowers(history)
+    columns = [*SOURCE_COLUMNS, "updated_at"]
+    return validated_current_records(current.select(*columns).unionByName(extract.select(*columns)))

@@ -12,19 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, preference: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], preference: list[Column]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``preference`` tuple.
 
     ``preference`` columns are compared in order, greatest first; the row's own columns break any
     remaining tie, so the pick is deterministic. Rows equal in every column count once.
     """
-    payload = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else key
+    payload = [c for c in df.columns if c not in keys]
     ordered = F.struct(
         *[p.alias(f"_p{i}") for i, p in enumerate(preference)],
         *[F.col(c) for c in payload],
     )
-    picked = df.groupBy(key).agg(F.max(ordered).alias("_row"))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in payload])
+    picked = df.groupBy(*keys).agg(F.max(ordered).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
 def desc_nulls_last(col: Column) -> list[Column]:

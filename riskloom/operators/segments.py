@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import round_half_up
@@ -103,3 +105,33 @@ def feature_box_stats(df: DataFrame, by: str = "borrower_type", features: list[s
         F.col(by).alias("borrower_type"), "feature", "n", "q1", "median", "q3",
         "lower_whisker", "upper_whisker", "outlier_count",
     )
+
+
+def signal_default_correlation(features: DataFrame, performance: DataFrame, segment_features: dict[str, list[str]]) -> DataFrame:
+    """Each segment's features ranked by the strength of their Pearson correlation with observed default.
+
+    One aggregate computes every correlation side by side. Strengths are compared to twelve decimals, so
+    features that are linear images of each other rank in the order of the segment's list.
+    """
+    names = sorted({f for listed in segment_features.values() for f in listed})
+    outcome = performance.select("borrower_id", F.col("is_default").cast("double").alias("_outcome"))
+    rows = features.select("borrower_id", "borrower_type", *[F.col(f).cast("double").alias(f) for f in names]).join(
+        outcome, "borrower_id"
+    )
+
+    def summary(name: str) -> Column:
+        x = F.when(F.col("_outcome").isNotNull(), F.col(name))
+        y = F.when(F.col(name).isNotNull(), F.col("_outcome"))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        return F.struct(F.count(F.col(name)).alias("pair_count"), F.when(varies, F.corr(x, y)).alias("correlation")).alias(name)
+
+    totals = rows.groupBy("borrower_type").agg(*[summary(f) for f in names])
+    parts = []
+    for segment, listed in segment_features.items():
+        entries = [F.struct(F.lit(i).alias("position"), F.lit(f).alias("feature"), F.col(f).alias("found"))
+                   for i, f in enumerate(listed)]
+        parts.append(totals.filter(F.col("borrower_type") == segment).select("borrower_type", F.inline(F.array(*entries))))
+    order = Window.partitionBy("borrower_type").orderBy(F.round(F.abs("found.correlation"), 12).desc_nulls_last(), "position")
+    return reduce(DataFrame.unionByName, parts).select(
+        "borrower_type", "feature", F.row_number().over(order).alias("rank"), "found.pair_count", "found.correlation"
+    )

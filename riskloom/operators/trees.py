@@ -160,3 +160,18 @@ def utility_sensitivity(features: DataFrame, ensembles: dict[str, Ensemble], dro
         F.avg(F.col("p1") - F.col("p0")).alias("mean_change"),
         F.avg(worse.cast("double")).alias("share_tier_worse"),
     )
+
+
+def restated_scores(scored: DataFrame) -> DataFrame:
+    """Each scored record that follows an earlier one of its borrower, beside that earlier one.
+
+    ``scored`` has one row per borrower and updated_at.
+    """
+    order = Window.partitionBy("borrower_id").orderBy("updated_at")
+    before = scored.select(
+        "borrower_id", "updated_at", F.lag("updated_at").over(order).alias("previous_updated_at"), "risk_probability",
+        F.lag("risk_probability").over(order).alias("previous_probability"), "risk_category",
+        F.lag("risk_category").over(order).alias("previous_category"),
+    )
+    worse = tiers.tier_order(F.col("risk_category")) > tiers.tier_order(F.col("previous_category"))
+    return before.filter(F.col("previous_category").isNotNull()).withColumn("tier_worse", worse)

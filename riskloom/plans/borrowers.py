@@ -16,16 +16,23 @@ from riskloom.sources import schemas, store
 SAVED_FIT_CUTOFF = "2024-10-01T00:00:00"
 
 
+def _store_current(w: Lending, checked: DataFrame) -> DataFrame:
+    """Write validated current records once, clean and quarantined ones apart; returns the clean ones."""
+    path = w.workspace("current_borrowers")
+    store.write_version(checked.withColumn("accepted", F.col("reject_reason").isNull().cast("int")), path, partition_by="accepted")
+    return store.read_current(w.spark, path).filter("accepted = 1").select(*ingest.SOURCE_COLUMNS, "updated_at")
+
+
 def ingest_borrower_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean current borrower records; writes the clean stage and the quarantine table."""
-    lending = Lending(spark, base_dir)
-    checked = ingest.validated_current_records(lending.raw.borrowers)
-    quarantine = checked.filter(F.col("reject_reason").isNotNull())
-    store.write_version(quarantine, lending.workspace("quarantine"))
-    clean = checked.filter(F.col("reject_reason").isNull()).select(*ingest.SOURCE_COLUMNS, "updated_at")
-    path = lending.workspace("clean_borrowers")
-    store.write_version(clean, path)
-    return store.read_current(spark, path)
+    """Clean current borrower records; replaces the clean stage and the quarantined records."""
+    w = Lending(spark, base_dir)
+    return _store_current(w, ingest.validated_current_records(w.raw.borrowers))
+
+
+def merge_borrower_extract(spark: SparkSession, base_dir: str, extract: DataFrame) -> DataFrame:
+    """Fold another raw extract into the records that :func:`ingest_borrower_records` stored for the folder."""
+    w = Lending(spark, base_dir)
+    return _store_current(w, ingest.merge_extract(store.read_current(spark, w.workspace("current_borrowers")), extract))
 
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,7 +43,7 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def engineer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model feature table of every clean borrower; writes the table and saves the fit."""
     lending = Lending(spark, base_dir)
-    feats.save_fit(spark, lending.fit, lending.workspace("feature_fit", store.new_version_id()))
+    feats.save_fit(spark, lending.fit, lending.workspace("feature_fit"))
     path = lending.workspace("features")
     store.write_version(lending.features, path)
     return store.read_current(spark, path)
@@ -59,9 +66,11 @@ def feature_scaling_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def saved_fit(lending: Lending, cutoff: str = SAVED_FIT_CUTOFF) -> feats.FeatureFit:
-    """Fit on clean borrowers whose current record was updated before ``cutoff`` (UTC)."""
+    """Fit on clean borrowers whose current record was updated before ``cutoff`` (UTC), and save the fit."""
     window = lending.clean.filter(F.col("updated_at") < utc_instant(cutoff))
-    return feats.fit_features(window)
+    fit = feats.fit_features(window)
+    feats.save_fit(lending.spark, fit, lending.workspace("saved_feature_fit"))
+    return fit
 
 
 SAVED_FIT_OUTPUT = ["borrower_id", "borrower_type", *schemas.SCALED_COLUMNS, "is_gig_worker", "payment_reliability_score"]
@@ -70,9 +79,7 @@ SAVED_FIT_OUTPUT = ["borrower_id", "borrower_type", *schemas.SCALED_COLUMNS, "is
 def features_with_saved_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features of all clean borrowers with a fit from the earlier extract window."""
     lending = Lending(spark, base_dir)
-    fit = saved_fit(lending)
-    feats.save_fit(spark, fit, lending.workspace("saved_feature_fit", store.new_version_id()))
-    return feats.apply_features(lending.clean, fit).select(*SAVED_FIT_OUTPUT)
+    return feats.apply_features(lending.clean, saved_fit(lending)).select(*SAVED_FIT_OUTPUT)
 
 
 def population_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,3 +117,9 @@ def approx_feature_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     from riskloom.operators import approx
 
     return approx.approx_quartiles(Lending(spark, base_dir).features, "borrower_type", QUARTILE_FEATURES)
+
+
+def signal_default_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each segment's signals ranked by how strongly they correlate with observed default."""
+    w = Lending(spark, base_dir)
+    return segments.signal_default_correlation(w.features, w.performance, schemas.SEGMENT_FEATURES)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import tiers
+from riskloom.operators import features as feats
 from riskloom.operators import trees, warehouse
 from riskloom.plans.borrowers import saved_fit
 from riskloom.plans.context import Lending
@@ -69,11 +70,17 @@ def stream_outcome_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_new_borrower_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Arriving borrower records scored with the saved feature fit and the exported trees."""
+    """Arriving borrower records scored with a saved feature fit and the exported trees.
+
+    The job keeps its fit beside its checkpoint, so records of all its runs are scaled alike.
+    """
     w = Lending(spark, base_dir)
-    fit = saved_fit(w)
     ensembles = trees.load_ensembles(w.raw.tree_nodes)
     run = _run_dir(w, "stream_scoring")
+    fit = feats.load_fit(spark, os.path.join(run, "fit"))
+    if fit is None:
+        fit = feats.load_fit(spark, w.workspace("saved_feature_fit")) or saved_fit(w)
+        feats.save_fit(spark, fit, os.path.join(run, "fit"))
     stream = read_stream(spark, table_glob(base_dir, "borrowers"), "borrowers", 1)
     run_available(jobs.score_records(stream, run, os.path.join(run, "checkpoint"), fit, ensembles))
     return store.read_current(spark, os.path.join(run, "assessments"))

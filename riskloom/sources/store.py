@@ -70,7 +70,7 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return row["v"]
 
 
-def write_version(df: DataFrame, path: str, fmt: str = "parquet", **options) -> tuple[str, int]:
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None, **options) -> tuple[str, int]:
     """Write ``df`` as a new version of the table at ``path`` and commit it; returns (version, rows)."""
     spark = df.sparkSession
     version = new_version_id()
@@ -78,7 +78,7 @@ def write_version(df: DataFrame, path: str, fmt: str = "parquet", **options) ->
     writer = df.write.mode("errorifexists").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)
-    writer.save(target)
+    writer.save(target, partitionBy=partition_by)
     rows = spark.read.format(fmt).options(**options).schema(df.schema).load(target).count()
     record = spark.createDataFrame([(version, rows, time.time_ns())], "version string, row_count long, committed_at long")
     record.coalesce(1).write.mode("append").json(os.path.join(path, _COMMITS))
