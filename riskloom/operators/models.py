@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import draws, tiers
 from riskloom.operators import metrics
 from riskloom.operators.ordered import running_totals
+from riskloom.operators.trees import feature_importance
 from riskloom.sources import schemas
 
 TREES, DEPTH, STEP, SEED = 100, 4, 0.1, 42
@@ -56,8 +58,7 @@ def train_test_split(features: DataFrame, test_fraction: float = 0.2, seed: int
     )
 
 
-def _pipeline(segment: str, trees: int = TREES) -> Pipeline:
-    feats = schemas.SEGMENT_FEATURES[segment]
+def _pipeline(feats: list[str], trees: int = TREES) -> Pipeline:
     filled = [f"_in_{f}" for f in feats]
     return Pipeline(stages=[
         Imputer(inputCols=feats, outputCols=filled, strategy="median"),
@@ -67,50 +68,76 @@ def _pipeline(segment: str, trees: int = TREES) -> Pipeline:
     ])
 
 
-def _model_input(features: DataFrame, segment: str) -> DataFrame:
-    feats = schemas.SEGMENT_FEATURES[segment]
-    return features.filter(F.col("borrower_type") == segment).select(
+def _model_input(features: DataFrame, feats: list[str]) -> DataFrame:
+    return features.select(
         "borrower_id", "borrower_type", *[F.col(f).cast("double").alias(f) for f in feats],
         F.col("is_default").cast("double").alias("label"),
     )
 
 
+def _split_rows(features: DataFrame, split: DataFrame, part: str) -> DataFrame:
+    return features.join(split.filter(F.col("split") == part).select("borrower_id"), "borrower_id")
+
+
+def train_model(train: DataFrame, feats: list[str], trees: int = TREES) -> PipelineModel:
+    """Fit one model on all given rows; missing features are filled with their medians."""
+    data = _model_input(train, feats).cache()
+    try:
+        return _pipeline(feats, trees).fit(data)
+    finally:
+        data.unpersist()
+
+
 def train_segment_models(features: DataFrame, split: DataFrame, trees: int = TREES) -> dict[str, PipelineModel]:
     """Fit one model per segment on its train rows; the two fits run concurrently."""
-    train = features.join(split.filter(F.col("split") == "train").select("borrower_id"), "borrower_id")
+    train = _split_rows(features, split, "train")
 
     def fit(segment):
-        data = _model_input(train, segment).cache()
-        try:
-            return segment, _pipeline(segment, trees).fit(data)
-        finally:
-            data.unpersist()
+        return segment, train_model(train.filter(F.col("borrower_type") == segment), schemas.SEGMENT_FEATURES[segment], trees)
 
     with ThreadPoolExecutor(max_workers=len(schemas.SEGMENTS)) as pool:
         return dict(pool.map(fit, schemas.SEGMENTS))
 
 
+def train_pooled_model(features: DataFrame, split: DataFrame, trees: int = TREES) -> PipelineModel:
+    """Fit one model on the train rows of all segments, with the longest segment's feature list."""
+    return train_model(_split_rows(features, split, "train"), _pooled_features(), trees)
+
+
+def _pooled_features() -> list[str]:
+    return max(schemas.SEGMENT_FEATURES.values(), key=len)
+
+
+def _probabilities(rows: DataFrame, model: PipelineModel, feats: list[str]) -> DataFrame:
+    return model.transform(_model_input(rows, feats)).select(
+        "borrower_id", "borrower_type", "label", vector_to_array("probability")[1].alias("risk_probability")
+    )
+
+
 def score_with_models(features: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
     """borrower_id, borrower_type, risk_probability and risk_category from each segment's model."""
-    parts = []
-    for segment, model in models.items():
-        scored = model.transform(_model_input(features, segment))
-        parts.append(scored.select(
-            "borrower_id", "borrower_type", "label",
-            vector_to_array("probability")[1].alias("risk_probability"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("risk_category", tiers.risk_category(F.col("risk_probability")))
-
-
-def evaluate(features: DataFrame, split: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    parts = [_probabilities(features.filter(F.col("borrower_type") == segment), model, schemas.SEGMENT_FEATURES[segment])
+             for segment, model in models.items()]
+    return reduce(DataFrame.unionByName, parts).withColumn("risk_category", tiers.risk_category(F.col("risk_probability")))
+
+
+def _pairs(scored: DataFrame) -> DataFrame:
+    return scored.select("borrower_id", "borrower_type", F.col("risk_probability").alias("score"),
+                         F.col("label").cast("int").alias("label"))
+
+
+def holdout_pairs(features: DataFrame, split: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """(borrower_id, borrower_type, score, label) of the test rows, each scored by its segment's model."""
+    return _pairs(score_with_models(_split_rows(features, split, "test"), models))
+
+
+def pooled_holdout_pairs(features: DataFrame, split: DataFrame, model: PipelineModel) -> DataFrame:
+    """The same test rows scored by the pooled model."""
+    return _pairs(_probabilities(_split_rows(features, split, "test"), model, _pooled_features()))
+
+
+def evaluate(pairs: DataFrame) -> DataFrame:
     """Per segment: test rows, AUC (ties half) and class-1 precision, recall, F1 and accuracy at 0.5."""
-    test = features.join(split.filter(F.col("split") == "test").select("borrower_id"), "borrower_id")
-    scored = score_with_models(test, models)
-    pairs = scored.select("borrower_id", "borrower_type", F.col("risk_probability").alias("score"),
-                          F.col("label").cast("int").alias("label"))
     auc = metrics.roc_auc(pairs).select("borrower_type", "auc")
     cells = metrics.confusion_counts(pairs)
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
@@ -131,6 +158,43 @@ def evaluate(features: DataFrame, split: DataFrame, models: dict[str, PipelineMo
     )
 
 
+def diagnose(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """ROC points, confusion cells and most important features of each segment's model, one row each."""
+    none = F.lit(None)
+    curve = metrics.roc_curve(pairs).select(
+        "borrower_type", F.lit("roc_curve").alias("diagnostic"), none.cast("string").alias("item"), "threshold",
+        F.col("fpr").alias("x"), F.col("tpr").alias("y"),
+    )
+    names = {"true_negative": "tn", "false_positive": "fp", "false_negative": "fn", "true_positive": "tp"}
+    cells = metrics.confusion_counts(pairs).select(
+        "borrower_type", F.lit("confusion_matrix").alias("diagnostic"),
+        F.inline(F.array(*[F.struct(F.lit(name).alias("item"), none.cast("double").alias("threshold"),
+                                    none.cast("double").alias("x"), F.col(c).cast("double").alias("y"))
+                           for name, c in names.items()])),
+    )
+    importance = feature_importance(nodes).select(
+        F.col("segment").alias("borrower_type"), F.lit("feature_importance").alias("diagnostic"),
+        F.col("feature").alias("item"), none.cast("double").alias("threshold"), F.col("rank").cast("double").alias("x"),
+        F.col("importance").alias("y"),
+    )
+    return curve.unionByName(cells).unionByName(importance)
+
+
+def compare_pooled(own: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Ranking and price level of each segment's test rows under its own and under the pooled model."""
+    def summary(pairs: DataFrame, prefix: str) -> DataFrame:
+        means = pairs.groupBy("borrower_type").agg(
+            F.count(F.lit(1)).alias("test_rows"), F.avg("label").alias("observed_default_rate"),
+            F.avg("score").alias(f"{prefix}_mean_probability"),
+        )
+        auc = metrics.roc_auc(pairs).select("borrower_type", F.col("auc").alias(f"{prefix}_auc"))
+        return means.join(auc, "borrower_type", "left")
+
+    both = summary(own, "segment").join(summary(pooled, "pooled").drop("test_rows", "observed_default_rate"), "borrower_type")
+    return both.select("borrower_type", "test_rows", "observed_default_rate", "segment_auc", "pooled_auc",
+                       "segment_mean_probability", "pooled_mean_probability")
+
+
 def fill_values(model: PipelineModel, segment: str) -> DataFrame:
     """segment, feature, fill: the medians that the fitted model puts in place of NULL."""
     medians = model.stages[0].surrogateDF.first().asDict()
@@ -142,7 +206,8 @@ def export_node_table(model: PipelineModel, segment: str, path: str) -> DataFram
     """Save the fitted ensemble and read it back as a node table like ``tree_nodes``.
 
     MLlib's classifier returns sigmoid(2 * sum(weight * tree)), so a leaf's log-odds value is
-    2 * tree weight * prediction; a split's threshold sends ``value <= threshold`` left.
+    2 * tree weight * prediction; a split's threshold sends ``value <= threshold`` left. MLlib's gain is a
+    mean over the node's rows; the exported one is their sum, so that splits of small nodes count less.
     """
     gbt = model.stages[-1]
     gbt.write().save(path)
@@ -165,5 +230,5 @@ def export_node_table(model: PipelineModel, segment: str, path: str) -> DataFram
         F.when(~is_leaf, n["rightChild"].cast("long")).alias("right_child"),
         F.when(is_leaf, F.lit(2.0) * F.col("weight") * n["prediction"]).alias("leaf_value"),
         n["rawCount"].cast("double").alias("cover"),
-        F.when(~is_leaf, n["gain"]).alias("gain"),
+        F.when(~is_leaf, n["gain"] * n["rawCount"]).alias("gain"),
     )

@@ -1,8 +1,8 @@
 """The whole credit batch as one restartable job.
 
 Stages run in order and each writes its output as a committed table under the run's folder,
-then appends a record of completion. A rerun of the same run name skips every recorded stage and
-reads its output back, so a stop at any point resumes at the first unfinished stage.
+then appends a record of completion. A rerun after a stop skips every recorded stage, reads its
+output back and resumes at the first unfinished one.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from riskloom.operators import ingest, models, trees
 from riskloom.plans.context import Lending
 from riskloom.plans.explanations import explanation_rows
-from riskloom.plans.models import train_and_save
+from riskloom.plans.models import load_trees, trained_models
 from riskloom.sources import store
-from riskloom.sources.schemas import SEGMENTS
 from riskloom.sources import warehouse as wh
 
 STAGES = ["clean_borrowers", "features", "models", "assessments", "explanations", "warehouse"]
@@ -39,14 +38,25 @@ class StageLog:
         store.write_version(df.coalesce(1), self.path)
 
 
-def run_credit_batch(spark: SparkSession, base_dir: str, run_name: str | None = None,
-                     trees_per_model: int = models.TREES) -> DataFrame:
+def _run_folder(w: Lending, trees_per_model: int) -> str:
+    """The folder of the latest run with these settings if it is unfinished, else that of a new run."""
+    index = w.workspace("batch_runs", str(trees_per_model))
+    if store.current_version(w.spark, index) is not None:
+        latest = w.workspace("batch", store.read_current(w.spark, index).collect()[0]["run"])
+        if len(StageLog(w.spark, latest).finished()) < len(STAGES):
+            return latest
+    run = store.new_version_id()
+    store.write_version(w.spark.createDataFrame([(run,)], "run string"), index)
+    return w.workspace("batch", run)
+
+
+def run_credit_batch(spark: SparkSession, base_dir: str, trees_per_model: int = models.TREES) -> DataFrame:
     """Ingest, features, per-segment training, scoring, explanations and warehouse load.
 
-    ``run_name`` identifies a run to resume; by default a new run starts.
+    A run that was stopped is resumed at its first unfinished stage; after a finished one a new run starts.
     """
     w = Lending(spark, base_dir)
-    root = w.workspace("batch", run_name or store.new_version_id())
+    root = _run_folder(w, trees_per_model)
     log = StageLog(spark, root)
     done = log.finished()
 
@@ -60,22 +70,19 @@ def run_credit_batch(spark: SparkSession, base_dir: str, run_name: str | None =
             checked.filter(F.col("reject_reason").isNull()).select(*ingest.SOURCE_COLUMNS, "updated_at"),
             out("clean_borrowers"))
         log.record("clean_borrowers", rows)
-    clean = store.read_current(spark, out("clean_borrowers"))
-    w.__dict__["clean"] = clean
+    w.use(clean=store.read_current(spark, out("clean_borrowers")))
 
     if "features" not in log.finished():
         _, rows = store.write_version(w.features, out("features"))
         log.record("features", rows)
     features = store.read_current(spark, out("features"))
-    w.__dict__["features"] = features
-    w.__dict__["stable_features"] = features
+    w.use(features=features, stable_features=features)
 
     if "models" not in log.finished():
-        _, run = train_and_save(w, trees_per_model)
-        store.write_version(spark.createDataFrame([(run,)], "run string"), out("models"))
+        folder = trained_models(w, trees_per_model).folder
+        store.write_version(spark.createDataFrame([(folder,)], "folder string"), out("models"))
         log.record("models", 2)
-    run = store.read_current(spark, out("models")).collect()[0]["run"]
-    ensembles = trees.fill_missing(trees.load_ensembles(_saved(spark, run, "nodes")), _saved(spark, run, "fills"))
+    ensembles = load_trees(spark, store.read_current(spark, out("models")).collect()[0]["folder"])
 
     if "assessments" not in log.finished():
         scored = trees.score(features, ensembles).drop("margin")
@@ -95,13 +102,3 @@ def run_credit_batch(spark: SparkSession, base_dir: str, run_name: str | None =
     done = log.finished()
     rows = [(stage, i + 1, done[stage]) for i, stage in enumerate(STAGES)]
     return spark.createDataFrame(rows, "stage string, stage_order int, rows_written long")
-
-
-def _saved(spark: SparkSession, run: str, table: str) -> DataFrame:
-    """A table that each segment's saved model has, over all segments."""
-    parts = [store.read_current(spark, os.path.join(run, segment.replace(" ", "_").lower(), table))
-             for segment in SEGMENTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

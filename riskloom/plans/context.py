@@ -23,6 +23,11 @@ class Lending:
         self.base_dir = base_dir
         self.raw = RawTables(spark, base_dir)
 
+    def use(self, **stages: DataFrame) -> "Lending":
+        """Take the named stages from tables already written instead of deriving them."""
+        self.__dict__.update(stages)
+        return self
+
     def workspace(self, *parts: str) -> str:
         return store.workspace(self.spark, self.base_dir, *parts)
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.operators import models
+from riskloom.operators import models, trees
 from riskloom.plans.context import Lending
 from riskloom.sources import schemas, store
 
@@ -22,48 +26,87 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.train_test_split(Lending(spark, base_dir).features)
 
 
-def train_and_save(w: Lending, trees: int = models.TREES) -> tuple[dict[str, PipelineModel], str]:
-    """Fit both segment models, save them and their node tables; returns the models and run folder."""
-    split = models.train_test_split(w.stable_features).checkpoint(eager=True)
-    fitted = models.train_segment_models(w.stable_features, split, trees)
-    run = w.workspace("models", store.new_version_id())
-    for segment, model in fitted.items():
-        slug = segment.replace(" ", "_").lower()
-        model.write().save(os.path.join(run, slug, "pipeline"))
-        nodes = models.export_node_table(model, segment, os.path.join(run, slug, "gbt"))
-        store.write_version(nodes, os.path.join(run, slug, "nodes"))
-        store.write_version(models.fill_values(model, segment), os.path.join(run, slug, "fills"))
-    store.write_version(spark_row(w.spark, run), w.workspace("models_index"))
-    return fitted, run
+@dataclass(frozen=True)
+class Trained:
+    """The segment models of one set of features, with the split they were trained on."""
+
+    features: DataFrame
+    split: DataFrame
+    models: dict[str, PipelineModel]
+    folder: str
+
+    def nodes(self) -> DataFrame:
+        """The models' trees as one node table."""
+        return saved_table(self.features.sparkSession, self.folder, "nodes")
+
+    def pairs(self) -> DataFrame:
+        """Scores and labels of the test rows, written once as several reports read them."""
+        return models.holdout_pairs(self.features, self.split, self.models).checkpoint()
+
+
+def _slug(segment: str) -> str:
+    return segment.replace(" ", "_").lower()
+
+
+def saved_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table that each segment's saved model has, over all segments."""
+    return reduce(DataFrame.unionByName, [store.read_current(spark, os.path.join(folder, _slug(s), table)) for s in schemas.SEGMENTS])
 
 
-def spark_row(spark: SparkSession, run: str) -> DataFrame:
-    return spark.createDataFrame([(run,)], "run string")
+def load_trees(spark: SparkSession, folder: str) -> dict:
+    """The saved models as tree ensembles that score like them, missing values included."""
+    return trees.fill_missing(trees.load_ensembles(saved_table(spark, folder, "nodes")), saved_table(spark, folder, "fills"))
 
 
-def saved_models(w: Lending) -> dict[str, PipelineModel] | None:
-    """The most recently saved segment models of this folder, if any."""
-    index = w.workspace("models_index")
-    if store.current_version(w.spark, index) is None:
-        return None
-    run = store.read_current(w.spark, index).collect()[0]["run"]
-    return {seg: PipelineModel.load(os.path.join(run, seg.replace(" ", "_").lower(), "pipeline"))
-            for seg in schemas.SEGMENTS}
+def _training_key(features: DataFrame, n_trees: int) -> str:
+    """Names the content of the features, whatever their order, and the training settings."""
+    row = features.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*features.columns).cast("decimal(38,0)"))).collect()[0]
+    settings = (*row, n_trees, models.DEPTH, models.STEP, models.SEED)
+    return hashlib.sha1(repr(settings).encode()).hexdigest()[:16]
 
 
-def evaluate_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def trained_models(w: Lending, n_trees: int = models.TREES) -> Trained:
+    """Train and save both segment models, or load those already trained on equal rows with equal settings."""
+    features = w.stable_features
+    split = models.train_test_split(features).checkpoint()
+    index = w.workspace("models", _training_key(features, n_trees))
+    if store.current_version(w.spark, index) is not None:
+        folder = store.read_current(w.spark, index).collect()[0]["folder"]
+        fitted = {s: PipelineModel.load(os.path.join(folder, _slug(s), "pipeline")) for s in schemas.SEGMENTS}
+        return Trained(features, split, fitted, folder)
+    fitted = models.train_segment_models(features, split, n_trees)
+    folder = os.path.join(index, store.new_version_id())
+    for segment, model in fitted.items():
+        target = os.path.join(folder, _slug(segment))
+        model.write().save(os.path.join(target, "pipeline"))
+        store.write_version(models.export_node_table(model, segment, os.path.join(target, "gbt")), os.path.join(target, "nodes"))
+        store.write_version(models.fill_values(model, segment), os.path.join(target, "fills"))
+    store.write_version(w.spark.createDataFrame([(folder,)], "folder string"), index)
+    return Trained(features, split, fitted, folder)
+
+
+def evaluate_segment_models(spark: SparkSession, base_dir: str, n_trees: int = models.TREES) -> DataFrame:
     """Train one model per segment on the train split and report holdout quality."""
-    w = Lending(spark, base_dir)
-    fitted, _ = train_and_save(w)
-    return models.evaluate(w.stable_features, models.train_test_split(w.stable_features), fitted)
+    return models.evaluate(trained_models(Lending(spark, base_dir), n_trees).pairs())
+
+
+def diagnose_trained_models(spark: SparkSession, base_dir: str, n_trees: int = models.TREES) -> DataFrame:
+    """Holdout ROC curve, confusion matrix and most important features of each segment's trained model."""
+    trained = trained_models(Lending(spark, base_dir), n_trees)
+    return models.diagnose(trained.pairs(), trained.nodes())
+
+
+def compare_pooled_model(spark: SparkSession, base_dir: str, n_trees: int = models.TREES) -> DataFrame:
+    """Whether one model for all borrowers ranks or prices a segment worse than the segment's own model."""
+    trained = trained_models(Lending(spark, base_dir), n_trees)
+    pooled = models.train_pooled_model(trained.features, trained.split, n_trees)
+    return models.compare_pooled(trained.pairs(), models.pooled_holdout_pairs(trained.features, trained.split, pooled).checkpoint())
 
 
-def score_with_trained_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_with_trained_models(spark: SparkSession, base_dir: str, n_trees: int = models.TREES) -> DataFrame:
     """Score every clean borrower with its segment's trained model; writes the assessment table."""
     w = Lending(spark, base_dir)
-    fitted = saved_models(w) or train_and_save(w)[0]
-    scored = models.score_with_models(w.features, fitted).drop("label")
-    assessments = w.features.join(scored.select("borrower_id", "risk_probability", "risk_category"), "borrower_id")
+    trained = trained_models(w, n_trees)
     path = w.workspace("trained_assessments")
-    store.write_version(assessments, path)
+    store.write_version(trees.score(trained.features, load_trees(spark, trained.folder)).drop("margin"), path)
     return store.read_current(spark, path).select("borrower_id", "borrower_type", "risk_probability", "risk_category")
