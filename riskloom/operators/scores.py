@@ -85,3 +85,54 @@ def approval_policy_summary(decisions: DataFrame) -> DataFrame:
     return decisions.groupBy("risk_category").agg(
         F.count(F.lit(1)).alias("borrower_count"), count_when(F.col("approved")).alias("approved_count")
     )
+
+
+def scores_at_decision(applications: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every application with the score in force when it was submitted; NULLs when there was none.
+
+    A score is in force from its ``scored_at`` until the borrower's next one, so each application meets at
+    most one. The applications are the left side of the join, which adaptive execution splits when one
+    borrower holds many of them.
+    """
+    issued = latest_per_key(scores, ["borrower_id", "scored_at"], desc_nulls_last(F.col("risk_probability")))
+    order = Window.partitionBy("borrower_id").orderBy("scored_at")
+    periods = issued.select(
+        F.col("borrower_id").alias("_borrower"), "scored_at", F.lead("scored_at").over(order).alias("_until"),
+        "model_version", "risk_probability", tiers.risk_category(F.col("risk_probability")).alias("risk_category"),
+    )
+    in_force = (
+        (F.col("borrower_id") == F.col("_borrower")) & (F.col("scored_at") <= F.col("submitted_at"))
+        & (F.col("_until").isNull() | (F.col("submitted_at") < F.col("_until")))
+    )
+    return applications.join(periods, in_force, "left").select(
+        "application_id", "borrower_id", "loan_status", "submitted_at", "scored_at", "model_version",
+        "risk_probability", "risk_category",
+    )
+
+
+def score_drift_by_segment(scores: DataFrame, profiles: DataFrame, bins: int = 10, least: float = 0.0001) -> DataFrame:
+    """Population stability index of each segment's scores against the calendar month before.
+
+    Shares below ``least`` count as ``least``. The scores are reduced to one row of bin counts per segment
+    and month before months are compared.
+    """
+    p = F.col("risk_probability")
+    issued = scores.distinct().filter(p.isNotNull() & ~F.isnan(p)).join(
+        profiles.select("borrower_id", "borrower_type"), "borrower_id"
+    )
+    bin_of = F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1))
+    months = issued.groupBy("borrower_type", F.trunc("assessment_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("score_count"), F.array(*[count_when(bin_of == b) for b in range(bins)]).alias("counts")
+    )
+    shares = F.transform("counts", lambda n: F.greatest(n / F.col("score_count"), F.lit(least)))
+    months = months.select("borrower_type", "month", "score_count", shares.alias("shares"))
+    before = months.select(
+        "borrower_type", F.add_months("month", 1).alias("month"), F.col("score_count").alias("previous_score_count"),
+        F.col("shares").alias("previous_shares"),
+    )
+    terms = F.zip_with("shares", "previous_shares", lambda now, then: (now - then) * F.ln(now / then))
+    return months.join(before, ["borrower_type", "month"], "left").select(
+        "borrower_type", "month", "score_count",
+        F.coalesce("previous_score_count", F.lit(0)).alias("previous_score_count"),
+        F.aggregate(terms, F.lit(0.0), lambda total, x: total + x).alias("psi"),
+    )

@@ -7,10 +7,13 @@ so a single hash partitioning on borrower_id serves a whole query.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import text, tiers
+from riskloom.functions.numeric import count_when
 from riskloom.operators.latest import asc_nulls_last, desc_nulls_last, latest_per_key
 
 PROFILE_COLUMNS = ["borrower_id", "borrower_type", "age", "location", "employment_type", "is_gig_worker"]
@@ -107,3 +110,25 @@ def loan_applications(applications: DataFrame) -> DataFrame:
         "approved_loan_amount",
         text.loan_status(F.col("loan_status")).alias("loan_status"),
     )
+
+
+def reference_check(tables: dict[str, DataFrame], profiles: DataFrame) -> DataFrame:
+    """Per table: rows, rows whose borrower has no profile, their borrowers, and profiles without any row.
+
+    All tables are counted per borrower in one aggregate, which combines a frequent borrower's rows before
+    they are shuffled; no table is joined.
+    """
+    marked = [df.select("borrower_id", F.lit(name).alias("_table")) for name, df in [("", profiles), *tables.items()]]
+    counts = reduce(DataFrame.unionByName, marked).groupBy("borrower_id").agg(
+        count_when(F.col("_table") == "").alias("_profiles"),
+        *[count_when(F.col("_table") == name).alias(name) for name in tables],
+    )
+    known = (F.col("_profiles") > 0) & F.col("borrower_id").isNotNull()
+    totals = counts.agg(*[F.struct(
+        F.lit(name).alias("table_name"),
+        F.coalesce(F.sum(name), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(~known, F.col(name))), F.lit(0)).alias("orphan_rows"),
+        count_when(~known & (F.col(name) > 0) & F.col("borrower_id").isNotNull()).alias("orphan_borrowers"),
+        count_when(known & (F.col(name) == 0)).alias("uncovered_profiles"),
+    ).alias(name) for name in tables])
+    return totals.select(F.inline(F.array(*tables)))

@@ -625,3 +625,69 @@ judged AS (
 SELECT (submitted_at AT TIME ZONE 'UTC')::DATE AS day, {_status_sql("loan_status")} AS loan_status,
   count(*) FILTER (WHERE NOT late)::BIGINT AS on_time_count, count(*) FILTER (WHERE late)::BIGINT AS late_count
 FROM judged GROUP BY 1, 2"""
+
+SCORES_AT_DECISION = f"""
+SELECT a.application_id, a.borrower_id, {_status_sql("a.loan_status")} AS loan_status, a.submitted_at, s.scored_at,
+  s.model_version, s.risk_probability,
+  CASE WHEN s.scored_at IS NOT NULL THEN {tier_sql("s.risk_probability")} END AS risk_category
+FROM (SELECT DISTINCT ON (application_id) * FROM applications) a
+ASOF LEFT JOIN (SELECT DISTINCT * FROM risk_scores) s ON a.borrower_id = s.borrower_id AND a.submitted_at >= s.scored_at"""
+
+SCORE_DRIFT_BY_SEGMENT = _with(*_BASE) + """,
+issued AS (
+  SELECT borrower_type, date_trunc('month', assessment_date)::DATE AS month,
+    least(floor(risk_probability * 10), 9)::INT AS bin
+  FROM (SELECT DISTINCT * FROM risk_scores) JOIN P USING (borrower_id)
+  WHERE risk_probability IS NOT NULL AND NOT isnan(risk_probability)
+),
+months AS (SELECT borrower_type, month, count(*)::BIGINT AS n FROM issued GROUP BY ALL),
+shares AS (
+  SELECT m.borrower_type, m.month, n, b.bin, greatest(count(i.bin) / n, 0.0001) AS share
+  FROM months m CROSS JOIN (SELECT unnest(range(10)) AS bin) b
+  LEFT JOIN issued i ON i.borrower_type = m.borrower_type AND i.month = m.month AND i.bin = b.bin
+  GROUP BY m.borrower_type, m.month, n, b.bin
+)
+SELECT s.borrower_type, s.month, s.n AS score_count, coalesce(max(q.n), 0) AS previous_score_count,
+  sum((s.share - q.share) * ln(s.share / q.share)) AS psi
+FROM shares s LEFT JOIN shares q
+  ON q.borrower_type = s.borrower_type AND q.bin = s.bin AND q.month + INTERVAL 1 MONTH = s.month
+GROUP BY s.borrower_type, s.month, s.n"""
+
+_REFERRING = {"dim_alternative_data": "AD", "dim_traditional_data": "TD", "dim_risk_assessment": "R",
+              "dim_loan_performance": "L", "fact_loan_applications": "A"}
+WAREHOUSE_REFERENCE_CHECK = _with(*_BASE_F) + "\n" + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count, "
+    f"count(*) FILTER (WHERE P.borrower_id IS NULL)::BIGINT AS orphan_rows, "
+    f"count(DISTINCT t.borrower_id) FILTER (WHERE P.borrower_id IS NULL)::BIGINT AS orphan_borrowers, "
+    f"(SELECT count(*) FROM P WHERE borrower_id NOT IN (SELECT borrower_id FROM {t} WHERE borrower_id IS NOT NULL))::BIGINT "
+    f"AS uncovered_profiles FROM {t} t LEFT JOIN P USING (borrower_id)"
+    for name, t in _REFERRING.items()
+)
+
+_SIGNAL_ROWS = " UNION ALL ".join(
+    f"SELECT borrower_type, '{f}' AS feature, {i} AS position, {f}::DOUBLE AS x, L.is_default::DOUBLE AS y "
+    f"FROM features JOIN L USING (borrower_id) WHERE borrower_type = '{segment}'"
+    for segment, listed in schemas.SEGMENT_FEATURES.items() for i, f in enumerate(listed)
+)
+SIGNAL_DEFAULT_CORRELATION = _with(*_BASE_F, f"signal_rows AS ({_SIGNAL_ROWS})") + """,
+found AS (
+  SELECT borrower_type, feature, position, count(x)::BIGINT AS pair_count,
+    CASE WHEN min(x) < max(x) AND min(y) FILTER (WHERE x IS NOT NULL) < max(y) FILTER (WHERE x IS NOT NULL)
+      THEN corr(y, x) END AS correlation
+  FROM signal_rows GROUP BY ALL
+)
+SELECT borrower_type, feature, pair_count, correlation, row_number() OVER (
+    PARTITION BY borrower_type ORDER BY round(abs(correlation), 12) DESC NULLS LAST, position)::INT AS rank
+FROM found"""
+
+_PANEL_SQL = {
+    "portfolio_kpis": PORTFOLIO_KPIS, "borrower_distribution": BORROWER_DISTRIBUTION,
+    "default_rate_by_type_filtered": DEFAULT_RATE_BY_TYPE_FILTERED, "default_rate_matrix": DEFAULT_RATE_MATRIX,
+    "approval_rate_by_employment": APPROVAL_RATE_BY_EMPLOYMENT, "top_approved_thin_files": TOP_APPROVED_THIN_FILES,
+    "early_defaults_filtered": EARLY_DEFAULTS_FILTERED,
+}
+REFRESH_DASHBOARD = " UNION ALL ".join(
+    f"SELECT s.selection_id, '{name}' AS panel, count(p.selection_id)::BIGINT AS row_count "
+    f"FROM (SELECT DISTINCT selection_id FROM filter_selections) s LEFT JOIN ({sql}) p USING (selection_id) GROUP BY 1"
+    for name, sql in _PANEL_SQL.items()
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import metrics, scores
+from riskloom.operators import applications, metrics, scores
 from riskloom.plans.context import Lending
 from riskloom.sources import store
 
@@ -85,3 +85,14 @@ def approval_policy_simulation(spark: SparkSession, base_dir: str, seed: int = 4
     store.write_version(scores.simulate_approvals(w.risk, seed), path)
     return scores.approval_policy_summary(store.read_current(spark, path))
 
+
+def scores_at_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every application with the score in force when it was submitted, to judge decisions without hindsight."""
+    w = Lending(spark, base_dir)
+    return scores.scores_at_decision(applications.distinct_applications(w.raw.applications), w.raw.risk_scores)
+
+
+def score_drift_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly population stability index of the issued scores per segment."""
+    w = Lending(spark, base_dir)
+    return scores.score_drift_by_segment(w.raw.risk_scores, w.profiles)

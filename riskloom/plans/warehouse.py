@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators import warehouse
 from riskloom.plans.context import Lending
 from riskloom.sources import store
 from riskloom.sources import warehouse as wh
@@ -62,3 +63,9 @@ def load_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = wh.write_warehouse(lending.star_schema(), root)
     rows = [(name, counts[name]) for name in wh.WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count long")
+
+
+def warehouse_reference_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of each warehouse table that point to no borrower profile, and profiles that it doesn't cover."""
+    tables = Lending(spark, base_dir).star_schema()
+    return warehouse.reference_check(tables, tables.pop("dim_borrower_profiles"))

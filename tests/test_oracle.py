@@ -22,6 +22,8 @@ JOBS = [
     ("portfolio", "portfolio_kpis"), ("portfolio", "borrower_distribution"), ("portfolio", "default_rate_matrix"),
     ("portfolio", "approval_rate_by_employment"), ("portfolio", "top_approved_thin_files"),
     ("portfolio", "early_defaults_filtered"), ("portfolio", "filter_options"),
+    ("scores", "scores_at_decision"), ("scores", "score_drift_by_segment"), ("warehouse", "warehouse_reference_check"),
+    ("borrowers", "signal_default_correlation"), ("portfolio", "refresh_dashboard"),
     ("streams", "stream_applications_ingest"), ("streams", "stream_daily_application_counts"),
     ("streams", "stream_risk_score_upserts"), ("streams", "stream_outcome_upserts"),
 ]
