@@ -28,10 +28,18 @@ class LanguageModel:
 
 
 def training_sample(df: DataFrame, language: str, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` documents of each language, by a hash of their key."""
-    order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
-    ids = df.select(key, language).where(F.col(language).isNotNull()).withColumn("_row", F.row_number().over(order))
-    return df.join(F.broadcast(ids.where(F.col("_row") <= rows).select(key)), key, "left_semi")
+    """At most ``rows`` documents of each language, those whose keys have the smallest hashes.
+
+    Only hashes below a bound that each language's count sets, about four times ``rows`` of them, are
+    ranked, so the task that ranks a language doesn't grow with the corpus.
+    """
+    ids = df.select(key, language, F.xxhash64(key).alias("_hash")).where(F.col(language).isNotNull())
+    sizes = ids.groupBy(language).agg(F.count(F.lit(1)).alias("_size"))
+    position = F.col("_hash") / F.lit(2.0**64) + 0.5
+    low = ids.join(F.broadcast(sizes), language).where(position <= F.lit(4.0 * rows) / F.col("_size"))
+    order = Window.partitionBy(language).orderBy("_hash", key)
+    chosen = low.withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= rows)
+    return df.join(F.broadcast(chosen.select(key)), key, "left_semi")
 
 
 def _log_frequencies(counts: pd.DataFrame, languages: tuple[str, ...]) -> dict[str, np.ndarray]:
