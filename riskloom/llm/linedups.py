@@ -10,8 +10,11 @@ from riskloom.llm.storage import stored
 
 #: Bytes in a shingle. Shorter lines are compared as a whole.
 SHINGLE = 10
-#: Bands of a line and minhashes in each; at a similarity of 0.8, 99 % of pairs share a band.
-BANDS, ROWS = 7, 3
+#: Parts of a line's sketch and minhashes in each. Every two parts make a band, so a band has six minhashes
+#: and lines rarely share one by chance; at a similarity of 0.8, 99 % of pairs share a band.
+PARTS, ROWS = 10, 3
+#: Of the two bits kept of each minhash, similar lines share at least so many pairs, and most others fewer.
+ALIKE = 18
 
 
 def _lines(df: DataFrame) -> DataFrame:
@@ -20,8 +23,8 @@ def _lines(df: DataFrame) -> DataFrame:
     return split.where(F.trim("text") != "").withColumn("line", F.xxhash64("text"))
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """(line, bands) of every distinct line: one key per band.
+def _sketches(lines: DataFrame) -> DataFrame:
+    """(line, parts, bits) of every distinct line: a hash of each part, and two bits of each minhash.
 
     The shingles are exploded and reduced again by a partial aggregate within the same stage, which
     keeps them in generated code.
@@ -29,10 +32,16 @@ def _bands(lines: DataFrame) -> DataFrame:
     data = lines.select("line", F.col("text").cast("binary").alias("data"))
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length("data") - SHINGLE + 1, F.lit(1)))
     hashes = data.select("line", "data", F.explode(starts).alias("at")).select("line", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h"))
-    turns = [k * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for k in range(1, BANDS * ROWS + 1)]
-    least = hashes.groupBy("line").agg(*(F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(turn)), 32).cast("int")).alias(f"m{k}") for k, turn in enumerate(turns)))
-    keys = (F.xxhash64(F.lit(b), *(f"m{b * ROWS + k}" for k in range(ROWS))) for b in range(BANDS))
-    return least.select("line", F.array(*keys).alias("bands"))
+    turns = [k * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for k in range(1, PARTS * ROWS + 1)]
+    least = hashes.groupBy("line").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(turn))).alias(f"m{k}") for k, turn in enumerate(turns)))
+    parts = (F.xxhash64(F.lit(p), *(f"m{p * ROWS + k}" for k in range(ROWS))) for p in range(PARTS))
+    bits = " | ".join(f"shiftleft(m{k} & 3L, {2 * k})" for k in range(PARTS * ROWS))
+    return least.select("line", F.array(*parts).alias("parts"), F.expr(bits).alias("bits"))
+
+
+def _alike(a: str, b: str) -> Column:
+    """Whether two lines may be similar, by the bits of their minhashes."""
+    return F.expr(f"bit_count(((({a} ^ {b}) | shiftrightunsigned({a} ^ {b}, 1)) & {0x5555555555555555 >> (64 - 2 * PARTS * ROWS)}L)) <= {PARTS * ROWS - ALIKE}")
 
 
 def _shingles(text: str) -> Column:
@@ -55,23 +64,61 @@ def _perhaps_in(df: DataFrame, wanted: DataFrame, column: str, bits: int = 22) -
     return found.where(F.col("_bits").bitwiseAND(bit) != 0).select(df.columns)
 
 
-def similar_lines(lines: DataFrame, least: float) -> DataFrame:
-    """(a, b) hashes of different lines with a shingle similarity of ``least`` or more.
+def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(line, text), once for each wanted line."""
+    return stored(_perhaps_in(lines.select("line", "text"), wanted, "line").join(wanted, "line").groupBy("line").agg(F.first("text").alias("text")))
 
-    Within a band's bucket, every line is compared with the bucket's first one, so a bucket of any size
-    gives one candidate per line.
-    """
-    banded = stored(_bands(lines)).select("line", F.explode("bands").alias("band"))
-    leaders = stored(banded.groupBy("band").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("b < last").drop("last"))
-    pairs = stored(_perhaps_in(banded, leaders, "band").join(leaders, "band").where("line <> b").select(F.col("line").alias("a"), "b").distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = _perhaps_in(lines.select("line", "text"), wanted, "line").join(wanted, "line").groupBy("line").agg(F.first("text").alias("text"))
-    texts = stored(texts)
+
+def _confirmed(lines: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs (a, b) whose whole shingle sets have a similarity of ``least`` or more."""
+    texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
     for side in "ab":
         pairs = pairs.join(texts.withColumnsRenamed({"line": side, "text": f"text_{side}"}), side)
     sets = pairs.select("a", "b", _shingles("text_a").alias("s_a"), _shingles("text_b").alias("s_b"))
     counts = sets.select("a", "b", F.size("s_a").alias("n_a"), F.size("s_b").alias("n_b"), F.size(F.array_intersect("s_a", "s_b")).alias("common"))
-    return counts.where(F.col("common") >= least * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+    return stored(counts.where(F.col("common") >= least * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"))
+
+
+def _rare_pairs(lines: DataFrame, members: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of ``members`` (line, bits) that share one of their rarest shingles and aren't joined by links.
+
+    With all shingles in one order, similar lines share one among the first of each, as many as may
+    differ and one more. Rare ones come first: in lines made from a template, those of the fields, which
+    few lines share. The order needs no exact counts, so they are kept for a fixed number of cells.
+    """
+    marks = _texts(lines, members.select("line")).select("line", F.explode(_shingles("text")).alias("h")).withColumn("cell", F.pmod("h", F.lit(1 << 18)))
+    counts = marks.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    ranked = marks.join(F.broadcast(counts), "cell").groupBy("line").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("all"))
+    first = F.slice("all", F.lit(1), (F.size("all") - F.floor(F.size("all") * F.lit(least)) + 1).cast("int"))
+    grouped = members.join(components(links).withColumnRenamed("id", "line"), "line", "left").select("line", "bits", F.coalesce("component", "line").alias("group"))
+    keyed = stored(ranked.select("line", F.explode(first["h"]).alias("h")).join(grouped, "line"))
+    # Lines of one group need no comparison, so those of a large group are only met by the lines outside it.
+    main = keyed.groupBy("h").agg(F.min(F.struct("line", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    others = keyed.join(main, "h").where("group <> main").select("h", *(F.col(c).alias(f"{c}_a") for c in ("line", "bits", "group")))
+    met = others.join(keyed, "h").where((F.col("group") != F.col("group_a")) & _alike("bits", "bits_a"))
+    return stored(met.select(F.least("line", "line_a").alias("a"), F.greatest("line", "line_a").alias("b")).distinct())
+
+
+def similar_lines(lines: DataFrame, least: float) -> DataFrame:
+    """(a, b) hashes of different lines with a shingle similarity of ``least`` or more; they join all such lines.
+
+    Within a band's bucket, every line is compared with the bucket's first one. Where all are similar to
+    it, the bucket is settled, whatever its size. The lines of the other buckets are compared with those
+    that share a rare shingle.
+    """
+    sketches = stored(_sketches(lines))
+    bands = F.array(*(F.xxhash64(F.col("parts")[i], F.col("parts")[j], F.lit(i * PARTS + j)) for j in range(PARTS) for i in range(j)))
+    banded = sketches.select("line", "bits", F.explode(bands).alias("band")).withColumn("short", F.shiftright("band", 32).cast("int"))
+    again = stored(banded.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short"))
+    banded = stored(_perhaps_in(banded, again, "short", 24).drop("short"))
+    leaders = banded.groupBy("band").agg(F.min(F.struct("line", "bits")).alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = stored(banded.join(leaders.select("band", F.col("lead.line").alias("b"), F.col("lead.bits").alias("bits_b"), "n"), "band").withColumnRenamed("line", "a"))
+    links = _confirmed(lines, stored(met.where((F.col("a") != F.col("b")) & _alike("bits", "bits_b")).select("a", "b").distinct()), least)
+    unsettled = met.where("n > 2 and a <> b").join(links, ["a", "b"], "left_anti").select("band").distinct()
+    members = stored(met.join(unsettled, "band", "left_semi").select(F.col("a").alias("line"), "bits").distinct())
+    if members.isEmpty():
+        return links
+    return links.unionByName(_confirmed(lines, _rare_pairs(lines, members, links, least), least))
 
 
 def drop_repeated_lines(df: DataFrame, key: str, text: str = "text", least: float = 0.8) -> DataFrame:

@@ -135,6 +135,27 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert found == {0: rows[0][1], 1: "intro\n\nunique b", 2: "", 3: None, 4: "", 5: rows[5][1]}
 
 
+def shingles(line):
+    data = line.encode()
+    return {data[k : k + linedups.SHINGLE] for k in range(max(1, len(data) - linedups.SHINGLE + 1))}
+
+
+def test_similar_lines_of_a_template_are_joined(spark):
+    """Most lines of the family differ too much, so a few comparisons with one line don't find the similar ones."""
+    draw = random.Random(8)
+    template, lines = prose(32), []
+    for _ in range(300):
+        field = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=24))
+        lines += [f"{template} {field}", f"{template} {field[:-2]}{draw.randrange(10, 100)}"]
+    sets = [shingles(line) for line in lines]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.85 * len(sets[a] | sets[b])]
+    assert 290 < len(links) < 1000
+    lead = roots(range(len(lines)), links)
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in linedups.drop_repeated_lines(rows, "doc_id", least=0.85).where("n_removed = 0").collect()}
+    assert kept == {k for k in lead if lead[k] == k}
+
+
 def test_packing(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rules = Tokenizer.from_file(path)
