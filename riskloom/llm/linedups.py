@@ -9,7 +9,7 @@ from riskloom.llm.components import components
 from riskloom.llm.storage import stored
 
 #: Bytes in a shingle. Shorter lines are compared as a whole.
-SHINGLE = 10
+SHINGLE = 5
 #: Parts of a line's sketch and minhashes in each. Every two parts make a band, so a band has six minhashes
 #: and lines rarely share one by chance; at a similarity of 0.8, 99 % of pairs share a band.
 PARTS, ROWS = 10, 3
@@ -33,7 +33,7 @@ def _sketches(lines: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length("data") - SHINGLE + 1, F.lit(1)))
     hashes = data.select("line", "data", F.explode(starts).alias("at")).select("line", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h"))
     turns = [k * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for k in range(1, PARTS * ROWS + 1)]
-    least = hashes.groupBy("line").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(turn))).alias(f"m{k}") for k, turn in enumerate(turns)))
+    least = hashes.groupBy("line").agg(*(F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(turn)), 32).cast("int")).alias(f"m{k}") for k, turn in enumerate(turns)))
     parts = (F.xxhash64(F.lit(p), *(f"m{p * ROWS + k}" for k in range(ROWS))) for p in range(PARTS))
     bits = " | ".join(f"shiftleft(m{k} & 3L, {2 * k})" for k in range(PARTS * ROWS))
     return least.select("line", F.array(*parts).alias("parts"), F.expr(bits).alias("bits"))
@@ -110,7 +110,9 @@ def similar_lines(lines: DataFrame, least: float) -> DataFrame:
     bands = F.array(*(F.xxhash64(F.col("parts")[i], F.col("parts")[j], F.lit(i * PARTS + j)) for j in range(PARTS) for i in range(j)))
     banded = sketches.select("line", "bits", F.explode(bands).alias("band")).withColumn("short", F.shiftright("band", 32).cast("int"))
     again = stored(banded.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short"))
-    banded = stored(_perhaps_in(banded, again, "short", 24).drop("short"))
+    # Twice, by different bits, because one map of this size lets many others through.
+    banded = _perhaps_in(banded, again, "short", 24).withColumn("high", F.shiftright("short", 8))
+    banded = stored(_perhaps_in(banded, again.select(F.shiftright("short", 8).alias("high")), "high", 24).select("line", "bits", "band"))
     leaders = banded.groupBy("band").agg(F.min(F.struct("line", "bits")).alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = stored(banded.join(leaders.select("band", F.col("lead.line").alias("b"), F.col("lead.bits").alias("bits_b"), "n"), "band").withColumnRenamed("line", "a"))
     links = _confirmed(lines, stored(met.where((F.col("a") != F.col("b")) & _alike("bits", "bits_b")).select("a", "b").distinct()), least)

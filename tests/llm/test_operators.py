@@ -156,6 +156,17 @@ def test_similar_lines_of_a_template_are_joined(spark):
     assert kept == {k for k in lead if lead[k] == k}
 
 
+def test_short_lines_that_differ_in_a_letter_or_a_word(spark):
+    pairs = []
+    for size, changed in ((50, 1), (73, 1), (100, 1), (130, 1), (90, 5), (110, 5), (130, 5)):
+        line = prose(40)[: size - 1] + "."
+        at = size // 2
+        pairs.append((line, line[:at] + "#" * changed + line[at + changed :]))
+    rows = [(k, line) for k, line in enumerate(line for pair in pairs for line in pair)]
+    found = linedups.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id")
+    assert {r["doc_id"]: r["n_removed"] for r in found.collect()} == {k: k % 2 for k, _ in rows}
+
+
 def test_packing(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rules = Tokenizer.from_file(path)
