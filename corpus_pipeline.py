@@ -10,8 +10,14 @@ from riskloom.llm.storage import stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, the only ones whose language can't be told."""
-    found = language.identify(docs, language.fit_languages(docs))
+    """Drop documents without a letter, the only ones whose language can't be told.
+
+    Where no document has a known language, none can be learned, and the letters alone decide.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from riskloom.llm import bpe, language, linedups, neardups, neighbours, packing, passages, quality, sharding, vectordups
 from riskloom.llm.components import components
 
@@ -216,6 +217,12 @@ def test_language_and_quality_on_held_out_documents(spark, data_dir):
     assert ((scored["score"] >= 0.5) == scored["quality"]).mean() > 0.95
 
 
+def test_documents_without_known_languages_stay(spark, docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_identified(spark, unlabelled, "").collect()}
+    assert kept == {k for k, text in enumerate(texts) if any(map(str.isalpha, text or ""))}
+
+
 def test_texts_without_letters_have_no_language(docs):
     model = language.fit_languages(docs.withColumn("lang", F.lit("xx")))
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, model).collect()}
