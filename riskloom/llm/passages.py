@@ -24,6 +24,8 @@ ANCHOR = 24
 #: Documents whose runs share a bucket, about.
 PER_BUCKET = 2000
 FILTER_BITS = 26
+#: Different runs with one anchor, beyond which their strings are dealt one by one.
+COPIES = 5000
 U = np.uint64
 
 
@@ -132,7 +134,8 @@ SPANS = "id long, first long, last long"
 
 
 def _sorted_runs(rows: DataFrame, anchors: np.ndarray, buckets: int) -> DataFrame:
-    """Runs with a repeated anchor: spans that repeat as a whole, and keys of the first ones still to be judged."""
+    """Runs with a repeated anchor: spans that repeat as a whole, keys of the first ones still to be judged, and
+    anchors that more than COPIES of these have."""
     shared = rows.sparkSession.sparkContext.broadcast(anchors)
     names = {"anchor": U, "whole": U, "id": np.int64, "place": np.int32, "count": np.uint8}
 
@@ -149,19 +152,19 @@ def _sorted_runs(rows: DataFrame, anchors: np.ndarray, buckets: int) -> DataFram
         runs = {name: _unpacked(table, name, kind) for name, kind in names.items()}
         again = _earlier(runs["anchor"], runs["whole"], id=runs["id"], place=runs["place"])
         fresh = np.flatnonzero(~again)
-        _, which, times = np.unique(runs["anchor"][fresh], return_inverse=True, return_counts=True)
+        anchors, which, times = np.unique(runs["anchor"][fresh], return_inverse=True, return_counts=True)
+        common = pa.array(anchors[times > COPIES].view(np.int64))
         fresh = fresh[times[which] > 1]
         place = runs["place"].astype(np.int64)
         open_ = {"id": runs["id"][fresh], "place": place[fresh]}
-        none = pa.nulls(len(fresh), pa.int64())
         spans = [pa.array(v) for v in (runs["id"][again], place[again], place[again] + runs["count"][again] - 1 + WIDTH)]
-        return pa.table(
-            {"id": pa.chunked_array([spans[0], none]), "first": pa.chunked_array([spans[1], none]), "last": pa.chunked_array([spans[2], none]),
-             "run": pa.chunked_array([pa.nulls(len(spans[0]), pa.int64()), pa.array(_run_key(open_))])}
-        )
+        parts = {"id": spans[0], "first": spans[1], "last": spans[2], "run": pa.array(_run_key(open_)), "common": common}
+        sizes = {"id": len(spans[0]), "run": len(fresh), "common": len(common)}
+        belongs = {"first": "id", "last": "id"}
+        return pa.table({name: pa.chunked_array([part if belongs.get(name, name) == k else pa.nulls(n, pa.int64()) for k, n in sizes.items()]) for name, part in parts.items()})
 
     packed = "bucket long, anchor binary, whole binary, id binary, place binary, count binary"
-    return rows.mapInArrow(find, packed).groupBy("bucket").applyInArrow(judge, f"{SPANS}, run long")
+    return rows.mapInArrow(find, packed).groupBy("bucket").applyInArrow(judge, f"{SPANS}, run long, common long")
 
 
 def _lead(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -169,20 +172,55 @@ def _lead(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
     return raw[at[:, None] + np.arange(8)].copy().view(">u8").ravel().astype(U)
 
 
-def _sorted_suffixes(rows: DataFrame, open_runs: np.ndarray, buckets: int) -> DataFrame:
-    """Spans of the strings in the open runs that also start earlier.
+def _common_strings(rows: DataFrame, open_runs: np.ndarray, common: np.ndarray) -> DataFrame:
+    """Spans of the strings that also start earlier, in the open runs with a common anchor.
+
+    A passage in very many documents has as many different runs at its edges, where it meets their own
+    text. Each string is a row here and is compared with the first of its equals, which a partial
+    aggregate finds, so no task holds all runs of an anchor.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((open_runs, common))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, anchors = shared.value
+        for batch in batches:
+            for raw, runs in _runs(batch):
+                hit = np.flatnonzero(np.isin(runs["anchor"], anchors))
+                hit = hit[may_hold(wanted, _run_key({name: runs[name][hit] for name in ("id", "place")}))]
+                if not len(hit):
+                    continue
+                count = runs["count"][hit]
+                turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                at = np.repeat(runs["start"][hit], count) + turn
+                sums, back = prefix_hashes(raw)
+                string = (sums[at + WIDTH] - sums[at]) * back[at]
+                found = _lead(raw, at).view(np.int64), string.view(np.int64), np.repeat(runs["id"][hit], count), np.repeat(runs["place"][hit], count) + turn
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in found], ["lead", "string", "id", "first"])
+
+    strings = stored(rows.mapInArrow(find, "lead long, string long, id long, first long"))
+    firsts = strings.groupBy("lead", "string").agg(F.min(F.struct("id", "first")).alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    again = strings.join(firsts, ["lead", "string"]).where(F.struct("id", "first") != F.col("least"))
+    return again.select("id", "first", (F.col("first") + WIDTH).alias("last"))
+
+
+def _sorted_suffixes(rows: DataFrame, open_runs: np.ndarray, common: np.ndarray, buckets: int) -> DataFrame:
+    """Spans of the strings in the open runs that also start earlier, except for runs with a common anchor.
 
     Runs are dealt by the leading bytes of their anchors' suffixes, at splitters sampled from them, so
     runs with equal anchors never lie in different buckets. A bucket sorts all suffixes that start in
     its runs by their leading bytes, then, among equal ones, by a hash of the string; each is compared
     with the one before it.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(open_runs)
+    shared = rows.sparkSession.sparkContext.broadcast((open_runs, common))
+
+    def wanted(runs: dict[str, np.ndarray]) -> np.ndarray:
+        open_, anchors = shared.value
+        return may_hold(open_, _run_key(runs)) & ~np.isin(runs["anchor"], anchors)
 
     def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for raw, runs in _runs(batch):
-                hit = may_hold(shared.value, _run_key(runs))
+                hit = wanted(runs)
                 yield pa.RecordBatch.from_arrays([pa.array((_lead(raw, runs["at"][hit]) >> U(1)).astype(np.int64))], ["lead"])
 
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(PER_BUCKET).mapInArrow(leads, "lead long").toArrow()["lead"].to_numpy()
@@ -191,7 +229,7 @@ def _sorted_suffixes(rows: DataFrame, open_runs: np.ndarray, buckets: int) -> Da
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for raw, runs in _runs(batch):
-                hit = may_hold(shared.value, _run_key(runs))
+                hit = wanted(runs)
                 start, count = runs["start"][hit], runs["count"][hit]
                 bucket = np.searchsorted(cuts, (_lead(raw, runs["at"][hit]) >> U(1)).astype(np.int64), "right")
                 order = np.argsort(bucket, kind="stable")
@@ -231,8 +269,10 @@ def repeated_spans(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     buckets = 1 << min(20, max(4, (df.count() // PER_BUCKET).bit_length()))
     runs = stored(_sorted_runs(rows, _repeated_anchors(rows, buckets), buckets))
     open_runs = id_filter(runs.where("run is not null"), "run", FILTER_BITS)
-    parts = _sorted_suffixes(rows, open_runs, buckets)
-    spans = runs.where("run is null").drop("run").unionByName(parts)
+    common = runs.where("common is not null").select("common").toArrow()["common"].to_numpy().view(U)
+    spans = runs.where("id is not null").select("id", "first", "last").unionByName(_sorted_suffixes(rows, open_runs, common, buckets))
+    if len(common):
+        spans = spans.unionByName(_common_strings(rows, open_runs, common))
     return spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 

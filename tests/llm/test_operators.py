@@ -115,7 +115,9 @@ def test_near_duplicates(docs, texts):
     assert found == {k: (len(s), lead[k]) for k, s in enumerate(sets)}
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("copies", [passages.COPIES, 2])
+def test_repeated_passages(docs, texts, monkeypatch, copies):
+    monkeypatch.setattr(passages, "COPIES", copies)
     seen, kept = set(), {}
     for k, text in enumerate(texts):
         data = (text or "").encode()
