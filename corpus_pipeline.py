@@ -36,7 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus, and drop documents of which nothing is left."""
     left = passages.remove_repeats(docs, "doc_id")
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    # A cut may leave part of a character, which goes too; a replacement character of the text itself stays.
+    whole = F.udf(lambda data: None if data is None else bytes(data).decode("utf-8", "ignore"), "string")
+    text = F.coalesce(whole(F.when(F.col("n_removed") > 0, F.col("kept"))), F.col("kept").cast("string"))
     return _counted(left.withColumn("text", text).where((F.col("n_removed") == 0) | (F.trim("text") != "")), docs)
 
 

@@ -130,6 +130,14 @@ def test_repeated_passages(docs, texts, monkeypatch, copies):
     assert {r["doc_id"]: bytes(r["kept"]) for r in passages.remove_repeats(docs, "doc_id").collect()} == kept
 
 
+def test_replacement_characters_of_the_text_stay(spark):
+    """The damaged characters are made up for the test."""
+    shared = prose(60)
+    rows = [(0, f"caf\ufffd é {shared}"), (1, f"na\ufffdve è{shared}"), (2, "one \ufffd")]
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()}
+    assert found == {0: rows[0][1], 1: "na\ufffdve è", 2: rows[2][1]}
+
+
 def test_repeated_lines_go_and_others_stay(spark):
     line = prose(60)
     similar = line.replace(line.split()[30], "zzz", 1)
