@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, language, linedups, neardups, neighbours, packing, passages, quality, sharding, vectordups
+from riskloom.llm import alignment, bpe, language, linedups, neardups, neighbours, packing, passages, quality, sharding, vectordups
 from riskloom.llm.storage import stored
 
 
@@ -104,3 +104,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
     return linedups.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how often their linked ids meet in the corpus."""
+    documents = _table(spark, folder, "documents")
+    spans = stored(alignment.token_spans(documents, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model")))
+    links = alignment.link_counts(spans, stored(alignment.pair_counts(spans)))
+    groups = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    found = alignment.token_groups(spans).select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups).join(links, "doc_id", "left")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_best", "count_sum")), "groups_sha256")
