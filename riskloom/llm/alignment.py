@@ -20,13 +20,13 @@ from riskloom.llm.storage import stored
 
 #: How the piece tokenizer writes a space.
 MARK = "▁"
-#: Bytes of fragments that one worker remembers, and fragments that it handles at once.
-REMEMBERED, FRAGMENTS = 96 << 20, 200_000
-#: Bits that a token id takes in the number of a pair; vocabularies may not be larger.
-ID_BITS = 17
+#: Memory that one worker gives to known fragments, and fragments that it handles at once.
+REMEMBERED, FRAGMENTS = 96 << 20, 100_000
+#: Bits that a token id takes; vocabularies may not be larger.
+ID_BITS = 16
 #: Pairs, the most frequent ones, whose counts every task receives. Those of other pairs are joined.
 FREQUENT = 1 << 20
-SPANS = "ids_a array<int>, bytes_a array<smallint>, ids_b array<int>, bytes_b array<smallint>"
+SPANS = {"ids": "<u2", "bytes": "u1"}
 
 
 def fragment_starts(raw: np.ndarray) -> np.ndarray:
@@ -62,8 +62,8 @@ class TokenSpans:
         lengths_a = np.zeros(max(known.values()) + 1, np.int64)
         lengths_a[list(known.values())] = [len(token) for token in known]
         self.lengths = lengths_a, np.array([1 if self.b.is_byte(k) else len(p.replace(MARK, " ").encode()) for k, p in enumerate(pieces)])
-        if max(map(len, self.lengths)) > 1 << ID_BITS:
-            raise ValueError(f"vocabularies may have {1 << ID_BITS} ids at most")
+        if max(map(len, self.lengths)) > 1 << ID_BITS or max(n.max() for n in self.lengths) > 255:
+            raise ValueError(f"vocabularies may have {1 << ID_BITS} tokens of 255 bytes at most")
         self.forget()
 
     def forget(self) -> None:
@@ -110,7 +110,7 @@ class TokenSpans:
             found = [tokens[:0] for tokens in found]
         cuts = np.cumsum([len(f) for f in fragments])
         self.numbers.update(zip(fragments, range(len(self.numbers), len(self.numbers) + len(fragments))))
-        self.held += len(data) + 100 * len(fragments)
+        self.held += len(data) + 250 * len(fragments)
         return [[(np.diff(np.searchsorted(t[:, 1], cuts, "right"), prepend=0), np.stack([t[:, 0], np.diff(t[:, 1], prepend=0)], 1).astype(np.int32))] for t in found]
 
     def _block(self, fragments: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -160,8 +160,8 @@ def _spans(bytes_path: str, pieces_path: str) -> TokenSpans:
 def token_spans(df: DataFrame, bytes_path: str, pieces_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each whole text's tokens under both tokenizers: key, ids_a, bytes_a, ids_b, bytes_b.
 
-    Both see the text after one added space; ``bytes_a`` and ``bytes_b`` say how many of its bytes each
-    token covers. Strings of special tokens are plain text. Null and empty texts have no tokens, nor has
+    Both see the text after one added space. The ids are packed as little-endian unsigned 16-bit integers,
+    and ``bytes_a`` and ``bytes_b`` say in one byte each how many bytes of the text a token covers. Strings of special tokens are plain text. Null and empty texts have no tokens, nor has
     a text that the tokens of either tokenizer don't restore. A run without spaces is encoded in one piece.
     """
     kind = df.schema[key].dataType.simpleString()
@@ -173,13 +173,17 @@ def token_spans(df: DataFrame, bytes_path: str, pieces_path: str, key: str = "do
             full = np.array([len(t) > 0 for t in texts])
             columns = [batch.column("_key")]
             for sizes, tokens in spans.encode([b" " + t for t in texts if t]) if full.any() else [(0, np.zeros((0, 2), np.int32))] * 2:
-                counts = np.zeros(len(texts) + 1, np.int32)
-                counts[1:][full] = sizes
-                ends = pa.array(np.cumsum(counts, dtype=np.int32))
-                columns += [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(tokens[:, k]).astype(t))) for k, t in enumerate((np.int32, np.int16))]
-            yield pa.RecordBatch.from_arrays(columns, [key, "ids_a", "bytes_a", "ids_b", "bytes_b"])
+                ends = np.zeros(len(texts) + 1, np.int64)
+                ends[1:][full] = sizes
+                ends = np.cumsum(ends)
+                for k, kind in enumerate(SPANS.values()):
+                    packed = tokens[:, k].astype(kind)
+                    buffers = [None, pa.py_buffer((ends * packed.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(packed))]
+                    columns.append(pa.Array.from_buffers(pa.binary(), len(texts), buffers))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return df.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInArrow(run, f"`{key}` {kind}, {SPANS}")
+    names = [key, *(f"{name}_{side}" for side in "ab" for name in SPANS)]
+    return df.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInArrow(run, f"`{key}` {kind}, " + ", ".join(f"{name} binary" for name in names[1:]))
 
 
 class Met:
@@ -192,10 +196,10 @@ class Met:
     def __init__(self, batch: pa.RecordBatch):
         self.ids, ends, self.rows = [], [], []
         for side in "ab":
-            lists = batch.column(f"ids_{side}")
-            self.ids.append(pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(np.int64))
-            ends.append(np.cumsum(pc.list_flatten(batch.column(f"bytes_{side}")).to_numpy(zero_copy_only=False), dtype=np.int64) - 1)
-            self.rows.append(np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int64))
+            ids, sizes = (np.frombuffer(b"".join(batch.column(f"{name}_{side}").to_pylist()), kind) for name, kind in SPANS.items())
+            self.ids.append(ids.astype(np.int64))
+            ends.append(np.cumsum(sizes, dtype=np.int64) - 1)
+            self.rows.append(np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(f"bytes_{side}")).to_numpy(zero_copy_only=False))]).astype(np.int64))
         marks = np.zeros((2, ends[0][-1] + 1 if len(ends[0]) else 0), bool)
         marks[0, ends[0]] = marks[1, ends[1]] = True
         self.cuts = np.flatnonzero(marks[0] | marks[1])
@@ -260,7 +264,7 @@ def pair_counts(spans: DataFrame) -> DataFrame:
     """(pair, n, best): the number of texts that link two ids, and whether no pair of the same first id has more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, 4000):
+        for batch in _slices(batches, 1000):
             met = Met(batch)
             row = np.repeat(np.arange(len(batch)), np.diff(met.links))
             seen = np.sort((row << 2 * ID_BITS) | met.pairs())
