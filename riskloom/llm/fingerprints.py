@@ -111,19 +111,26 @@ def sketch(symbols: np.ndarray, texts: np.ndarray, count: int) -> tuple[np.ndarr
     return keys[keep] & 0xFFFFFFFF, np.minimum(np.diff(before), count)
 
 
-def fingerprints(df: DataFrame, text: str = "text", out: str = "fingerprint", names: int = NAMES) -> DataFrame:
-    """Add ``out``: hashes of up to ``names`` phrases of each whole text, in rising order (array of long).
+def fingerprints(df: DataFrame, texts: dict[str, str], names: int = NAMES) -> DataFrame:
+    """Put fingerprints in the place of text columns; ``texts`` says what each column's fingerprint is called.
 
-    Equal texts have equal fingerprints. A null or empty text has an empty one, any other at least one hash.
+    A fingerprint holds the hashes of up to ``names`` phrases of the whole text in rising order (array of
+    long). Equal texts have equal fingerprints. A null or empty text has an empty one, any other at least
+    one hash.
     """
-    schema = df.drop(out).withColumn(out, F.array(F.lit(0).cast("long"))).schema
+    kept = [name for name in df.columns if name not in texts]
+    schema = df.select(*kept, *(F.array(F.lit(0).cast("long")).alias(out) for out in texts.values())).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in chunks(whole, text)):
-            found, sizes = sketch(*text_bytes(batch.column(text)), names)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(found))
-            kept = [name for name in batch.schema.names if name != out]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), lists], [*kept, out])
+        for batch in batches:
+            columns = [batch.column(name) for name in kept]
+            for text in texts:
+                lists = []
+                for part in chunks(batch.select([text]), text):
+                    found, sizes = sketch(*text_bytes(part.column(text)), names)
+                    lists.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(found)))
+                columns.append(pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return df.mapInArrow(run, schema)
 

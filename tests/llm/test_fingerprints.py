@@ -33,7 +33,7 @@ def test_likeness(spark):
     long = prose(3000, 6)
     texts = [None, "", "a", "word", long, long, prose(3000, 7), long[: len(long) // 2] + prose(1500, 8), " " * 10_000, "x" * 100_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "fingerprint long, text string").withColumnRenamed("fingerprint", "key")
-    found = fp.fingerprints(docs, out="print").collect()
+    found = fp.fingerprints(docs, {"text": "print"}).collect()
     prints = [r["print"] for r in sorted(found, key=lambda r: r["key"])]
     assert prints[0] == prints[1] == [] and all(len(p) for p in prints[2:]) and prints[4] == prints[5]
     pairs = [(0, 1), (0, 2), (4, 5), (4, 6), (4, 7), (8, 9)]
@@ -43,4 +43,4 @@ def test_likeness(spark):
 
 
 def test_no_rows(spark):
-    assert fp.fingerprints(spark.createDataFrame([], "text string")).count() == 0
+    assert fp.fingerprints(spark.createDataFrame([], "text string"), {"text": "print"}).count() == 0
