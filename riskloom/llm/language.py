@@ -49,11 +49,12 @@ def _log_frequencies(counts: pd.DataFrame, languages: tuple[str, ...]) -> dict[s
     return dict(zip(table.index, share.astype(np.float32)))
 
 
-def fit_languages(df: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", rows: int = 2000, terms: int = 50_000) -> LanguageModel:
+def fit_languages(df: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", rows: int = 2000, terms: int = 50_000, longest: int = 64) -> LanguageModel:
     """Count words and character n-grams in at most ``rows`` documents of each language.
 
     Of either kind, the ``terms`` most frequent of each language that occur twice or more are kept,
-    which bounds the model that executors receive. Documents without text or language teach nothing.
+    which bounds the model that executors receive. Words of more than ``longest`` letters, such as encoded
+    data, count as words but teach no n-grams. Documents without text or language teach nothing.
     """
     sample = training_sample(df, language, key, rows).select(F.col(language).alias("lang"), F.lower(text).alias("text"))
     words = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(r"(\p{L}+)"), F.lit(1))).alias("term"))
@@ -61,7 +62,7 @@ def fit_languages(df: DataFrame, text: str = "text", language: str = "lang", key
     padded = F.concat(F.lit(" "), "term", F.lit(" "))
     sizes = F.array(*(F.lit(k) for k in range(1, LONGEST_GRAM + 1)))
     cuts: Column = F.flatten(F.transform(sizes, lambda k: F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - k + 1, F.lit(1))), lambda at: F.substring(padded, at, k))))
-    grams = words.where(F.length("term") <= 64).select("lang", "n", F.explode(cuts).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    grams = words.where(F.length("term") <= longest).select("lang", "n", F.explode(cuts).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n"))
 
     def most(counts: DataFrame) -> pd.DataFrame:
         order = Window.partitionBy("lang").orderBy(F.desc("n"), "term")

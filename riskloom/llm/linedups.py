@@ -10,8 +10,8 @@ from riskloom.llm.storage import stored
 
 #: Bytes in a shingle. Shorter lines are compared as a whole.
 SHINGLE = 5
-#: Parts of a line's sketch and minhashes in each. Every two parts make a band, so a band has six minhashes
-#: and lines rarely share one by chance; at a similarity of 0.8, 99 % of pairs share a band.
+#: Parts of a line's sketch and minhashes in each. Every two parts of the same half make a band, so a band has
+#: six minhashes and lines rarely share one by chance; at a similarity of 0.8, 97 % of pairs share one of 20 bands.
 PARTS, ROWS = 10, 3
 #: Of the two bits kept of each minhash, similar lines share at least so many pairs, and most others fewer.
 ALIKE = 18
@@ -107,7 +107,7 @@ def similar_lines(lines: DataFrame, least: float) -> DataFrame:
     that share a rare shingle.
     """
     sketches = stored(_sketches(lines))
-    bands = F.array(*(F.xxhash64(F.col("parts")[i], F.col("parts")[j], F.lit(i * PARTS + j)) for j in range(PARTS) for i in range(j)))
+    bands = F.array(*(F.xxhash64(F.col("parts")[i], F.col("parts")[j], F.lit(i * PARTS + j)) for j in range(PARTS) for i in range(j) if 2 * i // PARTS == 2 * j // PARTS))
     banded = sketches.select("line", "bits", F.explode(bands).alias("band")).withColumn("short", F.shiftright("band", 32).cast("int"))
     again = stored(banded.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short"))
     # Twice, by different bits, because one map of this size lets many others through.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from riskloom.llm.bpe import BYTE_LETTERS
 from riskloom.llm.numbering import numbered
 
-#: How byte-level vocabularies without a stated pattern split text into words.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level vocabularies without a stated pattern split text into words. Quantifiers that never give
+#: back what they took keep the matcher's stack small on long runs.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s+"""
+#: A long run of white space before something else, and the shortest text that is searched for one.
+GAP, LONG = re.compile("(?<![^\\S\x1c-\x1f])[^\\S\x1c-\x1f]{50000,}+(?=[\\S\x1c-\x1f])"), 50_000
 
 
 @lru_cache(maxsize=2)
@@ -31,6 +35,15 @@ def _byte_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def _encoded(encoding: tiktoken.Encoding, text: str) -> list[np.ndarray]:
+    """Ids of a text in parts. The last character of a run of white space goes with the word after it.
+
+    So a text may be cut before it, and no long run is then matched with something behind it.
+    """
+    cuts = [0, *(m.end() - 1 for m in GAP.finditer(text)), len(text)] if len(text) > LONG else [0, len(text)]
+    return [encoding.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, cuts[1:])]
+
+
 def token_pieces(df: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", capacity: int = 1024, end: int = 2) -> DataFrame:
     """Pieces of each whole text's ids, ended by the id ``end``: key, piece, start, length, tokens.
 
@@ -46,7 +59,7 @@ def token_pieces(df: DataFrame, vocabulary: str, key: str = "doc_id", text: str
         for batch in batches:
             rows, pieces, starts, sizes, tokens = [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
-                ids = np.concatenate([encoding.encode_to_numpy(value.as_py() or "", allowed_special="all"), last])
+                ids = np.concatenate([*_encoded(encoding, value.as_py() or ""), last])
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row)

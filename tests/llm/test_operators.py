@@ -168,14 +168,27 @@ def test_similar_lines_of_a_template_are_joined(spark):
 
 
 def test_short_lines_that_differ_in_a_letter_or_a_word(spark):
-    pairs = []
-    for size, changed in ((50, 1), (73, 1), (100, 1), (130, 1), (90, 5), (110, 5), (130, 5)):
-        line = prose(40)[: size - 1] + "."
+    """Of the pairs whose whole shingle sets are similar, nearly all are found, and no other."""
+    draw, rows, similar = random.Random(11), [], []
+    for k in range(400):
+        size, changed = draw.choice([(50, 1), (73, 1), (100, 1), (130, 1), (90, 5), (110, 5), (130, 5)])
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz  ", k=size))
         at = size // 2
-        pairs.append((line, line[:at] + "#" * changed + line[at + changed :]))
-    rows = [(k, line) for k, line in enumerate(line for pair in pairs for line in pair)]
+        pair = line, line[:at] + "#" * changed + line[at + changed :]
+        a, b = map(shingles, pair)
+        similar.append(len(a & b) >= 0.8 * len(a | b))
+        rows += [(2 * k, pair[0]), (2 * k + 1, pair[1])]
     found = linedups.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id")
-    assert {r["doc_id"]: r["n_removed"] for r in found.collect()} == {k: k % 2 for k, _ in rows}
+    gone = {r["doc_id"] for r in found.where("n_removed > 0").collect()}
+    want = {2 * k + 1 for k, s in enumerate(similar) if s}
+    assert len(want) > 150 and gone <= want and len(gone) >= 0.95 * len(want)
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 3_000_000 + "b", "a" + "\n" * 1_000_000, " " * 1_000_000 + "\n b" + " " * 70_000 + "\x1c\x1cx"])
+def test_long_white_space(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = np.concatenate(packing._encoded(packing._byte_encoding(path), text)).tolist()
+    assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
 def test_packing(docs, texts):
