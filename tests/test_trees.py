@@ -9,6 +9,7 @@ import pytest
 
 from riskloom.operators import attributions, trees
 from riskloom.operators.trees import Node
+from riskloom.sources import schemas
 
 FROZEN = {
     0: Node(0, "overdraft_events", 0.5, 1, 2, None, 100.0, 30.0),
@@ -95,10 +96,9 @@ def test_spark_contributions_sum_to_margin(spark, data_dir):
     from pyspark.sql import functions as F
 
     from riskloom.plans.context import Lending
-    from riskloom.plans.explanations import contributions_of
 
     w = Lending(spark, f"{data_dir}/sf0.001")
-    contribs = contributions_of(w)
+    contribs = attributions.contributions(w.features, trees.load_ensembles(w.raw.tree_nodes), schemas.SEGMENT_FEATURES)
     sums = contribs.groupBy("borrower_id").agg((F.first("base") + F.sum("contribution")).alias("s"))
     scored = trees.score(w.features, trees.load_ensembles(w.raw.tree_nodes)).select("borrower_id", "margin")
     worst = sums.join(scored, "borrower_id").agg(F.max(F.abs(F.col("s") - F.col("margin")))).collect()[0][0]
