@@ -12,8 +12,8 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def pct(part: Column, whole: Column) -> Column:
-    """100 * part / whole, divided first; NULL when whole is 0."""
-    return ratio(part, whole) * F.lit(100.0)
+    """100 * part / whole, multiplied first so that exact halves are met when rounding; NULL when whole is 0."""
+    return ratio(F.lit(100.0) * part, whole)
 
 
 def round_half_up(col: Column, digits: int = 2) -> Column:

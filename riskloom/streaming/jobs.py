@@ -1,23 +1,27 @@
 """Streaming jobs over arriving applications, scores, outcomes and borrower records.
 
 Every job keeps its progress in a checkpoint folder and resumes from it; sinks are either Spark's
-exactly-once file sink or foreachBatch merges that are idempotent per batch id.
+exactly-once file sink or upserts into a bucketed table, which a repeated batch leaves as it is.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import text
+from riskloom.functions.numeric import count_when
 from riskloom.functions.times import utc_date
 from riskloom.operators import features as feats
 from riskloom.operators import ingest, trees, warehouse
-from riskloom.operators.latest import latest_per_key
-from riskloom.sources import store
-from riskloom.streaming.sources import BatchLog, read_stream, run_available
+from riskloom.sources import schemas
+from riskloom.sources.keyed import KeyedTable
+
+#: Keeps state on local disk, with changes saved to the checkpoint, instead of in executors' memory.
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def land_applications(stream: DataFrame, sink: str, checkpoint: str):
     """Append each application once to ``sink``, whatever the order in which its copies arrive.
@@ -25,29 +29,23 @@ def land_applications(stream: DataFrame, sink: str, checkpoint: str):
     The ids seen are kept as streaming state without a watermark: files aren't delivered in arrival
     order, and a watermark would discard the rows of older ones.
     """
+    conf, name = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(name)
     rows = stream.dropDuplicates(["application_id"]).withColumn("loan_status", text.loan_status(F.col("loan_status")))
-    return (rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
-
-
-def _merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: str, preference, empty_schema) -> None:
-    """Fold a batch into the keyed table: per key the most preferred row of old and new wins."""
-    current = (store.read_current(spark, table) if store.current_version(spark, table) is not None
-               else spark.createDataFrame([], empty_schema))
-    merged = latest_per_key(current.unionByName(batch.select(*current.columns)), key, preference(current))
-    store.write_version(merged, table)
+    conf.set(name, STATE_ON_DISK)
+    try:
+        return (rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+                .outputMode("append").trigger(availableNow=True).start())
+    finally:
+        conf.set(name, before)
 
 
 def upsert_stream(stream: DataFrame, table: str, checkpoint: str, key: str, preference, schema):
-    """Merge every micro-batch into ``table`` keyed by ``key``; replaying a batch changes nothing."""
-    spark = stream.sparkSession
-    log = BatchLog(spark, table)
+    """Merge every micro-batch into the bucketed table at ``table``; replaying a batch changes nothing."""
+    target = KeyedTable(stream.sparkSession, table, key, schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        _merge_latest(spark, table, batch, key, preference, schema)
-        log.record(batch_id)
+        target.upsert(batch, preference, batch_id)
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -62,8 +60,8 @@ def outcome_preference(df: DataFrame):
             F.col("months_to_default").isNotNull(), -F.col("months_to_default")]
 
 
-def daily_counts(applications: DataFrame, lateness_days: int = 2) -> DataFrame:
-    """On-time and late applications per submission day and status.
+def marked_late(applications: DataFrame, lateness_days: int = 2) -> DataFrame:
+    """Add ``late`` to every application.
 
     A row is late when its submitted_at is more than ``lateness_days`` before the greatest submitted_at
     of all rows ingested strictly before it. That is judged on the landed table, so it depends neither
@@ -78,35 +76,33 @@ def daily_counts(applications: DataFrame, lateness_days: int = 2) -> DataFrame:
     before = before.select("ingested_at", F.greatest("before_day", "before_now").alias("newest_before"))
     limit = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
     late = F.coalesce(F.col("submitted_at") < F.col("newest_before") - limit, F.lit(False))
-    return applications.join(before, "ingested_at").groupBy(utc_date(F.col("submitted_at")).alias("day"), "loan_status").agg(
-        F.count(F.when(~late, F.lit(1))).alias("on_time_count"),
-        F.count(F.when(late, F.lit(1))).alias("late_count"),
+    return applications.join(before, "ingested_at").withColumn("late", late).drop("newest_before")
+
+
+def daily_counts(marked: DataFrame) -> DataFrame:
+    """On-time and late applications per submission day and status."""
+    return marked.groupBy(utc_date(F.col("submitted_at")).alias("day"), "loan_status").agg(
+        count_when(~F.col("late")).alias("on_time_count"),
+        count_when(F.col("late")).alias("late_count"),
     )
 
 
+ASSESSED = "borrower_id string, borrower_type string, margin double, risk_probability double, risk_category string"
+
+
 def score_records(stream: DataFrame, root: str, checkpoint: str, fit: feats.FeatureFit, ensembles):
     """Keep the current record per borrower and upsert its score, with a fixed feature fit."""
     spark = stream.sparkSession
-    log = BatchLog(spark, root)
-    records = os.path.join(root, "records")
-    assessed = os.path.join(root, "assessments")
+    records = KeyedTable(spark, os.path.join(root, "records"), "borrower_id", schemas.BORROWERS)
+    assessed = KeyedTable(spark, os.path.join(root, "assessments"), "borrower_id", ASSESSED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
+        if assessed.applied(batch_id):
             return
-        _merge_latest(spark, records, batch, "borrower_id", lambda df: [F.col("updated_at")], batch.schema)
-        current = store.read_current(spark, records)
+        records.upsert(batch, lambda df: [F.col("updated_at")], batch_id)
         touched = batch.select("borrower_id").distinct()
-        fresh = trees.score(
-            feats.apply_features(ingest.clean_borrowers(current.join(touched, "borrower_id", "left_semi")), fit),
-            ensembles,
-        ).select("borrower_id", "borrower_type", "margin", "risk_probability", "risk_category")
-        old = (store.read_current(spark, assessed) if store.current_version(spark, assessed) is not None
-               else spark.createDataFrame([], fresh.schema))
-        store.write_version(old.join(touched, "borrower_id", "left_anti").unionByName(fresh), assessed)
-        log.record(batch_id)
+        current = records.read(records.buckets_of(touched)).join(touched, "borrower_id", "left_semi")
+        assessed.replace(touched, trees.score(feats.apply_features(ingest.clean_borrowers(current), fit), ensembles), batch_id)
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
-
-

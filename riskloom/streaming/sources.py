@@ -1,4 +1,4 @@
-"""Streaming sources over table files and shared helpers for resumable micro-batch sinks."""
+"""Streaming sources over table files."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources import schemas, store
+from riskloom.sources import schemas
 
 
 def table_glob(base_dir: str, name: str) -> str:
@@ -28,28 +28,3 @@ def run_available(query) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-class BatchLog:
-    """Which micro-batches a foreachBatch sink has fully applied, kept beside its tables.
-
-    A batch is applied at most once: replaying a batch id that is already logged is a no-op, and
-    a batch interrupted before its log record leaves tables whose newest committed version is the
-    one before it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.path = os.path.join(root, "_batch_log")
-
-    def done(self, batch_id: int) -> bool:
-        if store.current_version(self.spark, self.path) is None:
-            return False
-        return store.read_current(self.spark, self.path).filter(f"batch_id = {int(batch_id)}").limit(1).count() > 0
-
-    def record(self, batch_id: int) -> None:
-        known = (store.read_current(self.spark, self.path)
-                 if store.current_version(self.spark, self.path) is not None
-                 else self.spark.createDataFrame([], "batch_id long"))
-        row = self.spark.createDataFrame([(int(batch_id),)], "batch_id long")
-        store.write_version(known.unionByName(row).coalesce(1), self.path)

@@ -6,8 +6,10 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskloom.sources import schemas, store
+from riskloom.sources import schemas
+from riskloom.sources.keyed import KeyedTable
 from riskloom.streaming import jobs
 from riskloom.streaming.sources import read_stream, run_available
 
@@ -63,19 +65,45 @@ def test_daily_counts_do_not_depend_on_delivery(spark, parts, newest_first):
         _land(spark, half, src, parts, first=10 * turn)
         stream = read_stream(spark, src + "/*", "applications", 1)
         run_available(jobs.land_applications(stream, os.path.join(root, "landed"), os.path.join(root, "ck")))
-    counts = jobs.daily_counts(spark.read.schema(schemas.APPLICATIONS).parquet(os.path.join(root, "landed")))
+    marked = jobs.marked_late(spark.read.schema(schemas.APPLICATIONS).parquet(os.path.join(root, "landed")))
+    assert [r["application_id"] for r in marked.where("late").collect()] == ["APP_late"]
+    counts = jobs.daily_counts(marked)
     totals = counts.agg(F.sum("on_time_count"), F.sum("late_count")).collect()[0]
     assert (totals[0], totals[1]) == (30, 1)
 
 
-def test_upsert_is_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = os.path.join(root, "current")
+def _files(table):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(os.path.join(table, "rows")) for name in names if name.endswith(".parquet")}
+
+
+def test_upserts_rewrite_only_the_buckets_they_touch(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current")
     t = dt.datetime(2025, 1, 1)
-    rows = [("B1", t.date(), 0.1, "v1.0", t), ("B1", t.date(), 0.7, "v1.1", t + dt.timedelta(days=1)),
-            ("B2", t.date(), None, "v1.0", t), ("B2", t.date(), 0.3, "v1.0", t)]
-    batch = spark.createDataFrame(rows, schemas.RISK_SCORES)
-    for _ in range(2):
-        jobs._merge_latest(spark, table, batch, "borrower_id", jobs.score_preference, schemas.RISK_SCORES)
-    got = {r["borrower_id"]: r["risk_probability"] for r in store.read_current(spark, table).collect()}
-    assert got == {"B1": 0.7, "B2": 0.3}
+    first = [(f"B{k}", t.date(), k / 100, "v1.0", t) for k in range(60)]
+    table = KeyedTable(spark, path, "borrower_id", schemas.RISK_SCORES, buckets=8)
+    assert len(table.upsert(spark.createDataFrame(first, schemas.RISK_SCORES), jobs.score_preference, 0)) == 8
+    before = _files(path)
+    later = [("B1", t.date(), 0.7, "v1.1", t + dt.timedelta(days=1)), ("B1", t.date(), None, "v1.1", t + dt.timedelta(days=1)),
+             ("B1", t.date(), 0.9, "v1.0", t - dt.timedelta(days=1))]
+    batch = spark.createDataFrame(later, schemas.RISK_SCORES)
+    assert len(table.upsert(batch, jobs.score_preference, 1)) == 1
+    assert len(before) == 8 and len(_files(path) - before) == 1
+    after = _files(path)
+    again = KeyedTable(spark, path, "borrower_id", schemas.RISK_SCORES)
+    assert again.upsert(batch, jobs.score_preference, 1) == set() and _files(path) == after
+    got = {r["borrower_id"]: r["risk_probability"] for r in again.read().collect()}
+    assert got == {f"B{k}": k / 100 for k in range(60)} | {"B1": 0.7}
+    # Rows may also go altogether, and with them their bucket's last ones.
+    again.replace(again.read().select("borrower_id"), again.read().where("borrower_id = 'B2'"), 2)
+    assert [r["borrower_id"] for r in KeyedTable(spark, path, "borrower_id", schemas.RISK_SCORES).read().collect()] == ["B2"]
+
+
+def test_a_stopped_upsert_changes_nothing(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current")
+    table = KeyedTable(spark, path, "id", T.StructType.fromDDL("id int, v int"), buckets=2)
+    table.upsert(spark.createDataFrame([(1, 1), (2, 1)], "id int, v int"), lambda df: [F.col("v")], 0)
+    broken = spark.createDataFrame([(1, 5), (2, 6)], "id int, v int").withColumn("v", F.expr("IF(v = 6, raise_error('stopped'), v)").cast("int"))
+    with pytest.raises(Exception):
+        table.upsert(broken, lambda df: [F.col("v")], 1)
+    again = KeyedTable(spark, path, "id", table.schema)
+    assert sorted(map(tuple, again.read().collect())) == [(1, 1), (2, 1)] and again.last_batch == 0
