@@ -10,7 +10,7 @@ from riskloom.operators import features as feats
 from riskloom.operators import ingest, segments
 from riskloom.operators.quantiles import exact_median
 from riskloom.plans.context import Lending
-from riskloom.sources import schemas, store
+from riskloom.sources import extracts, schemas, store
 
 # Extract window the saved feature fit is computed on: records updated before this instant (UTC).
 SAVED_FIT_CUTOFF = "2024-10-01T00:00:00"
@@ -35,6 +35,16 @@ def merge_borrower_extract(spark: SparkSession, base_dir: str, extract: DataFram
     return _store_current(w, ingest.merge_extract(store.read_current(spark, w.workspace("current_borrowers")), extract))
 
 
+def import_borrower_csv(spark: SparkSession, extract: str, quarantine: str) -> DataFrame:
+    """All records of a headed CSV extract, malformed ones with their reason in place of values.
+
+    Those are also written to the versioned table at ``quarantine``, as they were received.
+    """
+    records = extracts.read_extract(spark, extract, schemas.BORROWERS)
+    store.write_version(records.where(F.col(extracts.REASON).isNotNull()).select(extracts.REASON, extracts.RECORD), quarantine)
+    return records.drop(extracts.RECORD)
+
+
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected current borrower records per first failing reason."""
     return ingest.quarantine_summary(Lending(spark, base_dir).raw.borrowers)
