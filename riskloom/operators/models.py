@@ -1,26 +1,19 @@
-"""Per-segment boosted-tree models with MLlib: feature matrix, repeatable split, training,
-evaluation, scoring and export of the fitted trees as a node table."""
+"""Per-segment boosted-tree models: feature matrix, repeatable split, training and evaluation."""
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import draws, tiers
-from riskloom.operators import metrics
+from riskloom.functions import draws
+from riskloom.operators import boosting, metrics
 from riskloom.operators.ordered import running_totals
-from riskloom.operators.trees import feature_importance
+from riskloom.operators.trees import Ensemble, feature_importance, score
 from riskloom.sources import schemas
 
 TREES, DEPTH, STEP, SEED = 100, 4, 0.1, 42
+#: Name of the model for all segments together.
+POOLED = "All"
 
 
 def feature_array(segment_col: str = "borrower_type") -> Column:
@@ -58,82 +51,32 @@ def train_test_split(features: DataFrame, test_fraction: float = 0.2, seed: int
     )
 
 
-def _pipeline(feats: list[str], trees: int = TREES) -> Pipeline:
-    filled = [f"_in_{f}" for f in feats]
-    return Pipeline(stages=[
-        Imputer(inputCols=feats, outputCols=filled, strategy="median"),
-        VectorAssembler(inputCols=filled, outputCol="_vec", handleInvalid="keep"),
-        GBTClassifier(featuresCol="_vec", labelCol="label", maxIter=trees, maxDepth=DEPTH, stepSize=STEP,
-                      seed=SEED),
-    ])
-
-
-def _model_input(features: DataFrame, feats: list[str]) -> DataFrame:
-    return features.select(
-        "borrower_id", "borrower_type", *[F.col(f).cast("double").alias(f) for f in feats],
-        F.col("is_default").cast("double").alias("label"),
-    )
-
-
-def _split_rows(features: DataFrame, split: DataFrame, part: str) -> DataFrame:
+def split_rows(features: DataFrame, split: DataFrame, part: str) -> DataFrame:
     return features.join(split.filter(F.col("split") == part).select("borrower_id"), "borrower_id")
 
 
-def train_model(train: DataFrame, feats: list[str], trees: int = TREES) -> PipelineModel:
-    """Fit one model on all given rows; missing features are filled with their medians."""
-    data = _model_input(train, feats).cache()
-    try:
-        return _pipeline(feats, trees).fit(data)
-    finally:
-        data.unpersist()
-
-
-def train_segment_models(features: DataFrame, split: DataFrame, trees: int = TREES) -> dict[str, PipelineModel]:
-    """Fit one model per segment on its train rows; the two fits run concurrently."""
-    train = _split_rows(features, split, "train")
-
-    def fit(segment):
-        return segment, train_model(train.filter(F.col("borrower_type") == segment), schemas.SEGMENT_FEATURES[segment], trees)
-
-    with ThreadPoolExecutor(max_workers=len(schemas.SEGMENTS)) as pool:
-        return dict(pool.map(fit, schemas.SEGMENTS))
-
-
-def train_pooled_model(features: DataFrame, split: DataFrame, trees: int = TREES) -> PipelineModel:
-    """Fit one model on the train rows of all segments, with the longest segment's feature list."""
-    return train_model(_split_rows(features, split, "train"), _pooled_features(), trees)
-
+def train_segment_models(features: DataFrame, split: DataFrame, trees: int = TREES) -> DataFrame:
+    """Node table of one model per segment, trained on its train rows; both grow in the same passes."""
+    train = split_rows(features, split, "train")
+    return boosting.fit(train, "borrower_type", schemas.SEGMENT_FEATURES, "is_default", boosting.Settings(trees, DEPTH, STEP))
 
-def _pooled_features() -> list[str]:
-    return max(schemas.SEGMENT_FEATURES.values(), key=len)
 
-
-def _probabilities(rows: DataFrame, model: PipelineModel, feats: list[str]) -> DataFrame:
-    return model.transform(_model_input(rows, feats)).select(
-        "borrower_id", "borrower_type", "label", vector_to_array("probability")[1].alias("risk_probability")
-    )
-
-
-def score_with_models(features: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
-    """borrower_id, borrower_type, risk_probability and risk_category from each segment's model."""
-    parts = [_probabilities(features.filter(F.col("borrower_type") == segment), model, schemas.SEGMENT_FEATURES[segment])
-             for segment, model in models.items()]
-    return reduce(DataFrame.unionByName, parts).withColumn("risk_category", tiers.risk_category(F.col("risk_probability")))
+def train_pooled_model(features: DataFrame, split: DataFrame, trees: int = TREES) -> DataFrame:
+    """Node table of one model trained on the train rows of all segments, with the longest segment's features."""
+    longest = max(schemas.SEGMENT_FEATURES.values(), key=len)
+    train = split_rows(features, split, "train").withColumn("_all", F.lit(POOLED))
+    return boosting.fit(train, "_all", {POOLED: longest}, "is_default", boosting.Settings(trees, DEPTH, STEP))
 
 
-def _pairs(scored: DataFrame) -> DataFrame:
-    return scored.select("borrower_id", "borrower_type", F.col("risk_probability").alias("score"),
-                         F.col("label").cast("int").alias("label"))
-
-
-def holdout_pairs(features: DataFrame, split: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+def holdout_pairs(features: DataFrame, split: DataFrame, ensembles: dict[str, Ensemble]) -> DataFrame:
     """(borrower_id, borrower_type, score, label) of the test rows, each scored by its segment's model."""
-    return _pairs(score_with_models(_split_rows(features, split, "test"), models))
+    scored = score(split_rows(features, split, "test"), ensembles)
+    return scored.select("borrower_id", "borrower_type", F.col("risk_probability").alias("score"), F.col("is_default").alias("label"))
 
 
-def pooled_holdout_pairs(features: DataFrame, split: DataFrame, model: PipelineModel) -> DataFrame:
+def pooled_holdout_pairs(features: DataFrame, split: DataFrame, ensembles: dict[str, Ensemble]) -> DataFrame:
     """The same test rows scored by the pooled model."""
-    return _pairs(_probabilities(_split_rows(features, split, "test"), model, _pooled_features()))
+    return holdout_pairs(features, split, dict.fromkeys(schemas.SEGMENTS, ensembles[POOLED]))
 
 
 def evaluate(pairs: DataFrame) -> DataFrame:
@@ -193,42 +136,3 @@ def compare_pooled(own: DataFrame, pooled: DataFrame) -> DataFrame:
     both = summary(own, "segment").join(summary(pooled, "pooled").drop("test_rows", "observed_default_rate"), "borrower_type")
     return both.select("borrower_type", "test_rows", "observed_default_rate", "segment_auc", "pooled_auc",
                        "segment_mean_probability", "pooled_mean_probability")
-
-
-def fill_values(model: PipelineModel, segment: str) -> DataFrame:
-    """segment, feature, fill: the medians that the fitted model puts in place of NULL."""
-    medians = model.stages[0].surrogateDF.first().asDict()
-    rows = [(segment, feature, float(value)) for feature, value in medians.items()]
-    return SparkSession.getActiveSession().createDataFrame(rows, "segment string, feature string, fill double")
-
-
-def export_node_table(model: PipelineModel, segment: str, path: str) -> DataFrame:
-    """Save the fitted ensemble and read it back as a node table like ``tree_nodes``.
-
-    MLlib's classifier returns sigmoid(2 * sum(weight * tree)), so a leaf's log-odds value is
-    2 * tree weight * prediction; a split's threshold sends ``value <= threshold`` left. MLlib's gain is a
-    mean over the node's rows; the exported one is their sum, so that splits of small nodes count less.
-    """
-    gbt = model.stages[-1]
-    gbt.write().save(path)
-    spark = SparkSession.getActiveSession()
-    data = spark.read.parquet(os.path.join(path, "data"))
-    weights = spark.createDataFrame(
-        [(i, float(w)) for i, w in enumerate(gbt.treeWeights)], "treeID int, weight double"
-    )
-    feats = schemas.SEGMENT_FEATURES[segment]
-    names = F.array(*[F.lit(f) for f in feats])
-    n = F.col("nodeData")
-    is_leaf = n["leftChild"] < 0
-    return data.join(weights, "treeID").select(
-        F.lit(segment).alias("segment"),
-        F.col("treeID").cast("long").alias("tree_id"),
-        n["id"].cast("long").alias("node_id"),
-        F.when(~is_leaf, F.element_at(names, n["split"]["featureIndex"] + 1)).alias("feature"),
-        F.when(~is_leaf, F.element_at(n["split"]["leftCategoriesOrThreshold"], 1)).alias("threshold"),
-        F.when(~is_leaf, n["leftChild"].cast("long")).alias("left_child"),
-        F.when(~is_leaf, n["rightChild"].cast("long")).alias("right_child"),
-        F.when(is_leaf, F.lit(2.0) * F.col("weight") * n["prediction"]).alias("leaf_value"),
-        n["rawCount"].cast("double").alias("cover"),
-        F.when(~is_leaf, n["gain"] * n["rawCount"]).alias("gain"),
-    )

@@ -2,14 +2,14 @@
 
 A node table has one row per node: (segment, tree_id, node_id, feature, threshold, left_child,
 right_child, leaf_value, cover, gain); a row goes left when ``value <= threshold`` and right when
-greater or NULL, unless the ensemble is given the values that stand for NULL (:func:`fill_missing`). The table is bounded by the model size (trees x nodes), never by the data, so it
-is read to the driver once and compiled into nested CASE expressions: scoring is then a narrow,
+greater. NULL goes right too, unless the column ``null_left``, which a table may have, says otherwise.
+The table is bounded by the model size (trees x nodes), never by the data, so it is read to the driver once and compiled into nested CASE expressions: scoring is then a narrow,
 code-generated projection with no join and no Python.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,29 +41,18 @@ def load_ensembles(tree_nodes: DataFrame) -> dict[str, Ensemble]:
     """Segment -> list of trees (node_id -> Node), read from a node table."""
     rows = tree_nodes.select(
         "segment", "tree_id", "node_id", "feature", "threshold", "left_child", "right_child",
-        "leaf_value", "cover", "gain",
+        "leaf_value", "cover", "gain", F.coalesce("null_left", F.lit(False)).alias("null_left") if "null_left" in tree_nodes.columns else F.lit(False).alias("null_left"),
     ).distinct().collect()
     grouped: dict[str, dict[int, dict[int, Node]]] = {}
     for r in rows:
         tree = grouped.setdefault(r["segment"], {}).setdefault(r["tree_id"], {})
         tree[r["node_id"]] = Node(
             r["node_id"], r["feature"], r["threshold"], r["left_child"], r["right_child"],
-            r["leaf_value"], r["cover"], r["gain"],
+            r["leaf_value"], r["cover"], r["gain"], r["null_left"],
         )
     return {seg: [trees[t] for t in sorted(trees)] for seg, trees in grouped.items()}
 
 
-def fill_missing(ensembles: dict[str, Ensemble], fills: DataFrame) -> dict[str, Ensemble]:
-    """Send NULL the way that its feature's fill value goes; ``fills``: segment, feature, fill."""
-    known = {(r["segment"], r["feature"]): r["fill"] for r in fills.collect()}
-
-    def directed(segment: str, node: Node) -> Node:
-        fill = known.get((segment, node.feature))
-        return node if node.is_leaf or fill is None else replace(node, null_left=fill <= node.threshold)
-
-    return {seg: [{i: directed(seg, n) for i, n in tree.items()} for tree in trees] for seg, trees in ensembles.items()}
-
-
 def _double(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
@@ -79,22 +68,6 @@ def tree_sql(tree: dict[int, Node], node_id: int = 0) -> str:
     return f"CASE WHEN {test} THEN {tree_sql(tree, node.left)} ELSE {tree_sql(tree, node.right)} END"
 
 
-def tree_expression(tree: dict[int, Node], node_id: int = 0) -> Column:
-    """Leaf value reached by a row; built from one SQL string so the whole tree costs one call."""
-    return F.expr(tree_sql(tree, node_id))
-
-
-def margin_expression(ensembles: dict[str, Ensemble], segment_col: str = "borrower_type") -> Column:
-    """Sum of the segment's tree outputs (log-odds) for each row; NULL for an unknown segment."""
-    branches = []
-    for segment, trees in ensembles.items():
-        total = " + ".join(f"({tree_sql(t)})" for t in trees) or "0.0"
-        branches.append(f"WHEN `{segment_col}` = '{segment}' THEN {total}")
-    if not branches:
-        return F.lit(None).cast("double")
-    return F.expr("CASE " + " ".join(branches) + " END")
-
-
 def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
@@ -111,7 +84,7 @@ def score(features: DataFrame, ensembles: dict[str, Ensemble], segment_col: str
         for tree in trees:
             name = f"_t_{len(per_tree)}"
             per_tree.append(name)
-            exprs.append(F.expr(f"CASE WHEN `{segment_col}` = '{segment}' THEN {tree_sql(tree)} ELSE 0.0D END").alias(name))
+            exprs.append(F.when(F.col(segment_col) == F.lit(segment), F.expr(tree_sql(tree))).otherwise(0.0).alias(name))
     known = F.col(segment_col).isin(list(ensembles)) if ensembles else F.lit(False)
     total = F.lit(0.0)
     for name in per_tree:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import ingest, models, trees
 from riskloom.plans.context import Lending
 from riskloom.plans.explanations import explanation_rows
-from riskloom.plans.models import load_trees, trained_models
+from riskloom.plans.models import trained_models
 from riskloom.sources import store
 from riskloom.sources import warehouse as wh
 
@@ -82,7 +82,7 @@ def run_credit_batch(spark: SparkSession, base_dir: str, trees_per_model: int =
         folder = trained_models(w, trees_per_model).folder
         store.write_version(spark.createDataFrame([(folder,)], "folder string"), out("models"))
         log.record("models", 2)
-    ensembles = load_trees(spark, store.read_current(spark, out("models")).collect()[0]["folder"])
+    ensembles = trees.load_ensembles(store.read_current(spark, store.read_current(spark, out("models")).collect()[0]["folder"]))
 
     if "assessments" not in log.finished():
         scored = trees.score(features, ensembles).drop("margin")

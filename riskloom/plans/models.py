@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import models, trees
 from riskloom.plans.context import Lending
-from riskloom.sources import schemas, store
+from riskloom.sources import store
 
 
 def segment_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,30 +29,15 @@ class Trained:
 
     features: DataFrame
     split: DataFrame
-    models: dict[str, PipelineModel]
     folder: str
 
     def nodes(self) -> DataFrame:
         """The models' trees as one node table."""
-        return saved_table(self.features.sparkSession, self.folder, "nodes")
+        return store.read_current(self.features.sparkSession, self.folder)
 
     def pairs(self) -> DataFrame:
         """Scores and labels of the test rows, written once as several reports read them."""
-        return models.holdout_pairs(self.features, self.split, self.models).checkpoint()
-
-
-def _slug(segment: str) -> str:
-    return segment.replace(" ", "_").lower()
-
-
-def saved_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table that each segment's saved model has, over all segments."""
-    return reduce(DataFrame.unionByName, [store.read_current(spark, os.path.join(folder, _slug(s), table)) for s in schemas.SEGMENTS])
-
-
-def load_trees(spark: SparkSession, folder: str) -> dict:
-    """The saved models as tree ensembles that score like them, missing values included."""
-    return trees.fill_missing(trees.load_ensembles(saved_table(spark, folder, "nodes")), saved_table(spark, folder, "fills"))
+        return models.holdout_pairs(self.features, self.split, trees.load_ensembles(self.nodes())).checkpoint()
 
 
 def _training_key(features: DataFrame, n_trees: int) -> str:
@@ -66,23 +48,13 @@ def _training_key(features: DataFrame, n_trees: int) -> str:
 
 
 def trained_models(w: Lending, n_trees: int = models.TREES) -> Trained:
-    """Train and save both segment models, or load those already trained on equal rows with equal settings."""
+    """Train and save both segment models, or take those already trained on equal rows with equal settings."""
     features = w.stable_features
     split = models.train_test_split(features).checkpoint()
-    index = w.workspace("models", _training_key(features, n_trees))
-    if store.current_version(w.spark, index) is not None:
-        folder = store.read_current(w.spark, index).collect()[0]["folder"]
-        fitted = {s: PipelineModel.load(os.path.join(folder, _slug(s), "pipeline")) for s in schemas.SEGMENTS}
-        return Trained(features, split, fitted, folder)
-    fitted = models.train_segment_models(features, split, n_trees)
-    folder = os.path.join(index, store.new_version_id())
-    for segment, model in fitted.items():
-        target = os.path.join(folder, _slug(segment))
-        model.write().save(os.path.join(target, "pipeline"))
-        store.write_version(models.export_node_table(model, segment, os.path.join(target, "gbt")), os.path.join(target, "nodes"))
-        store.write_version(models.fill_values(model, segment), os.path.join(target, "fills"))
-    store.write_version(w.spark.createDataFrame([(folder,)], "folder string"), index)
-    return Trained(features, split, fitted, folder)
+    folder = w.workspace("models", _training_key(features, n_trees), "nodes")
+    if store.current_version(w.spark, folder) is None:
+        store.write_version(models.train_segment_models(features, split, n_trees), folder)
+    return Trained(features, split, folder)
 
 
 def evaluate_segment_models(spark: SparkSession, base_dir: str, n_trees: int = models.TREES) -> DataFrame:
@@ -100,7 +72,8 @@ def compare_pooled_model(spark: SparkSession, base_dir: str, n_trees: int = mode
     """Whether one model for all borrowers ranks or prices a segment worse than the segment's own model."""
     trained = trained_models(Lending(spark, base_dir), n_trees)
     pooled = models.train_pooled_model(trained.features, trained.split, n_trees)
-    return models.compare_pooled(trained.pairs(), models.pooled_holdout_pairs(trained.features, trained.split, pooled).checkpoint())
+    pairs = models.pooled_holdout_pairs(trained.features, trained.split, trees.load_ensembles(pooled))
+    return models.compare_pooled(trained.pairs(), pairs.checkpoint())
 
 
 def score_with_trained_models(spark: SparkSession, base_dir: str, n_trees: int = models.TREES) -> DataFrame:
@@ -108,5 +81,5 @@ def score_with_trained_models(spark: SparkSession, base_dir: str, n_trees: int =
     w = Lending(spark, base_dir)
     trained = trained_models(w, n_trees)
     path = w.workspace("trained_assessments")
-    store.write_version(trees.score(trained.features, load_trees(spark, trained.folder)).drop("margin"), path)
+    store.write_version(trees.score(trained.features, trees.load_ensembles(trained.nodes())).drop("margin"), path)
     return store.read_current(spark, path).select("borrower_id", "borrower_type", "risk_probability", "risk_category")

@@ -1,35 +1,82 @@
-"""Trained segment models against their exported trees."""
+"""Segment models from histograms, and reports on tree models."""
 
 import os
-import uuid
-from functools import reduce
+import random
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.operators import attributions, models, trees
+from riskloom.operators import attributions, boosting, metrics, models, trees
 from riskloom.plans.context import Lending
-from riskloom.sources import schemas, store
+from riskloom.sources import schemas
 
 
-def test_exported_trees_score_like_the_model_with_missing_values(spark, data_dir):
-    features = Lending(spark, os.path.join(data_dir, "sf0.001")).stable_features
-    fitted = models.train_segment_models(features, features.select("borrower_id", F.lit("train").alias("split")), trees=3)
-    folder = os.path.join(store.shared_dir(spark), uuid.uuid4().hex)
-    nodes = [models.export_node_table(m, s, os.path.join(folder, s.replace(" ", "_"))) for s, m in fitted.items()]
-    fills = [models.fill_values(m, s) for s, m in fitted.items()]
-    ensembles = trees.fill_missing(trees.load_ensembles(reduce(DataFrame.unionByName, nodes)), reduce(DataFrame.unionByName, fills))
+def test_first_split_lowers_the_loss_most(spark):
+    """Two made-up features with few values, missing ones among them, against every possible split."""
+    draw = random.Random(4)
+    rows = [("s", draw.choice([None, 1.0, 2.0, 3.0, 4.0]), draw.choice([None, -1.0, 0.5])) for _ in range(400)]
+    rows = [(*r, int(draw.random() < (0.8 if r[1] in (None, 1.0) else 0.3))) for r in rows] + [("s", 1.0, 0.5, None), (None, 1.0, 0.5, 1)]
+    df = spark.createDataFrame(rows, "g string, x double, y double, label int")
+    nodes = boosting.fit(df, "g", {"s": ["x", "y"], "none": ["x"]}, "label", boosting.Settings(trees=1, depth=1)).collect()
+
+    def score(part):
+        return sum(0.5 - r[3] for r in part) ** 2 / (len(part) / 4 + 1)
+
+    known, best = rows[:400], []
+    for k, name in ((1, "x"), (2, "y")):
+        for threshold in sorted({r[k] for r in known if r[k] is not None}):
+            for null_left in (False, True):
+                left = [r for r in known if (null_left if r[k] is None else r[k] <= threshold)]
+                right = [r for r in known if r not in left]
+                best.append(((score(left) + score(right) - score(known)) / 2, name, threshold, null_left, len(left)))
+    root = next(r for r in nodes if r["node_id"] == 0)
+    gain, name, threshold, null_left, n_left = max(best)
+    assert (root["feature"], root["threshold"], root["null_left"]) == (name, threshold, null_left) and abs(root["gain"] - gain) < 1e-9
+    assert root["cover"] == 400 and next(r for r in nodes if r["node_id"] == root["left_child"])["cover"] == n_left
 
+
+def test_trained_trees_explain_their_scores_with_missing_values(spark, data_dir):
+    features = Lending(spark, os.path.join(data_dir, "sf0.001")).stable_features
     names = sorted({f for s in schemas.SEGMENTS for f in schemas.SEGMENT_FEATURES[s]})
-    gaps = {f: F.when(F.xxhash64("borrower_id", F.lit(f)) % 3 != 0, F.col(f)) for f in names}
-    rows = features.withColumns(gaps)
-    expected = {r[0]: r[1] for r in models.score_with_models(rows, fitted).select("borrower_id", "risk_probability").collect()}
-    scored = {r[0]: r[1:] for r in trees.score(rows, ensembles).select("borrower_id", "risk_probability", "margin").collect()}
-    assert expected.keys() == scored.keys() and len(expected) > 500
-    assert all(abs(expected[b] - scored[b][0]) < 1e-9 for b in expected)
-
-    explained = attributions.contributions(rows, ensembles, schemas.SEGMENT_FEATURES).select("borrower_id", "margin").distinct()
-    assert all(abs(r["margin"] - scored[r["borrower_id"]][1]) < 1e-9 for r in explained.collect())
+    rows = features.withColumns({f: F.when(F.xxhash64("borrower_id", F.lit(f)) % 3 != 0, F.col(f)) for f in names})
+    nodes = models.train_segment_models(rows, rows.select("borrower_id", F.lit("train").alias("split")), trees=3)
+    ensembles = trees.load_ensembles(nodes)
+    assert any(n.null_left for ts in ensembles.values() for t in ts for n in t.values())
+    scored = {r[0]: r[1] for r in trees.score(rows, ensembles).select("borrower_id", "margin").collect()}
+    explained = {r[0]: r[1] for r in attributions.contributions(rows, ensembles, schemas.SEGMENT_FEATURES).select("borrower_id", "margin").distinct().collect()}
+    assert explained.keys() == scored.keys() and all(abs(explained[b] - m) < 1e-9 for b, m in scored.items())
+
+
+def test_ranks_as_well_as_the_general_learner(spark, data_dir):
+    """Both learn the same rows with the same number, depth and step of trees.
+
+    The large table is used because some hundred test rows place an AUC too roughly for the comparison.
+    """
+    features = Lending(spark, os.path.join(data_dir, "sf0.1")).stable_features
+    split = models.train_test_split(features).checkpoint()
+    own = {r["borrower_type"]: r["auc"] for r in metrics.roc_auc(models.holdout_pairs(features, split, trees.load_ensembles(models.train_segment_models(features, split, 15)))).collect()}
+    for segment, names in schemas.SEGMENT_FEATURES.items():
+        mine = features.where(F.col("borrower_type") == segment).select("borrower_id", "borrower_type", F.col("is_default").cast("double").alias("label"), *(F.col(f).cast("double") for f in names))
+        filled = [f"in_{f}" for f in names]
+        mine = VectorAssembler(inputCols=filled, outputCol="x").transform(Imputer(inputCols=names, outputCols=filled, strategy="median").fit(mine).transform(mine))
+        learner = GBTClassifier(featuresCol="x", labelCol="label", maxIter=15, maxDepth=models.DEPTH, stepSize=models.STEP, seed=models.SEED)
+        fitted = learner.fit(models.split_rows(mine, split, "train").cache())
+        pairs = fitted.transform(models.split_rows(mine, split, "test")).select("borrower_id", "borrower_type", vector_to_array("probability")[1].alias("score"), F.col("label").cast("int").alias("label"))
+        assert own[segment] > metrics.roc_auc(pairs).collect()[0]["auc"] - 0.005
+
+
+def test_long_histograms_do_not_depend_on_the_cut_into_tasks(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    rows = [("s", float(x), int(x + draw.normal() > 0)) for x in draw.normal(size=3000)]
+    df, found = spark.createDataFrame(rows, "g string, x double, label int").repartition(7), []
+    for block, task, refresh in ((8192, 10**6, 20), (100, 200, 2)):
+        for name, value in (("BLOCK", block), ("TASK_ROWS", task), ("REFRESH", refresh)):
+            monkeypatch.setattr(boosting, name, value)
+        found.append(boosting.fit(df, "g", {"s": ["x"]}, "label", boosting.Settings(trees=5, depth=2)).collect())
+    assert [r[:7] for r in found[0]] == [r[:7] for r in found[1]]
 
 
 def test_utility_sensitivity_equals_two_separate_scorings(spark, data_dir):
