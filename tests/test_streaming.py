@@ -107,3 +107,15 @@ def test_a_stopped_upsert_changes_nothing(spark):
         table.upsert(broken, lambda df: [F.col("v")], 1)
     again = KeyedTable(spark, path, "id", table.schema)
     assert sorted(map(tuple, again.read().collect())) == [(1, 1), (2, 1)] and again.last_batch == 0
+
+
+def test_a_repeated_key_is_refused(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current")
+    table = KeyedTable(spark, path, "id", "id int, v int", buckets=2)
+    first = spark.createDataFrame([(1, 1), (2, 1)], "id int, v int")
+    table.replace(first, first)
+    for rows in ([(1, 5), (1, 6)], [(1, 5), (None, 6)]):
+        repeated = spark.createDataFrame(rows, "id int, v int")
+        with pytest.raises(ValueError, match="id is missing or repeated"):
+            table.replace(repeated, repeated)
+    assert sorted(map(tuple, KeyedTable(spark, path, "id", "id int, v int").read().collect())) == [(1, 1), (2, 1)]
