@@ -21,7 +21,7 @@ from riskloom.llm.storage import stored
 #: How the piece tokenizer writes a space.
 MARK = "▁"
 #: Memory that one worker gives to known fragments, and fragments that it handles at once.
-REMEMBERED, FRAGMENTS = 96 << 20, 100_000
+REMEMBERED, FRAGMENTS = 64 << 20, 100_000
 #: Bits that a token id takes; vocabularies may not be larger.
 ID_BITS = 16
 #: Pairs, the most frequent ones, whose counts every task receives. Those of other pairs are joined.
@@ -240,7 +240,9 @@ def _id_words() -> pa.Array:
     return pa.array([f"{k}{end}" for end in (",", "|", ";", "") for k in range(1 << ID_BITS)])
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 300) -> Iterator[pa.RecordBatch]:
+    # A worker that encoded texts before doesn't need its fragments any more.
+    _spans.cache_clear()
     return (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows))
 
 
@@ -264,7 +266,7 @@ def pair_counts(spans: DataFrame) -> DataFrame:
     """(pair, n, best): the number of texts that link two ids, and whether no pair of the same first id has more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, 1000):
+        for batch in _slices(batches):
             met = Met(batch)
             row = np.repeat(np.arange(len(batch)), np.diff(met.links))
             seen = np.sort((row << 2 * ID_BITS) | met.pairs())
