@@ -87,8 +87,8 @@ def approval_policy_summary(decisions: DataFrame) -> DataFrame:
     )
 
 
-def scores_at_decision(applications: DataFrame, scores: DataFrame) -> DataFrame:
-    """Every application with the score in force when it was submitted; NULLs when there was none.
+def with_score_in_force(applications: DataFrame, scores: DataFrame) -> DataFrame:
+    """Applications with the score in force when each was submitted; NULLs when there was none.
 
     A score is in force from its ``scored_at`` until the borrower's next one, so each application meets at
     most one. The applications are the left side of the join, which adaptive execution splits when one
@@ -104,7 +104,12 @@ def scores_at_decision(applications: DataFrame, scores: DataFrame) -> DataFrame:
         (F.col("borrower_id") == F.col("_borrower")) & (F.col("scored_at") <= F.col("submitted_at"))
         & (F.col("_until").isNull() | (F.col("submitted_at") < F.col("_until")))
     )
-    return applications.join(periods, in_force, "left").select(
+    return applications.join(periods, in_force, "left").drop("_borrower", "_until")
+
+
+def scores_at_decision(applications: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every application's decision with the score in force when it was submitted."""
+    return with_score_in_force(applications, scores).select(
         "application_id", "borrower_id", "loan_status", "submitted_at", "scored_at", "model_version",
         "risk_probability", "risk_category",
     )

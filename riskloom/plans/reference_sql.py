@@ -691,3 +691,52 @@ REFRESH_DASHBOARD = " UNION ALL ".join(
     f"FROM (SELECT DISTINCT selection_id FROM filter_selections) s LEFT JOIN ({sql}) p USING (selection_id) GROUP BY 1"
     for name, sql in _PANEL_SQL.items()
 )
+
+_KNOWN = {"borrowers": "updated_at", "applications": "ingested_at", "risk_scores": "scored_at", "loan_outcomes": "reported_at"}
+
+
+def _month_end_sql(month: int) -> str:
+    """The loan book from the records that arrived before the end of a month of 2025."""
+    known = ",\n".join(
+        f"{name} AS (SELECT * FROM main.{name} WHERE {at} < TIMESTAMPTZ '2025-01-01 00:00:00+00' + INTERVAL {month} MONTH)" for name, at in _KNOWN.items())
+    return "(" + _with(known, *_BASE) + f"""
+SELECT last_day(DATE '2025-{month:02}-01') AS month_end, borrower_type, coalesce(risk_category, 'Unscored') AS risk_category,
+  count(*)::BIGINT AS loans, coalesce(sum(approved_loan_amount), 0) AS funded_amount,
+  count(*) FILTER (WHERE is_default = 1)::BIGINT AS known_defaults,
+  100.0 * count(*) FILTER (WHERE is_default = 1) / count(*) AS default_rate_pct
+FROM A JOIN P USING (borrower_id) LEFT JOIN R USING (borrower_id) LEFT JOIN L USING (borrower_id)
+WHERE loan_status = 'Approved' GROUP BY ALL)"""
+
+
+MONTH_END_PORTFOLIO = " UNION ALL ".join(_month_end_sql(month) for month in range(1, 13))
+
+_DECIDED = f"decided AS ({SCORES_AT_DECISION})"
+EXPECTED_LOSS_REPORT = _with(*_BASE, _DECIDED) + """,
+loans AS (
+  SELECT borrower_type, approved_loan_amount AS amount, is_default IS NOT DISTINCT FROM 1 AS lost,
+    CASE WHEN NOT isnan(risk_probability) THEN risk_probability END AS p,
+    CASE WHEN NOT isnan(risk_probability) THEN risk_category ELSE 'Unscored' END AS risk_category
+  FROM decided JOIN (SELECT application_id, approved_loan_amount FROM A) USING (application_id) JOIN P USING (borrower_id) JOIN L USING (borrower_id)
+  WHERE loan_status = 'Approved' AND NOT isnan(approved_loan_amount)
+)
+SELECT borrower_type, risk_category, count(*)::BIGINT AS loans, sum(amount) AS funded_amount, sum(amount * p) AS expected_loss,
+  coalesce(sum(amount) FILTER (WHERE lost), 0) AS realised_loss,
+  100 * coalesce(sum(amount) FILTER (WHERE lost), 0) / NULLIF(sum(amount) FILTER (WHERE NOT lost), 0) AS break_even_rate_pct
+FROM loans GROUP BY ALL"""
+
+APPROVAL_GAP_AT_EQUAL_RISK = _with(*_BASE, _DECIDED) + """,
+requests AS (
+  SELECT least(floor(risk_probability * 10), 9)::INT AS bin, borrower_type = 'Thin File' AS thin, loan_status = 'Approved' AS ok
+  FROM decided JOIN P USING (borrower_id) WHERE loan_status IS NOT NULL AND NOT isnan(risk_probability)
+),
+rates AS (
+  SELECT bin, count(*) FILTER (WHERE thin)::BIGINT AS thin_applications, count(*) FILTER (WHERE NOT thin)::BIGINT AS traditional_applications,
+    100 * avg(ok::INT) FILTER (WHERE thin) AS thin_rate_pct, 100 * avg(ok::INT) FILTER (WHERE NOT thin) AS traditional_rate_pct
+  FROM (SELECT * FROM requests UNION ALL SELECT -1, thin, ok FROM requests) GROUP BY bin
+)
+SELECT *, thin_rate_pct - traditional_rate_pct AS gap_pct FROM rates WHERE bin >= 0
+UNION ALL
+SELECT -1, coalesce(max(r.thin_applications), 0), coalesce(max(r.traditional_applications), 0), max(r.thin_rate_pct), max(r.traditional_rate_pct),
+  (SELECT sum((thin_rate_pct - traditional_rate_pct) * thin_applications)
+     / NULLIF(sum(thin_applications) FILTER (WHERE thin_rate_pct IS NOT NULL AND traditional_rate_pct IS NOT NULL), 0) FROM rates WHERE bin >= 0)
+FROM rates r WHERE bin = -1"""

@@ -26,6 +26,7 @@ JOBS = [
     ("borrowers", "signal_default_correlation"), ("portfolio", "refresh_dashboard"),
     ("streams", "stream_applications_ingest"), ("streams", "stream_daily_application_counts"),
     ("streams", "stream_risk_score_upserts"), ("streams", "stream_outcome_upserts"),
+    ("book", "month_end_portfolio"), ("book", "expected_loss_report"), ("book", "approval_gap_at_equal_risk"),
 ]
 
 
