@@ -15,6 +15,8 @@ SHINGLE = 5
 PARTS, ROWS = 10, 3
 #: Of the two bits kept of each minhash, similar lines share at least so many pairs, and most others fewer.
 ALIKE = 18
+#: Rare shingles that lines must share to be compared in full, where they have that many.
+SHARED = 8
 
 
 def _lines(df: DataFrame) -> DataFrame:
@@ -80,23 +82,31 @@ def _confirmed(lines: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
 
 
 def _rare_pairs(lines: DataFrame, members: DataFrame, links: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of ``members`` (line, bits) that share one of their rarest shingles and aren't joined by links.
+    """Pairs (a, b) of ``members`` (line, bits) that share several of their rarest shingles and aren't joined by links.
 
-    With all shingles in one order, similar lines share one among the first of each, as many as may
-    differ and one more. Rare ones come first: in lines made from a template, those of the fields, which
-    few lines share. The order needs no exact counts, so they are kept for a fixed number of cells.
+    With all shingles in one order, the first ones that two similar lines have in common stand near the front of
+    both: no more than the shingles in which they differ can come before. Rare ones come first: in lines made from
+    a template, those of the fields, which few lines share. The order needs no exact counts, so they are kept for
+    a fixed number of cells, and a shingle's place is one number, its rarity above its hash.
     """
     marks = _texts(lines, members.select("line")).select("line", F.explode(_shingles("text")).alias("h")).withColumn("cell", F.pmod("h", F.lit(1 << 18)))
-    counts = marks.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    ranked = marks.join(F.broadcast(counts), "cell").groupBy("line").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("all"))
-    first = F.slice("all", F.lit(1), (F.size("all") - F.floor(F.size("all") * F.lit(least)) + 1).cast("int"))
+    counts = marks.groupBy("cell").agg(F.least(F.floor(8 * F.log2(F.count(F.lit(1)))), F.lit(255)).alias("common"))
+    place = F.shiftleft("common", 55).bitwiseOR(F.shiftrightunsigned("h", 9))
+    ranked = marks.join(F.broadcast(counts), "cell").groupBy("line").agg(F.sort_array(F.collect_list(place)).alias("all"))
+    alike = F.floor(F.size("all") * F.lit(least))
+    ranked = ranked.withColumn("shared", F.least(F.lit(SHARED), F.greatest(alike, F.lit(1))).cast("int"))
+    first = F.slice("all", F.lit(1), (F.size("all") - alike + F.col("shared")).cast("int"))
     grouped = members.join(components(links).withColumnRenamed("id", "line"), "line", "left").select("line", "bits", F.coalesce("component", "line").alias("group"))
-    keyed = stored(ranked.select("line", F.explode(first["h"]).alias("h")).join(grouped, "line"))
+    keyed = stored(ranked.select("line", "shared", F.explode(first).alias("h")).join(grouped, "line"))
     # Lines of one group need no comparison, so those of a large group are only met by the lines outside it.
     main = keyed.groupBy("h").agg(F.min(F.struct("line", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    others = keyed.join(main, "h").where("group <> main").select("h", *(F.col(c).alias(f"{c}_a") for c in ("line", "bits", "group")))
-    met = others.join(keyed, "h").where((F.col("group") != F.col("group_a")) & _alike("bits", "bits_a"))
-    return stored(met.select(F.least("line", "line_a").alias("a"), F.greatest("line", "line_a").alias("b")).distinct())
+    others = keyed.join(main, "h").where("group <> main").select("h", "main", *(F.col(c).alias(f"{c}_a") for c in ("line", "bits", "group", "shared")))
+    # Two lines outside it meet once for each shingle, too.
+    once = (F.col("group") == F.col("main")) | (F.col("line") < F.col("line_a"))
+    met = others.join(keyed, "h").where((F.col("group") != F.col("group_a")) & once & _alike("bits", "bits_a"))
+    pairs = met.groupBy(F.least("line", "line_a").alias("a"), F.greatest("line", "line_a").alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.least("shared", "shared_a")).alias("shared"))
+    return stored(pairs.where("n >= shared").select("a", "b"))
 
 
 def similar_lines(lines: DataFrame, least: float) -> DataFrame:
