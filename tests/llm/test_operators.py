@@ -261,3 +261,15 @@ def test_empty_tables(spark, docs, vectors):
         quality.score_quality(none, quality.fit_quality(none, none.withColumn("q", F.lit(1)), "q")),
     ):
         assert found.count() == 0
+
+
+def test_extra_columns_come_through_the_pipeline_stages(spark):
+    """Also those named like columns that the operators add."""
+    extra = ["score", "n_removed", "spans", "_gone", "kept", "lang_pred", "a.b"]
+    rows = [(k, prose(60), None if k == 5 else "en", *range(k, k + len(extra))) for k in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"`{c}` long" for c in extra))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        filled = stage is corpus_pipeline.keep_identified
+        assert sorted(tuple(r) for r in found.collect()) == [(*r[:2], "en", *r[3:]) for r in rows] if filled else sorted(map(repr, found.collect())) == sorted(map(repr, docs.collect()))
