@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import language, linedups, neardups, passages, queries
@@ -10,32 +10,33 @@ from riskloom.llm.storage import stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, the only ones whose language can't be told.
+    """Drop documents without a letter, whose language can't be told, and null texts with them.
 
-    Where no document has a known language, none can be learned, and the letters alone decide.
+    The others keep their language label, and get the predicted one where they have none. Where no document has
+    a known language, none can be learned, and the letters alone decide.
     """
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    found = language.identify(_set_aside(docs), model).where(F.col("lang_pred") != language.UNKNOWN)
+    return _restored(found, docs, lang=F.coalesce(F.col("_others")["lang"], F.col("lang_pred")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that repeat an earlier one, and drop documents of which nothing is left."""
-    left = linedups.drop_repeated_lines(docs, "doc_id")
+    """Cut lines that repeat an earlier one, and drop documents of which nothing is left. Null texts stay."""
+    left = linedups.drop_repeated_lines(_set_aside(docs), "doc_id")
     return _counted(left.where((F.col("n_removed") == 0) | (F.trim("text") != "")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares five-word shingles to 80 % or more."""
     groups = neardups.near_duplicates(docs, "doc_id", size=5, percent=80)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur earlier in the corpus, and drop documents of which nothing is left."""
-    left = passages.remove_repeats(docs, "doc_id")
+    """Cut passages that occur earlier in the corpus, and drop documents of which nothing is left. A null text becomes empty."""
+    left = passages.remove_repeats(_set_aside(docs), "doc_id")
     # A cut may leave part of a character, which goes too; a replacement character of the text itself stays.
     whole = F.udf(lambda data: None if data is None else bytes(data).decode("utf-8", "ignore"), "string")
     text = F.coalesce(whole(F.when(F.col("n_removed") > 0, F.col("kept"))), F.col("kept").cast("string"))
@@ -47,11 +48,23 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return queries.packed(docs)
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Keys and texts, with all other columns in one, where no column that an operator adds can clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others, F.lit(0).alias("_")).alias("_others"))
+
+
+def _restored(df: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with some of them changed."""
+    kept = {c: F.col(c) if c in ("doc_id", "text") else F.col("_others").getField(c) for c in docs.columns}
+    return df.select(*((changed.get(c, column)).alias(c) for c, column in kept.items()))
+
+
 def _counted(df: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with the number of characters brought up to date."""
-    if "n_chars" in docs.columns:
-        df = df.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return df.select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return _restored(df, docs)
+    return _restored(df, docs, n_chars=F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [
