@@ -30,7 +30,12 @@ def common_dimension(df: DataFrame, vector: str) -> int:
 def matrix(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Rows of a list column as unit vectors in double precision."""
     flat = column.combine_chunks().flatten() if isinstance(column, pa.ChunkedArray) else column.flatten()
-    rows = flat.to_numpy(zero_copy_only=False).astype(float).reshape(-1, dimension)
+    return unit_rows(flat.to_numpy(zero_copy_only=False).reshape(-1, dimension))
+
+
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, in double precision."""
+    rows = rows.astype(float)
     rows = rows / np.abs(rows).max(1, keepdims=True, initial=1e-300)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import components
-from riskloom.llm.neighbours import common_dimension, matrix, usable
+from riskloom.llm.neighbours import common_dimension, matrix, unit_rows, usable
 from riskloom.llm.storage import stored
 
 #: Vectors in a block of the sequence.
@@ -21,6 +21,9 @@ BLOCK = 2048
 LEADING = 8
 #: Intervals of the sequence have 2**FAN parts.
 FAN = 3
+#: Stretches that the sequence is cut into at least, where it has so many blocks, and bytes of vectors in one at most.
+#: Every two stretches are compared in one group, so a block is sent once for each stretch, not for each block.
+STRETCHES, STRETCH_BYTES = 8, 32 << 20
 
 
 def principal_axes(df: DataFrame, dimension: int, rows: int = 20_000) -> np.ndarray:
@@ -30,13 +33,19 @@ def principal_axes(df: DataFrame, dimension: int, rows: int = 20_000) -> np.ndar
     return np.linalg.eigh(x.T @ x)[1][:, ::-1][:, :LEADING]
 
 
+def _number(df: DataFrame) -> str:
+    """NumPy's name for the numbers of the vectors."""
+    return "<f4" if df.schema["vector"].dataType.elementType.simpleString() == "float" else "<f8"
+
+
 def _blocks(df: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
     """The vectors in grid order, packed: part, turn, ids, copies, vectors, low, high.
 
     Grid cells are as wide as two linked vectors can be apart. ``low`` and ``high`` bound a block's
-    coordinates on the leading dimensions.
+    coordinates on the leading dimensions. Vectors are packed as they are, floats in four bytes.
     """
     dimension, lead = axes.shape
+    number = _number(df)
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,8 +58,8 @@ def _blocks(df: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
         part, turn, rest = TaskContext.get().partitionId(), 0, []
 
         def block(table: pa.Table) -> pa.RecordBatch:
-            x = matrix(table["vector"], dimension)
-            at = x @ axes
+            at = matrix(table["vector"], dimension) @ axes
+            x = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(number)
             one = [part, turn, *(table[n].to_numpy().astype("<i8").tobytes() for n in ("id", "copies")), x.tobytes(), at.min(0).tolist(), at.max(0).tolist()]
             return pa.RecordBatch.from_arrays([pa.array([v]) for v in one], ["part", "turn", "ids", "copies", "vectors", "low", "high"])
 
@@ -95,16 +104,31 @@ def close_blocks(boxes: DataFrame, reach: float) -> DataFrame:
     return pairs
 
 
-def _linked(batches: Iterator[pa.RecordBatch], dimension: int, least: float) -> Iterator[pa.RecordBatch]:
-    """For each pair of blocks, the linked vectors: id, links (copies counted), least id of the local component."""
-    for batch in batches:
-        for row in range(len(batch)):
-            value = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-            ids, copies, x = ([np.frombuffer(value[f"{n}_{s}"], kind) for s in "ij"] for n, kind in (("ids", "<i8"), ("copies", "<i8"), ("vectors", "<f8")))
-            near = x[0].reshape(-1, dimension) @ x[1].reshape(-1, dimension).T >= least
-            same = value["i"] == value["j"]
-            links = [near @ copies[1], near.T @ copies[0]]
+def stretches(pairs: DataFrame, side: int) -> DataFrame:
+    """(low_stretch, high_stretch, at): the blocks to compare for every two stretches of ``side`` places that hold a close pair (i, j)."""
+    low, high = (F.floor(F.col(end) / side).alias(name) for end, name in (("i", "low_stretch"), ("j", "high_stretch")))
+    return pairs.select(low, high, F.explode(F.array("i", "j")).alias("at")).distinct()
+
+
+def _linked(table: pa.Table, dimension: int, number: str, side: int, reach: float, least: float) -> pa.Table:
+    """The linked vectors of each close pair of blocks: id, links (copies counted), least id of the local component."""
+    blocks = table.sort_by("at").to_pylist()
+    ends = [[b for b in blocks if b["at"] // side == blocks[0][name]] for name in ("low_stretch", "high_stretch")]
+    out = [pa.table({name: pa.array([], pa.int64()) for name in ("id", "links", "lead")})]
+
+    def opened(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return *(np.frombuffer(block[n], "<i8") for n in ("ids", "copies")), unit_rows(np.frombuffer(block["vectors"], number).reshape(-1, dimension))
+
+    for one in ends[0]:
+        first = opened(one)
+        for two in ends[1]:
+            gap = np.maximum(np.subtract(one["low"], two["high"]), np.subtract(two["low"], one["high"])).clip(0)
+            if one["at"] > two["at"] or gap @ gap > reach * reach + 1e-9:
+                continue
+            ids, copies, x = zip(first, opened(two))
+            near = x[0] @ x[1].T >= least
             rows, columns = np.nonzero(near)
+            links = [np.bincount(rows, copies[1][columns], len(ids[0])), np.bincount(columns, copies[0][rows], len(ids[1]))]
             lead = [ids[0].copy(), ids[1].copy()]
             while len(rows):
                 before = lead[0][rows], lead[1][columns]
@@ -112,9 +136,10 @@ def _linked(batches: Iterator[pa.RecordBatch], dimension: int, least: float) ->
                 np.minimum.at(lead[1], columns, lead[0][rows])
                 if (before[0] == lead[0][rows]).all() and (before[1] == lead[1][columns]).all():
                     break
-            for side in (0,) if same else (0, 1):
-                hit = np.flatnonzero(links[side])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[side][hit]), pa.array(links[side][hit].astype(np.int64)), pa.array(lead[side][hit])], ["id", "links", "lead"])
+            for k in (0,) if one["at"] == two["at"] else (0, 1):
+                hit = np.flatnonzero(links[k])
+                out.append(pa.table({"id": ids[k][hit], "links": links[k][hit].astype(np.int64), "lead": lead[k][hit]}))
+    return pa.concat_tables(out)
 
 
 def linked_vectors(df: DataFrame, key: str, vector: str, least: float = 0.95) -> DataFrame:
@@ -136,15 +161,16 @@ def linked_vectors(df: DataFrame, key: str, vector: str, least: float = 0.95) ->
     blocks = stored(_blocks(distinct.select("id", "copies", "vector"), principal_axes(distinct, dimension), reach))
     bits = (blocks.agg(F.max("turn")).first()[0] or 0).bit_length()
     blocks = blocks.withColumn("at", F.shiftleft("part", bits) + F.col("turn"))
-    pairs = close_blocks(blocks.select("at", "low", "high"), reach)
-    for side in "ij":
-        own = blocks.select(F.col("at").alias(side), *(F.col(n).alias(f"{n}_{side}") for n in ("ids", "copies", "vectors")))
-        pairs = pairs.join(own, side)
+    number = _number(distinct)
+    top = (blocks.agg(F.max("at")).first()[0] or 0) + 1
+    most = STRETCH_BYTES // (BLOCK * dimension * np.dtype(number).itemsize)
+    side = max(1, min(most, -(-top // STRETCHES)))
+    dealt = stretches(close_blocks(blocks.select("at", "low", "high"), reach), side).join(blocks.drop("part", "turn"), "at")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _linked(batches, dimension, least)
+    def run(table: pa.Table) -> pa.Table:
+        return _linked(table, dimension, number, side, reach, least)
 
-    links = stored(pairs.mapInArrow(run, "id long, links long, lead long"))
+    links = stored(dealt.groupBy("low_stretch", "high_stretch").applyInArrow(run, "id long, links long, lead long"))
     groups = components(links.select(F.col("id").alias("a"), F.col("lead").alias("b")))
     counts = links.groupBy("id").agg((F.sum("links") - 1).alias("n_links"))
     found = distinct.join(counts, "id").join(groups, "id", "left").select("vector", "n_links", F.coalesce("component", "id").alias("component_id"))

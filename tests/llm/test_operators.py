@@ -89,6 +89,20 @@ def test_linked_vectors(vectors):
     assert found == {k: (sum(k in link for link in links), lead[k], lead[k] == k) for k in range(len(rows))}
 
 
+def test_vectors_are_sent_once_for_each_stretch(spark):
+    """Where all 64 blocks are close to each other, a block goes to eight groups, not to 64 pairs."""
+    pairs = spark.range(64).select(F.col("id").alias("i")).join(spark.range(64).select(F.col("id").alias("j")), F.expr("i <= j"))
+    dealt = vectordups.stretches(pairs, 8)
+    assert dealt.count() == 64 * 8
+    assert dealt.select("low_stretch", "high_stretch").distinct().count() == 36
+
+
+def test_linked_vectors_in_many_blocks(vectors, monkeypatch):
+    expected = sorted(vectordups.linked_vectors(vectors[1], "vec_id", "embedding").collect())
+    monkeypatch.setattr(vectordups, "BLOCK", 16)
+    assert sorted(vectordups.linked_vectors(vectors[1], "vec_id", "embedding").collect()) == expected
+
+
 def test_encoding_agrees_with_the_library_and_decodes(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rules = Tokenizer.from_file(path)
