@@ -24,7 +24,7 @@ MISSING = 63
 BLOCK = 8192
 #: Rows that a task of a pass handles at least, where there are so many.
 TASK_ROWS = 100_000
-#: Trees after which the rows' margins are written again, so that a pass applies few trees.
+#: Trees after which the rows' margins are written to the shared folder, so that a lost executor costs few trees.
 REFRESH = 20
 
 
@@ -99,41 +99,44 @@ def packed(rows: DataFrame, group: str, features: list[str], label: str, edges:
 BLOCKS = "group string, labels binary, bins binary, margins binary"
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], models: dict[str, list[Tree]], depth: int) -> Iterator[tuple[str, bytes, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block: group, packed bins, labels, bins by feature, and margins after the given trees."""
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block: group, packed bins, labels, bins by feature, and margins."""
     for batch in batches:
         for row in batch.to_pylist():
             labels = np.frombuffer(row["labels"], np.float32)
             bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(labels))
-            margins = np.frombuffer(row["margins"], float)
-            for tree in models[row["group"]]:
-                margins = margins + tree.value[tree.nodes(bins, depth)]
-            yield row["group"], row["bins"], labels, bins, margins
+            yield row["group"], row["bins"], labels, bins, np.frombuffer(row["margins"], float)
 
 
-def _refreshed(blocks: DataFrame, models: dict[str, list[Tree]], depth: int) -> DataFrame:
+def _refreshed(blocks: DataFrame, trees: dict[str, Tree], depth: int) -> DataFrame:
+    """The blocks with what each group's new tree adds to the margins."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, raw, labels, _, margins in _unpacked(batches, models, depth):
+        for group, raw, labels, bins, margins in _unpacked(batches):
+            margins = margins + trees[group].value[trees[group].nodes(bins, depth)]
             yield pa.RecordBatch.from_pylist([{"group": group, "labels": labels.tobytes(), "bins": raw, "margins": margins.tobytes()}],
                                              pa.schema([("group", pa.string()), *((n, pa.binary()) for n in ("labels", "bins", "margins"))]))
 
-    return blocks.mapInArrow(run, BLOCKS).checkpoint()
+    return blocks.mapInArrow(run, BLOCKS)
 
 
-def _histograms(blocks: DataFrame, models: dict[str, list[Tree]], growing: dict[str, Tree], level: int, settings: Settings, n_features: int) -> dict[str, np.ndarray]:
+def _histograms(blocks: DataFrame, growing: dict[str, Tree], level: int, n_features: int) -> dict[str, np.ndarray]:
     """Per group, sums over its rows by (node of the level, feature, bin): gradient, curvature, number."""
     shape = 1 << level, n_features, MISSING + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for group, _, labels, bins, margins in _unpacked(batches, models, settings.depth):
+        for group, _, labels, bins, margins in _unpacked(batches):
             chance = 1 / (1 + np.exp(-margins))
-            node = growing[group].nodes(bins, level) - (1 << level) + 1
-            cells = ((node * n_features + np.arange(n_features)[:, None]) * (MISSING + 1) + bins).ravel()
-            weights = np.tile(chance - labels, n_features), np.tile(chance * (1 - chance), n_features), None
-            found = np.stack([np.bincount(cells, w, minlength=np.prod(shape)) for w in weights])
-            sums[group] = sums.get(group, 0) + found
+            first = (growing[group].nodes(bins, level) - (1 << level) + 1) * (MISSING + 1)
+            weights = chance - labels, chance * (1 - chance), None
+            found = sums.setdefault(group, np.zeros((3, *shape)))
+            # One feature at a time, whose cells fit the processor's cache.
+            for k in range(n_features):
+                cells = first + bins[k]
+                for total, w in zip(found, weights):
+                    total[:, k] += np.bincount(cells, w, minlength=shape[0] * shape[2]).reshape(shape[0], shape[2])
         for group, found in sums.items():
+            found = found.reshape(3, -1)
             cells = np.flatnonzero(found[2])
             yield pa.RecordBatch.from_arrays([pa.array([group] * len(cells), pa.string()), pa.array(cells), *(pa.array(x[cells]) for x in found)], ["group", "cell", "g", "h", "n"])
 
@@ -209,17 +212,21 @@ def fit(rows: DataFrame, group: str, features: dict[str, list[str]], label: str,
     n_rows = blocks.agg(F.sum(F.octet_length("labels")) / 4).collect()[0][0] or 0
     blocks = blocks.coalesce(max(1, int(n_rows // TASK_ROWS)))
     models: dict[str, list[Tree]] = {g: [] for g in edges}
+    former = blocks
     for number in range(settings.trees if edges else 0):
-        recent = {g: trees[number - number % REFRESH :] for g, trees in models.items()}
-        if number and number % REFRESH == 0:
-            blocks = _refreshed(blocks, {g: trees[-REFRESH:] for g, trees in models.items()}, settings.depth)
         growing = {g: Tree.empty(settings.depth) for g in models}
         for level in range(settings.depth):
-            sums = _histograms(blocks, recent, growing, level, settings, len(names))
+            sums = _histograms(blocks, growing, level, len(names))
             for g, tree in growing.items():
                 grow_level(tree, level, sums[g], allowed[g], settings)
         for g, tree in growing.items():
             models[g].append(tree)
+        # The first pass over the blocks has stored them, so those that they were made from can go.
+        former.unpersist()
+        former, blocks = blocks, _refreshed(blocks, growing, settings.depth)
+        blocks = blocks.persist() if (number + 1) % REFRESH else blocks.checkpoint()
+    former.unpersist()
+    blocks.unpersist()
     nodes = [row for g, trees in models.items() for k, tree in enumerate(trees) for row in _node_rows(g, k, tree, names, edges[g], settings.depth)]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TREE_NODES.fields)
     return rows.sparkSession.createDataFrame(nodes, f"{schema}, null_left boolean")

@@ -79,6 +79,15 @@ def test_long_histograms_do_not_depend_on_the_cut_into_tasks(spark, monkeypatch)
     assert [r[:7] for r in found[0]] == [r[:7] for r in found[1]]
 
 
+def test_margins_are_brought_up_to_date_after_every_tree(spark, monkeypatch):
+    """So a pass never applies the earlier trees again."""
+    df = spark.createDataFrame([("s", float(x), x % 2) for x in range(40)], "g string, x double, label int")
+    refreshed, applied = boosting._refreshed, []
+    monkeypatch.setattr(boosting, "_refreshed", lambda blocks, trees, depth: applied.append(trees) or refreshed(blocks, trees, depth))
+    boosting.fit(df, "g", {"s": ["x"]}, "label", boosting.Settings(trees=3, depth=1))
+    assert [list(trees) for trees in applied] == [["s"]] * 3
+
+
 def test_utility_sensitivity_equals_two_separate_scorings(spark, data_dir):
     w = Lending(spark, os.path.join(data_dir, "sf0.001"))
     features, ensembles = w.stable_features, trees.load_ensembles(w.raw.tree_nodes)
