@@ -14,7 +14,10 @@ def stored(df: DataFrame) -> DataFrame:
 
     Cuts the lineage, so that a lost executor costs no recomputation, and later passes read only
     the columns they need.
+
+    Joins of the table sort and merge unless another hint is given. By the size of its compressed files
+    alone, Spark would send it whole through the driver, even where its rows are exploded first.
     """
     path = f"{shared_dir(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).hint("merge")

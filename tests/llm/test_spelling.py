@@ -1,6 +1,7 @@
 """Spelling variants on small made-up word lists."""
 
 from riskloom.llm import spelling
+from riskloom.llm.storage import stored
 
 
 def test_words_of_all_texts(spark):
@@ -21,3 +22,9 @@ def test_forms_and_roots(spark):
 
 def test_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_words_are_not_sent_whole_through_the_driver(spark):
+    words = stored(spark.createDataFrame([("banana", 1000), ("banna", 100)], "word string, n long"))
+    for found in (spelling.near_words(words), spelling.spelling_variants(words)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
