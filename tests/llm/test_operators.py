@@ -129,6 +129,11 @@ def test_near_duplicates(docs, texts):
     assert found == {k: (len(s), lead[k]) for k, s in enumerate(sets)}
 
 
+def test_near_duplicates_are_not_sent_whole_through_the_driver(docs):
+    found = neardups.near_duplicates(docs, "doc_id")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("copies", [passages.COPIES, 2])
 def test_repeated_passages(docs, texts, monkeypatch, copies):
     monkeypatch.setattr(passages, "COPIES", copies)
