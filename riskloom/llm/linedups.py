@@ -1,11 +1,17 @@
-"""Fuzzy duplicates among the lines of a corpus, with DataFrame functions alone."""
+"""Fuzzy duplicates among the lines of a corpus."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import components
+from riskloom.llm.shingles import chunks, text_bytes
 from riskloom.llm.storage import stored
 
 #: Bytes in a shingle. Shorter lines are compared as a whole.
@@ -18,7 +24,12 @@ ALIKE = 18
 #: Rare shingles that lines must share to be compared in full, where they have that many.
 SHARED = 8
 #: Lines in a bucket up to which each is compared with each. In larger ones that work would grow with their square.
-LARGE = 256
+#: They need a table of all their shingles instead, which is many times as large as their texts.
+LARGE = 2048
+#: Text and lines of one family that a task compares at once; a single longer line is never split.
+CELL_BYTES, CELL_LINES = 1 << 20, 2048
+#: Lines of a bucket that are compared with its others in one step.
+ROWS_AT_ONCE = 256
 
 
 def _lines(df: DataFrame) -> DataFrame:
@@ -27,20 +38,68 @@ def _lines(df: DataFrame) -> DataFrame:
     return split.where(F.trim("text") != "").withColumn("line", F.xxhash64("text"))
 
 
-def _sketches(lines: DataFrame) -> DataFrame:
-    """(line, parts, bits) of every distinct line: a hash of each part, and two bits of each minhash.
+def _shingle_values(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """(shingles of each text in turn, number of each text's): numbers that hold a shingle's bytes and, above them, its length."""
+    raw, ends = text_bytes(texts)
+    sizes = np.diff(ends)
+    counts = np.maximum(sizes - SHINGLE + 1, 1)
+    at = np.arange(counts.sum()) + np.repeat(ends[:-1] - np.cumsum(counts) + counts, counts)
+    padded = np.append(raw, np.zeros(SHINGLE, np.uint8)).astype(np.uint64)
+    every = np.full(len(raw), SHINGLE << 8 * SHINGLE, np.uint64)
+    for k in range(SHINGLE):
+        every |= padded[k : k + len(raw)] << np.uint64(8 * k)
+    values = every[at]
+    for k in np.flatnonzero(sizes < SHINGLE):
+        n = int(sizes[k])
+        values[counts[:k].sum()] = int.from_bytes(raw[ends[k] : ends[k + 1]].tobytes(), "little") | n << 8 * SHINGLE
+    return values, counts
 
-    The shingles are exploded and reduced again by a partial aggregate within the same stage, which
-    keeps them in generated code.
-    """
-    data = lines.select("line", F.col("text").cast("binary").alias("data"))
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("data") - SHINGLE + 1, F.lit(1)))
-    hashes = data.select("line", "data", F.explode(starts).alias("at")).select("line", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h"))
-    turns = [k * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for k in range(1, PARTS * ROWS + 1)]
-    least = hashes.groupBy("line").agg(*(F.min(F.shiftright(F.col("h").bitwiseXOR(F.lit(turn)), 32).cast("int")).alias(f"m{k}") for k, turn in enumerate(turns)))
-    parts = (F.xxhash64(F.lit(p), *(f"m{p * ROWS + k}" for k in range(ROWS))) for p in range(PARTS))
+
+def _turned(x: np.ndarray, by: int) -> np.ndarray:
+    return (x << np.uint64(by)) | (x >> np.uint64(64 - by))
+
+
+def _hashed(values: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """The hashes of shingles of one size, equal to those of the SQL function ``xxhash64``. Shorter ones are hashed by their own size."""
+    p1, p2, p3, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+    out = np.full(len(values), (0x27D4EB2F165667C5 + 42 + size) % (1 << 64), np.uint64)
+    if size >= 4:
+        out = _turned(out ^ (values & np.uint64(0xFFFFFFFF)) * p1, 23) * p2 + p3
+    for k in range(4 if size >= 4 else 0, size):
+        out = _turned(out ^ ((values >> np.uint64(8 * k)) & np.uint64(255)) * p5, 11) * p1
+    out = (out ^ (out >> np.uint64(33))) * p2
+    out = (out ^ (out >> np.uint64(29))) * p3
+    out ^= out >> np.uint64(32)
+    short = np.flatnonzero(values < np.uint64(size << 8 * SHINGLE))
+    if len(short):
+        out[short] = _hashed(values[short], size - 1)
+    return out
+
+
+def _least_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(line, m0, m1, ...): each line's minhashes, of 32 bits. Copies within a batch are hashed once."""
+    # Only the high half of a hash is kept.
+    turns = np.array([(k * 0x9E3779B97F4A7C15 % (1 << 64) >> 32) - (1 << 31) for k in range(1, PARTS * ROWS + 1)], np.int32)[:, None]
+    for batch in batches:
+        batch = batch.take(pa.array(np.unique(batch.column("line").to_numpy(), return_index=True)[1]))
+        for part in chunks(batch, limit=1 << 16):
+            values, counts = _shingle_values(part.column("text"))
+            high = (_hashed(values) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            least = np.full((len(part), PARTS * ROWS), np.iinfo(np.int32).max, np.int32)
+            for k, stop in enumerate(np.cumsum(counts)):
+                for at in range(stop - counts[k], stop, 1 << 16):
+                    np.minimum(least[k], (high[at : min(at + (1 << 16), stop)] ^ turns).min(1), out=least[k])
+            yield pa.RecordBatch.from_arrays([part.column("line"), *map(pa.array, least.T.copy())], ["line", *(f"m{k}" for k in range(PARTS * ROWS))])
+
+
+def _sketches(lines: DataFrame) -> DataFrame:
+    """(line, parts, bits) of every distinct line: a hash of each part, and two bits of each minhash."""
+    least = lines.select("line", "text").mapInArrow(_least_hashes, ", ".join(["line long", *(f"m{k} int" for k in range(PARTS * ROWS))]))
+    parts = [F.xxhash64(F.lit(p), *(f"m{p * ROWS + k}" for k in range(ROWS))).alias(f"p{p}") for p in range(PARTS)]
     bits = " | ".join(f"shiftleft(m{k} & 3L, {2 * k})" for k in range(PARTS * ROWS))
-    return least.select("line", F.array(*parts).alias("parts"), F.expr(bits).alias("bits"))
+    found = least.select("line", *parts, F.expr(bits).alias("bits"))
+    once = found.groupBy("line").agg(*(F.first(c).alias(c) for c in found.columns[1:]))
+    return once.select("line", F.array(*(f"p{p}" for p in range(PARTS))).alias("parts"), "bits")
 
 
 def _alike(a: str, b: str) -> Column:
@@ -69,25 +128,97 @@ def _perhaps_in(df: DataFrame, wanted: DataFrame, column: str, bits: int = 22) -
 
 
 def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(line, text), once for each wanted line."""
-    return stored(_perhaps_in(lines.select("line", "text"), wanted, "line").join(wanted, "line").groupBy("line").agg(F.first("text").alias("text")))
+    """The wanted lines, once each, with their text."""
+    return stored(_perhaps_in(lines.select("line", "text"), wanted, "line").join(wanted, "line").groupBy(*wanted.columns).agg(F.first("text").alias("text")))
 
 
-def _confirmed(lines: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+def _similar(texts: pa.Table, pairs: pa.Table, least: float) -> pa.Table:
     """Those of the pairs (a, b) whose whole shingle sets have a similarity of ``least`` or more."""
-    texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    for side in "ab":
-        pairs = pairs.join(texts.withColumnsRenamed({"line": side, "text": f"text_{side}"}), side)
-    sets = pairs.select("a", "b", _shingles("text_a").alias("s_a"), _shingles("text_b").alias("s_b"))
-    counts = sets.select("a", "b", F.size("s_a").alias("n_a"), F.size("s_b").alias("n_b"), F.size(F.array_intersect("s_a", "s_b")).alias("common"))
-    return stored(counts.where(F.col("common") >= least * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"))
+    texts = texts.sort_by("line")
+    values, counts = _shingle_values(texts["text"])
+    sets = [np.unique(part) for part in np.split(values, np.cumsum(counts)[:-1])]
+    sizes = np.array([len(s) for s in sets])
+    i, j = (np.searchsorted(texts["line"].to_numpy(), pairs[side].to_numpy()) for side in "ab")
+    # Sets whose sizes differ too much can't be similar.
+    able = np.flatnonzero(np.minimum(sizes[i], sizes[j]) >= least * np.maximum(sizes[i], sizes[j]))
+    common = np.zeros(len(able), np.int64)
+    for k, (one, two) in enumerate(zip(i[able], j[able])):
+        both = np.sort(np.concatenate((sets[one], sets[two])))
+        common[k] = np.count_nonzero(both[1:] == both[:-1])
+    return pairs.select(["a", "b"]).take(able[common >= least * (sizes[i[able]] + sizes[j[able]] - common)])
+
+
+def _confirmed(lines: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs (a, b) whose whole shingle sets have a similarity of ``least`` or more.
+
+    Pairs are dealt to cells by the least line that their first one is paired with, which most lines of a family
+    have in common. So a text is sent once to each of a few cells, not once for each of its pairs. Families too
+    large for a cell are parted by both lines of a pair.
+    """
+    ends = (pairs.groupBy(F.col(x).alias("line")).agg(F.min(F.least("a", "b")).alias("home")) for x in "ab")
+    homes = stored(reduce(DataFrame.unionByName, ends).groupBy("line").agg(F.min("home").alias("home")))
+    texts = _texts(lines, homes)
+    size = F.sum(F.octet_length("text"))
+    parts = F.ceil(F.greatest(size / CELL_BYTES, F.count(F.lit(1)) / CELL_LINES))
+    sizes = stored(texts.groupBy("home").agg(size.alias("size"), parts.alias("parts")))
+    cells = int((sizes.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0) // CELL_BYTES + 1)
+    parted = homes.join(sizes.where("parts > 1"), "home", "left").select(F.col("line").alias("a"), "home", F.coalesce("parts", F.lit(1)).alias("parts"))
+    turns = (F.pmod(F.xxhash64(x), F.col("parts")) for x in "ab")
+    dealt = stored(pairs.join(parted, "a").select("a", "b", F.pmod(F.xxhash64("home", *turns), F.lit(cells)).alias("cell")))
+    needed = reduce(DataFrame.unionByName, (dealt.select("cell", F.col(x).alias("line")).distinct() for x in "ab")).distinct()
+    sent = needed.withColumnRenamed("cell", "_cell").join(texts.select("line", "text"), "line")
+
+    def compare(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        return _similar(texts, pairs, least)
+
+    return stored(sent.groupBy("_cell").cogroup(dealt.groupBy("cell")).applyInArrow(compare, "a long, b long"))
+
+
+def _met(members: pa.Table) -> pa.Table:
+    """Pairs (a, b) of lines of one bucket but of different groups that may be similar."""
+    members = members.sort_by([("piece", "ascending"), ("band", "ascending")])
+    piece, band, line, bits, group, turn, across = (members[c].to_numpy() for c in ("piece", "band", "line", "bits", "group", "turn", "across"))
+    edges = np.flatnonzero((piece[1:] != piece[:-1]) | (band[1:] != band[:-1])) + 1
+    names, line = np.unique(line, return_inverse=True)
+    found = [np.zeros(0, np.int64)]
+    for start, stop in zip([0, *edges], [*edges, len(line)]):
+        for at in range(start, stop - 1, ROWS_AT_ONCE):
+            some, rest = slice(at, min(at + ROWS_AT_ONCE, stop)), slice(at, stop)
+            apart = bits[some, None] ^ bits[None, rest]
+            alike = np.bitwise_count((apart | (apart >> 1)) & (0x5555555555555555 >> (64 - 2 * PARTS * ROWS))) <= PARTS * ROWS - ALIKE
+            near = alike & (group[some, None] != group[None, rest]) & ((turn[some, None] != turn[None, rest]) == across[at])
+            i, j = np.nonzero(near)
+            i, j = line[i + at], line[j + at]
+            found.append(np.unique(np.minimum(i, j) * len(names) + np.maximum(i, j)))
+    pairs = np.unique(np.concatenate(found))
+    return pa.table({"a": names[pairs // len(names)], "b": names[pairs % len(names)]})
+
+
+def _bucket_links(lines: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Similar lines (a, b) among ``members`` (band, line, bits, group) of one bucket but of different groups; some come twice.
+
+    Buckets whose first lines belong together go to the same task, each line's text once with them, and lines
+    are paired there. So what is sent grows with the lines, not with their pairs. Where such a family is too large
+    for a task, its lines are parted, and every two parts meet in a task of their own.
+    """
+    leads = stored(members.groupBy("band").agg(F.min("line").alias("lead")))
+    homes = members.join(leads, "band").groupBy(F.col("line").alias("lead")).agg(F.min("lead").alias("home"))
+    placed = stored(members.join(leads.join(homes, "lead").select("band", "home"), "band"))
+    texts = _texts(lines, placed.select("line").distinct())
+    size = F.sum(F.octet_length("text"))
+    parts = F.ceil(F.greatest(size / CELL_BYTES, F.count(F.lit(1)) / CELL_LINES))
+    sizes = stored(placed.select("home", "line").distinct().join(texts, "line").groupBy("home").agg(size.alias("size"), parts.cast("int").alias("parts")))
+    cells = int((sizes.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0) // CELL_BYTES + 1)
+    turn = F.pmod(F.xxhash64("line"), F.col("parts")).cast("int")
+    met = placed.join(sizes, "home").withColumn("turn", turn).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    piece = F.xxhash64("home", F.least("turn", "other"), F.greatest("turn", "other"))
+    dealt = stored(met.select("band", "line", "bits", "group", "turn", (F.col("turn") != F.col("other")).alias("across"), piece.alias("piece")).withColumn("cell", F.pmod("piece", F.lit(cells))))
+    sent = dealt.select(F.col("cell").alias("_cell"), "line").distinct().join(texts, "line")
 
+    def compare(texts: pa.Table, members: pa.Table) -> pa.Table:
+        return _similar(texts, _met(members), least)
 
-def _bucket_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``members`` (band, line, bits, group) of one bucket but of different groups that may be similar."""
-    others = members.withColumnsRenamed({"line": "a", "bits": "bits_a", "group": "group_a"})
-    met = members.join(others, "band").where((F.col("a") < F.col("line")) & (F.col("group") != F.col("group_a")) & _alike("bits", "bits_a"))
-    return stored(met.select("a", F.col("line").alias("b")).distinct())
+    return stored(sent.groupBy("_cell").cogroup(dealt.toDF(*dealt.columns).groupBy("cell")).applyInArrow(compare, "a long, b long"))
 
 
 def _rare_pairs(lines: DataFrame, members: DataFrame, least: float) -> DataFrame:
@@ -140,11 +271,9 @@ def similar_lines(lines: DataFrame, least: float) -> DataFrame:
         return links
     groups = components(links).withColumnRenamed("id", "line")
     members = stored(members.join(groups, "line", "left").withColumn("group", F.coalesce("component", "line")).drop("component"))
-    pairs = _bucket_pairs(members.where(F.col("n") <= LARGE).drop("n"))
+    links = links.unionByName(_bucket_links(lines, members.where(F.col("n") <= LARGE).drop("n"), least))
     large = stored(members.where(F.col("n") > LARGE).select("line", "bits", "group").distinct())
-    if not large.isEmpty():
-        pairs = pairs.unionByName(_rare_pairs(lines, large, least)).distinct()
-    return links.unionByName(_confirmed(lines, pairs, least))
+    return links if large.isEmpty() else links.unionByName(_confirmed(lines, _rare_pairs(lines, large, least), least))
 
 
 def drop_repeated_lines(df: DataFrame, key: str, text: str = "text", least: float = 0.8) -> DataFrame:

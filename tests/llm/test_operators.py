@@ -201,6 +201,27 @@ def test_lines_of_small_and_large_buckets_are_joined_alike(spark, monkeypatch):
         assert len(asked) == (large == 2)
 
 
+def test_tables_grow_with_the_lines_of_a_family_not_with_its_pairs(spark, monkeypatch):
+    """Lines made up from one template; nearly all pairs share a bucket, and only each line and its copy with one letter more are similar."""
+    draw = random.Random(11)
+    template = prose(32)
+    fields = ["".join(draw.choices("abcdefghij", k=50)) for _ in range(150)]
+    lines = [f"{template} {field}{end}" for field in fields for end in ("", "x")]
+    keep, sizes = linedups.stored, []
+
+    def counted(df):
+        out = keep(df)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(linedups, "stored", counted)
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = linedups.drop_repeated_lines(rows, "doc_id", least=0.9).where("n_removed = 0")
+    assert {r["doc_id"] for r in found.collect()} == set(range(0, len(lines), 2))
+    bands = 2 * (linedups.PARTS // 2) * (linedups.PARTS // 2 - 1) // 2
+    assert max(sizes) <= bands * len(lines)
+
+
 def test_short_lines_that_differ_in_a_letter_or_a_word(spark):
     """Of the pairs whose whole shingle sets are similar, nearly all are found, and no other."""
     draw, rows, similar = random.Random(11), [], []
