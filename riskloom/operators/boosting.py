@@ -1,8 +1,8 @@
 """Boosted trees for binary labels, grown level by level from histograms.
 
-Features are cut into bins once. Each level of a tree then takes one aggregate over the rows: the sums of
+Features are cut into bins once. Each level of a tree then takes one pass over the rows: the sums of
 gradients and curvatures per node, feature and bin. Those sums, whose number depends on the settings alone,
-reach the driver, which picks the splits. Models of several groups grow side by side in the same jobs.
+reach the driver once from each task, and it picks the splits. Models of several groups grow side by side in the same jobs.
 A missing value goes to the side where it lowers the loss more.
 """
 
@@ -13,17 +13,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.sources import schemas
 
 #: Bin of missing values. Other values have at most so many bins less one.
 MISSING = 63
-#: Rows packed into one, so that a pass moves few of them.
-BLOCK = 8192
-#: Rows that a task of a pass handles at least, where there are so many.
-TASK_ROWS = 100_000
+#: Rows packed into one at least, while a task has so many, so that a pass moves few of them.
+BLOCK = 32_768
+#: Rows that a task of a pass handles at least, where there are so many, and at most, where cores are few.
+TASK_ROWS, MOST_TASK_ROWS = 100_000, 4_000_000
 #: Trees after which the rows' margins are written to the shared folder, so that a lost executor costs few trees.
 REFRESH = 20
 
@@ -61,11 +62,20 @@ class Tree:
 
     def nodes(self, bins: np.ndarray, levels: int) -> np.ndarray:
         """Node that each row reaches after so many levels; ``bins`` has a line for each feature."""
-        at, row = np.zeros(bins.shape[1], np.int64), np.arange(bins.shape[1])
-        for _ in range(levels):
-            value = bins[self.feature[at], row]
-            left = np.where((value == MISSING) & (self.feature[at] >= 0), self.missing_left[at], value <= self.cut[at])
-            at = 2 * at + 2 - left
+        at = np.zeros(bins.shape[1], np.int64)
+        inside = {0: np.ones(bins.shape[1], bool)}
+        # One comparison of a whole line for each node is faster than looking up every row's feature.
+        for node in range((1 << levels) - 1):
+            here = inside.pop(node)
+            right = np.zeros_like(here)
+            if self.feature[node] >= 0:
+                value = bins[self.feature[node]]
+                right = here & (value > self.cut[node])
+                if self.missing_left[node]:
+                    right &= value != MISSING
+            inside[2 * node + 1], inside[2 * node + 2] = here & ~right, right
+        for node, here in inside.items():
+            at[here] = node
         return at
 
 
@@ -81,16 +91,19 @@ def packed(rows: DataFrame, group: str, features: list[str], label: str, edges:
     values = [F.col(f).cast("double").alias(f"_f{k}") for k, f in enumerate(features)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, BLOCK) for whole in batches for at in range(0, len(whole), BLOCK)):
+        waiting: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for batch in batches:
             groups = np.array(batch.column(0).to_pylist(), object)
             labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float32)
             columns = [batch.column(k + 2).to_numpy(zero_copy_only=False).astype(float) for k in range(len(features))]
-            out = []
             for name in sorted(set(groups)):
                 mine = groups == name
                 bins = [np.where(np.isnan(c[mine]), MISSING, np.searchsorted(e, c[mine])).astype(np.uint8) for c, e in zip(columns, edges[name])]
-                out.append((name, labels[mine].tobytes(), np.stack(bins).tobytes(), np.zeros(mine.sum()).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.string(), *[pa.binary()] * 3))], ["group", "labels", "bins", "margins"])
+                waiting.setdefault(name, []).append((labels[mine], np.stack(bins)))
+                if sum(len(part) for part, _ in waiting[name]) >= BLOCK:
+                    yield _block(name, waiting.pop(name))
+        for name, parts in waiting.items():
+            yield _block(name, parts)
 
     known = rows.where(F.col(group).isNotNull() & F.col(label).isNotNull()).select(F.col(group).alias("group"), F.col(label).cast("double"), *values)
     return known.mapInArrow(run, BLOCKS)
@@ -99,33 +112,42 @@ def packed(rows: DataFrame, group: str, features: list[str], label: str, edges:
 BLOCKS = "group string, labels binary, bins binary, margins binary"
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block: group, packed bins, labels, bins by feature, and margins."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            labels = np.frombuffer(row["labels"], np.float32)
-            bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(labels))
-            yield row["group"], row["bins"], labels, bins, np.frombuffer(row["margins"], float)
+def _block(group: str, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One block of the labels and bins of some rows, with margins of 0."""
+    labels, bins = np.concatenate([y for y, _ in parts]), np.concatenate([x for _, x in parts], 1)
+    found = [group], [labels.tobytes()], [bins.tobytes()], [np.zeros(len(labels)).tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.string(), *[pa.binary()] * 3))], ["group", "labels", "bins", "margins"])
 
 
-def _refreshed(blocks: DataFrame, trees: dict[str, Tree], depth: int) -> DataFrame:
+#: Group, labels, bins by feature, and margins of some rows.
+Block = tuple[str, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _unpacked(row: Row) -> Block:
+    labels = np.frombuffer(row["labels"], np.float32)
+    return row["group"], labels, np.frombuffer(row["bins"], np.uint8).reshape(-1, len(labels)), np.frombuffer(row["margins"], float)
+
+
+def _refreshed(blocks: RDD[Block], trees: dict[str, Tree], depth: int) -> RDD[Block]:
     """The blocks with what each group's new tree adds to the margins."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, raw, labels, bins, margins in _unpacked(batches):
-            margins = margins + trees[group].value[trees[group].nodes(bins, depth)]
-            yield pa.RecordBatch.from_pylist([{"group": group, "labels": labels.tobytes(), "bins": raw, "margins": margins.tobytes()}],
-                                             pa.schema([("group", pa.string()), *((n, pa.binary()) for n in ("labels", "bins", "margins"))]))
+    def run(block: Block) -> Block:
+        group, labels, bins, margins = block
+        return group, labels, bins, margins + trees[group].value[trees[group].nodes(bins, depth)]
+
+    return blocks.map(run)
 
-    return blocks.mapInArrow(run, BLOCKS)
 
+def _added(one: dict[str, np.ndarray], other: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {**one, **{group: one[group] + sums if group in one else sums for group, sums in other.items()}}
 
-def _histograms(blocks: DataFrame, growing: dict[str, Tree], level: int, n_features: int) -> dict[str, np.ndarray]:
+
+def _histograms(blocks: RDD[Block], growing: dict[str, Tree], level: int, n_features: int) -> dict[str, np.ndarray]:
     """Per group, sums over its rows by (node of the level, feature, bin): gradient, curvature, number."""
     shape = 1 << level, n_features, MISSING + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(part: Iterator[Block]) -> Iterator[dict[str, np.ndarray]]:
         sums: dict[str, np.ndarray] = {}
-        for group, _, labels, bins, margins in _unpacked(batches):
+        for group, labels, bins, margins in part:
             chance = 1 / (1 + np.exp(-margins))
             first = (growing[group].nodes(bins, level) - (1 << level) + 1) * (MISSING + 1)
             weights = chance - labels, chance * (1 - chance), None
@@ -135,20 +157,9 @@ def _histograms(blocks: DataFrame, growing: dict[str, Tree], level: int, n_featu
                 cells = first + bins[k]
                 for total, w in zip(found, weights):
                     total[:, k] += np.bincount(cells, w, minlength=shape[0] * shape[2]).reshape(shape[0], shape[2])
-        for group, found in sums.items():
-            found = found.reshape(3, -1)
-            cells = np.flatnonzero(found[2])
-            yield pa.RecordBatch.from_arrays([pa.array([group] * len(cells), pa.string()), pa.array(cells), *(pa.array(x[cells]) for x in found)], ["group", "cell", "g", "h", "n"])
-
-    parts = blocks.mapInArrow(run, "group string, cell long, g double, h double, n double")
-    table = parts.groupBy("group", "cell").agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("n").alias("n")).toArrow().to_pydict()
-    out = {group: np.zeros((3, np.prod(shape))) for group in growing}
-    groups = np.array(table["group"], object)
-    for group, sums in out.items():
-        mine = np.flatnonzero(groups == group)
-        for k, name in enumerate("ghn"):
-            sums[k, np.array(table["cell"], np.int64)[mine]] = np.array(table[name], float)[mine]
-    return {group: sums.reshape(3, *shape) for group, sums in out.items()}
+        yield sums
+
+    return {group: np.zeros((3, *shape)) for group in growing} | blocks.mapPartitions(run).fold({}, _added)
 
 
 def grow_level(tree: Tree, level: int, sums: np.ndarray, allowed: np.ndarray, settings: Settings) -> None:
@@ -198,6 +209,11 @@ def _node_rows(group: str, number: int, tree: Tree, features: list[str], edges:
             yield group, number, at, None, None, None, None, float(tree.value[at]), float(tree.cover[at]), None, None
 
 
+def _tasks(n_rows: int, cores: int) -> int:
+    """Tasks of a pass: one for each core where rows allow it, as starting a task costs as much as many rows."""
+    return max(1, min(n_rows // TASK_ROWS, max(cores, -(-n_rows // MOST_TASK_ROWS))))
+
+
 def fit(rows: DataFrame, group: str, features: dict[str, list[str]], label: str, settings: Settings = Settings()) -> DataFrame:
     """Train one model for each value of ``group`` and return all trees as a node table.
 
@@ -208,9 +224,11 @@ def fit(rows: DataFrame, group: str, features: dict[str, list[str]], label: str,
     rows = rows.where(F.col(group).isin(list(features)))
     edges = bin_edges(rows, group, names)
     allowed = {g: np.isin(names, features[g]) for g in edges}
-    blocks = packed(rows, group, names, label, edges).checkpoint()
-    n_rows = blocks.agg(F.sum(F.octet_length("labels")) / 4).collect()[0][0] or 0
-    blocks = blocks.coalesce(max(1, int(n_rows // TASK_ROWS)))
+    table = packed(rows, group, names, label, edges).checkpoint()
+    n_rows = int(table.agg(F.sum(F.octet_length("labels")) / 4).collect()[0][0] or 0)
+    # Hundreds of passes read the blocks, so they are held as arrays, which a pass takes as they are.
+    tasks = _tasks(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = table.rdd.map(_unpacked).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     models: dict[str, list[Tree]] = {g: [] for g in edges}
     former = blocks
     for number in range(settings.trees if edges else 0):
@@ -222,9 +240,11 @@ def fit(rows: DataFrame, group: str, features: dict[str, list[str]], label: str,
         for g, tree in growing.items():
             models[g].append(tree)
         # The first pass over the blocks has stored them, so those that they were made from can go.
-        former.unpersist()
-        former, blocks = blocks, _refreshed(blocks, growing, settings.depth)
-        blocks = blocks.persist() if (number + 1) % REFRESH else blocks.checkpoint()
+        if former is not blocks:
+            former.unpersist()
+        former, blocks = blocks, _refreshed(blocks, growing, settings.depth).persist(StorageLevel.MEMORY_AND_DISK)
+        if (number + 1) % REFRESH == 0:
+            blocks.checkpoint()
     former.unpersist()
     blocks.unpersist()
     nodes = [row for g, trees in models.items() for k, tree in enumerate(trees) for row in _node_rows(g, k, tree, names, edges[g], settings.depth)]

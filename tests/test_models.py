@@ -88,6 +88,19 @@ def test_margins_are_brought_up_to_date_after_every_tree(spark, monkeypatch):
     assert [list(trees) for trees in applied] == [["s"]] * 3
 
 
+def test_a_pass_moves_large_blocks_in_few_tasks(spark, monkeypatch):
+    """Starting a task and moving a block cost as much as many rows."""
+    assert [boosting._tasks(n, 12) for n in (0, 250_000, 5_000_000, 40_000_000, 80_000_000)] == [1, 2, 12, 12, 20]
+    monkeypatch.setattr(boosting, "BLOCK", 100)
+    df = spark.range(0, 1000, 1, 1).selectExpr("if(id % 2 = 0, 'a', 'b') AS g", "double(id) AS x", "int(id % 3) AS label")
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    former = spark.conf.get(name)
+    spark.conf.set(name, 20)
+    sizes = [len(r["labels"]) // 4 for r in boosting.packed(df, "g", ["x"], "label", {"a": [[500.0]], "b": [[500.0]]}).collect()]
+    spark.conf.set(name, former)
+    assert sizes == [100] * 10
+
+
 def test_utility_sensitivity_equals_two_separate_scorings(spark, data_dir):
     w = Lending(spark, os.path.join(data_dir, "sf0.001"))
     features, ensembles = w.stable_features, trees.load_ensembles(w.raw.tree_nodes)
