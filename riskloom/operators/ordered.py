@@ -34,7 +34,8 @@ def running_totals(
     cuts = df.groupBy(*groups).agg(F.percentile_approx(order, probs, accuracy).alias("_cuts"))
     # Approximate cuts can differ from run to run, and both the totals and the rows need the same ones.
     cuts = df.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
-    keyed = df.join(cuts, groups, "inner")
+    # One row per group, sent to all tasks: a shuffle by group would put each whole group in one.
+    keyed = df.join(F.broadcast(cuts), groups, "inner")
     keyed = keyed.withColumn(
         "_range", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(order)))
     ).drop("_cuts")

@@ -3,6 +3,7 @@
 import pytest
 
 from riskloom.operators import metrics
+from riskloom.operators.ordered import running_totals
 
 PAIRS = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.5), (0, 0.3), (0, 0.1)]
 
@@ -45,3 +46,12 @@ def test_roc_curve_drops_collinear_points(spark):
 def test_auc_null_without_negatives(spark):
     df = _pairs(spark).filter("label = 1")
     assert metrics.roc_auc(df).collect()[0]["auc"] is None
+
+
+def test_running_totals_deal_a_large_group_over_several_tasks(spark):
+    """The cuts of the ranges are sent to the rows, so the rows aren't shuffled by their group alone."""
+    df = spark.range(0, 4000, 1, 4).selectExpr("'one' AS g", "id AS x", "1 AS n")
+    found = running_totals(df, ["g"], "x", ["n"])
+    assert "hashpartitioning(g#" not in "".join(
+        line for line in found._jdf.queryExecution().executedPlan().toString().splitlines(True) if "_range#" not in line)
+    assert [tuple(r) for r in found.orderBy("x").select("x", "n_before", "n_total", "position").collect()] == [(x, x, 4000, x) for x in range(4000)]
