@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,12 +112,15 @@ def refresh_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
           performance=stored["dim_loan_performance"], applications=stored["fact_loan_applications"])
     selections = w.raw.filter_selections
     options = portfolio.option_lists(portfolio.filter_options(w.profiles, w.applications))
-    counts = []
-    for name, panel in PANELS.items():
+
+    def written(name: str) -> DataFrame:
         path = w.workspace("panels", name)
-        store.write_version(panel(w, selections, options), path)
-        counts.append(store.read_current(spark, path).groupBy("selection_id").agg(F.count(F.lit(1)).alias("rows"))
-                      .withColumn("panel", F.lit(name)))
+        store.write_version(PANELS[name](w, selections, options), path)
+        return store.read_current(spark, path).groupBy("selection_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("panel", F.lit(name))
+
+    # Panels don't depend on each other; side by side, one fills the cores that another's last tasks leave idle.
+    with ThreadPoolExecutor(len(PANELS)) as pool:
+        counts = list(pool.map(written, PANELS))
     every = selections.select("selection_id").distinct().withColumn("panel", F.explode(F.array(*[F.lit(n) for n in PANELS])))
     return every.join(reduce(DataFrame.unionByName, counts), ["selection_id", "panel"], "left").select(
         "selection_id", "panel", F.coalesce("rows", F.lit(0)).alias("row_count")
